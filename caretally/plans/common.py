@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caretally import schema as S
+from caretally.operators import states
 from caretally.operators.cleaning import APPROX, EXACT, clean_reports
 from caretally.sources import tables
 from caretally.sources.store import TableStore
@@ -55,3 +57,14 @@ def store_and_read(spark: SparkSession, df: DataFrame, name: str,
 
 def asc(*cols: str) -> list:
     return [F.col(c).asc_nulls_first() for c in cols]
+
+
+def cleaned_dated(spark: SparkSession, data_dir: str, columns: list[str],
+                  known_state: bool = False) -> DataFrame:
+    """Cleaned reports (exact medians) with a parsed week, optionally known states only."""
+    needed = list(dict.fromkeys([S.COLLECTION_WEEK] + ([S.STATE] if known_state else [])
+                                + columns))
+    df = cleaned_exact(spark, data_dir, needed).where(F.col(S.COLLECTION_WEEK).isNotNull())
+    if known_state:
+        df = states.known_states(df, lookup(spark, data_dir))
+    return df
