@@ -133,3 +133,23 @@ def lower_medians(df: DataFrame, values: dict[str, Column]) -> dict[str, float |
         return {}
     row = df.agg(*bracket_exprs(values)).first()
     return lower_medians_from_brackets(df, values, brackets_from_row(row, values))
+
+
+def grouped_lower_median(df: DataFrame, keys: list[str], value: Column | str,
+                         output: str = "median") -> DataFrame:
+    """Exact lower median of ``value`` per group of ``keys`` (NULLs skipped).
+
+    Values are first counted per (group, value), which combines map-side, so a
+    group with many repeated values (one hospital loaded many times over)
+    shrinks to its distinct values before the per-group running count picks
+    the value of rank ceil(n/2).
+    """
+    v = F.col(value) if isinstance(value, str) else value
+    freq = (df.select(*keys, v.alias("__v")).where(F.col("__v").isNotNull())
+            .groupBy(*keys, "__v").agg(F.count(F.lit(1)).alias("__c")))
+    group = Window.partitionBy(*keys)
+    running = group.orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (freq.withColumn("__run", F.sum("__c").over(running))
+              .withColumn("__n", F.sum("__c").over(group)))
+    return (ranked.where(F.col("__run") * 2 >= F.col("__n"))
+            .groupBy(*keys).agg(F.min("__v").alias(output)))
