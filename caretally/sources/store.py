@@ -101,3 +101,71 @@ class TableStore:
         if schema is not None:
             df = df.select(*[F.col(f.name) for f in schema.fields])
         return df
+
+
+COMMIT_LOG_SCHEMA = T.StructType([
+    T.StructField("version", T.LongType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("rows", T.LongType()),
+    T.StructField("tag", T.StringType()),
+    T.StructField("committed_at", T.TimestampType()),
+])
+
+
+@dataclass
+class VersionedTable:
+    """A table replaced atomically: each write is a new folder, made current by a commit record.
+
+    Data of a version is written completely (through Spark's commit protocol)
+    into a fresh folder before one small commit record is appended to the
+    table's commit log.  Readers follow the log's latest record, so they see
+    either the previous or the new contents, never a partly written table; a
+    writer that dies mid-way leaves an unreferenced folder and no record.
+    The ``tag`` of a record lets a job tell which run produced a version.
+    """
+
+    store: TableStore
+    name: str
+
+    @property
+    def log_path(self) -> str:
+        return f"{self.store.path(self.name)}/_commits"
+
+    def history(self) -> list:
+        spark = self.store.spark
+        try:
+            log = spark.read.schema(COMMIT_LOG_SCHEMA).parquet(self.log_path)
+            return sorted(log.collect(), key=lambda r: r["version"])
+        except Exception:
+            return []
+
+    def latest(self):
+        hist = self.history()
+        return hist[-1] if hist else None
+
+    def commit(self, df: DataFrame, tag: str | None = None,
+               partition_by: list[str] | None = None) -> int:
+        """Write ``df`` as the next version and make it current; returns rows written."""
+        last = self.latest()
+        version = (last["version"] + 1) if last else 1
+        folder = f"{self.name}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+        rows = self.store.write(df, folder, partition_by=partition_by)
+        spark = self.store.spark
+        record = spark.createDataFrame(
+            [(version, self.store.path(folder), rows, tag)],
+            "version long, path string, rows long, tag string"
+        ).withColumn("committed_at", F.current_timestamp())
+        record.coalesce(1).write.mode("append").parquet(self.log_path)
+        return rows
+
+    def read(self, schema: T.StructType | None = None) -> DataFrame:
+        last = self.latest()
+        if last is None:
+            raise FileNotFoundError(f"table {self.name} has no committed version")
+        reader = self.store.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        df = reader.parquet(last["path"])
+        if schema is not None:
+            df = df.select(*[F.col(f.name) for f in schema.fields])
+        return df
