@@ -169,3 +169,87 @@ class VersionedTable:
         if schema is not None:
             df = df.select(*[F.col(f.name) for f in schema.fields])
         return df
+
+
+PARTITION_LOG_SCHEMA = T.StructType([
+    T.StructField("version", T.LongType()),
+    T.StructField("part", T.StringType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("rows", T.LongType()),
+    T.StructField("tag", T.StringType()),
+    T.StructField("committed_at", T.TimestampType()),
+])
+
+
+@dataclass
+class PartitionedTable:
+    """A table whose partitions are replaced atomically and independently.
+
+    Rows are partitioned on the text of one column (a week, a day).  A commit
+    writes new folders for the partitions present in the given rows and then
+    appends one commit file naming them; partitions not in the commit keep
+    their current folders.  Readers take, per partition, the folder of its
+    latest commit, so a partly written commit is never visible and a batch
+    touching three weeks rewrites three weeks, not the table.
+    """
+
+    store: TableStore
+    name: str
+    column: str
+
+    @property
+    def log_path(self) -> str:
+        return f"{self.store.path(self.name)}/_commits"
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.store.spark.read.schema(PARTITION_LOG_SCHEMA).parquet(self.log_path)
+        except Exception:
+            return None
+
+    def current(self) -> dict[str, tuple[str, int]]:
+        """Partition text -> (folder, rows) of its latest commit."""
+        log = self._log()
+        if log is None:
+            return {}
+        latest = (log.groupBy("part")
+                  .agg(F.max_by(F.struct("path", "rows"), "version").alias("p")).collect())
+        return {r["part"]: (r["p"]["path"], r["p"]["rows"]) for r in latest}
+
+    def _version(self) -> int:
+        log = self._log()
+        if log is None:
+            return 1
+        top = log.agg(F.max("version")).first()[0]
+        return (top or 0) + 1
+
+    def read(self, schema: T.StructType, parts: list[str] | None = None) -> DataFrame:
+        cur = self.current()
+        paths = [cur[p][0] for p in (cur if parts is None else parts) if p in cur]
+        spark = self.store.spark
+        if not paths:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(*paths).select(*[f.name for f in schema.fields])
+
+    def commit(self, df: DataFrame, tag: str | None = None) -> list[str]:
+        """Replace the partitions present in ``df`` with its rows; returns their texts."""
+        key = F.coalesce(F.col(self.column).cast("string"), F.lit("\u0000null"))
+        tagged = df.withColumn("__part", F.abs(F.xxhash64(key)) % F.lit(1 << 40))
+        parts = {r[0]: r[1] for r in tagged.select(key.alias("k"), "__part").distinct().collect()}
+        if not parts:
+            return []
+        version = self._version()
+        folder = f"{self.name}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+        tagged.write.mode("overwrite").partitionBy("__part").parquet(self.store.path(folder))
+        spark = self.store.spark
+        per_part = {r[0]: r[1] for r in spark.read.parquet(self.store.path(folder))
+                    .groupBy("__part").count().collect()}
+        records = [(version, k, f"{self.store.path(folder)}/__part={h}", int(per_part.get(h, 0)), tag)
+                   for k, h in parts.items()]
+        (spark.createDataFrame(records, "version long, part string, path string, rows long, tag string")
+         .withColumn("committed_at", F.current_timestamp())
+         .coalesce(1).write.mode("append").parquet(self.log_path))
+        return list(parts)
+
+    def row_count(self) -> int:
+        return sum(rows for _, rows in self.current().values())
