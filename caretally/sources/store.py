@@ -17,7 +17,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -185,7 +185,8 @@ PARTITION_LOG_SCHEMA = T.StructType([
 class PartitionedTable:
     """A table whose partitions are replaced atomically and independently.
 
-    Rows are partitioned on the text of one column (a week, a day).  A commit
+    Rows are partitioned on the text of a key expression (for example the
+    month of a week or of an arrival day), given as SQL.  A commit
     writes new folders for the partitions present in the given rows and then
     appends one commit file naming them; partitions not in the commit keep
     their current folders.  Readers take, per partition, the folder of its
@@ -195,12 +196,20 @@ class PartitionedTable:
 
     store: TableStore
     name: str
-    column: str
+    key_sql: str
 
     @property
     def log_path(self) -> str:
         return f"{self.store.path(self.name)}/_commits"
 
+    def key(self) -> Column:
+        """The partition text of a row."""
+        return F.coalesce(F.expr(self.key_sql).cast("string"), F.lit("\u0000null"))
+
+    def parts_of(self, df: DataFrame) -> list[str]:
+        """Partition texts present in ``df`` (one per touched partition)."""
+        return [r[0] for r in df.select(self.key().alias("k")).distinct().collect()]
+
     def _log(self) -> DataFrame | None:
         try:
             return self.store.spark.read.schema(PARTITION_LOG_SCHEMA).parquet(self.log_path)
@@ -233,7 +242,7 @@ class PartitionedTable:
 
     def commit(self, df: DataFrame, tag: str | None = None) -> list[str]:
         """Replace the partitions present in ``df`` with its rows; returns their texts."""
-        key = F.coalesce(F.col(self.column).cast("string"), F.lit("\u0000null"))
+        key = self.key()
         tagged = df.withColumn("__part", F.abs(F.xxhash64(key)) % F.lit(1 << 40))
         parts = {r[0]: r[1] for r in tagged.select(key.alias("k"), "__part").distinct().collect()}
         if not parts:

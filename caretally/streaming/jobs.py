@@ -15,6 +15,7 @@ its state with a watermark (see :func:`on_time_covid_by_state_week`).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +30,8 @@ from caretally.sources.store import PartitionedTable, VersionedTable
 from caretally.streaming.feeds import StreamHome, run_available, table_feed
 
 ON_TIME_WINDOW_DAYS = 21
+# Stored tables keyed by a week's text are partitioned by its yyyy/MM prefix.
+WEEK_MONTH = "substring(collection_week, 1, 7)"
 LATE_AFTER_DAYS = 30
 
 
@@ -43,11 +46,18 @@ def _flatten(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
 
 def _replace_keys(table: PartitionedTable, schema: T.StructType, updates: DataFrame,
                   keys: list[str], tag: str) -> None:
-    """Replace the rows of ``updates``' keys in the partitions they fall in."""
-    parts = [r[0] for r in updates.select(F.col(table.column).cast("string")).distinct().collect()]
-    current = table.read(schema, parts=parts)
-    kept = current.join(updates.select(*keys), keys, "left_anti")
-    table.commit(kept.unionByName(updates.select(*schema.fieldNames())), tag=tag)
+    """Replace the rows of ``updates``' keys in the partitions they fall in.
+
+    The micro-batch is persisted while it is used, so the stateful plan
+    behind it runs once per batch.
+    """
+    updates = updates.select(*schema.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        current = table.read(schema, parts=table.parts_of(updates))
+        kept = current.join(updates.select(*keys), keys, "left_anti")
+        table.commit(kept.unionByName(updates), tag=tag)
+    finally:
+        updates.unpersist()
 
 
 # --------------------------------------------------------------------------
@@ -108,7 +118,7 @@ def latest_report_stream(deliveries: DataFrame, home: StreamHome,
     keys updated by a batch are rewritten, in their week's partition.
     """
     schema = T.StructType([deliveries.schema[c] for c in S.REPORT_KEY + columns])
-    table = PartitionedTable(home.store, "latest_per_key", S.COLLECTION_WEEK)
+    table = PartitionedTable(home.store, "latest_per_key", WEEK_MONTH)
     winners = deliveries.groupBy(*S.REPORT_KEY).agg(_winner_struct(columns))
 
     def merge(batch: DataFrame, epoch: int) -> None:
@@ -127,7 +137,7 @@ def upsert_raw_table_stream(raw: DataFrame, deliveries: DataFrame, home: StreamH
     by that key's current winner (all report columns).
     """
     schema = raw.schema
-    table = PartitionedTable(home.store, "raw_reports", S.COLLECTION_WEEK)
+    table = PartitionedTable(home.store, "raw_reports", WEEK_MONTH)
     if not table.current():
         table.commit(raw, tag="seed")
     payload = [c for c in raw.columns if c not in S.REPORT_KEY]
@@ -179,29 +189,32 @@ def on_time_covid_by_state_week(deliveries: DataFrame, lookup: DataFrame, home:
         kept = kept.withWatermark("deadline", f"{ON_TIME_WINDOW_DAYS} days")
     payload = [S.STATE, "week", S.ADULT_COVID_AVG]
     winners = kept.groupBy(*keys).agg(_winner_struct(payload + DELIVERY_ORDER))
-    late_seen = PartitionedTable(home.store, "late_deliveries", "arrival_date")
-    win_table = PartitionedTable(home.store, "on_time_winners", "week")
-    out_table = PartitionedTable(home.store, "on_time_by_state_week", "week")
+    late_seen = PartitionedTable(home.store, "late_deliveries", "date_format(arrival_date, 'yyyy-MM')")
+    win_table = PartitionedTable(home.store, "on_time_winners", "date_format(week, 'yyyy-MM')")
+    out_table = PartitionedTable(home.store, "on_time_by_state_week", "date_format(week, 'yyyy-MM')")
     batch_late = d.where(~on_time).select("submission_id",
                                            utc_date(F.col("received_at")).alias("arrival_date"))
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        w = _flatten(batch, S.REPORT_KEY, payload)
+        w = _flatten(batch, S.REPORT_KEY, payload).persist(StorageLevel.MEMORY_AND_DISK)
+        months = win_table.parts_of(w)
         _replace_keys(win_table, ON_TIME_SCHEMA, w, S.REPORT_KEY, f"epoch={epoch}")
-        weeks = [r[0] for r in w.select(F.col("week").cast("string")).distinct().collect()]
-        current = win_table.read(ON_TIME_SCHEMA, parts=weeks)
-        totals = (states.known_states(current, lookup).groupBy(S.STATE, "week")
-                  .agg(F.sum(reported_value(S.ADULT_COVID_AVG)).alias("adult_covid"),
-                       F.count(F.lit(1)).alias("reports")))
-        if weeks:
+        w.unpersist()
+        if months:
+            # Totals of every week in the touched months, from all winners so far.
+            current = win_table.read(ON_TIME_SCHEMA, parts=months)
+            totals = (states.known_states(current, lookup).groupBy(S.STATE, "week")
+                      .agg(F.sum(reported_value(S.ADULT_COVID_AVG)).alias("adult_covid"),
+                           F.count(F.lit(1)).alias("reports")))
             out_table.commit(totals, tag=f"epoch={epoch}")
 
     def record_late(batch: DataFrame, epoch: int) -> None:
-        fresh = batch.distinct()
-        days = [r[0] for r in fresh.select(F.col("arrival_date").cast("string")).distinct().collect()]
-        if days:
-            old = late_seen.read(LATE_SCHEMA, parts=days)
+        fresh = batch.distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        months = late_seen.parts_of(fresh)
+        if months:
+            old = late_seen.read(LATE_SCHEMA, parts=months)
             late_seen.commit(old.unionByName(fresh).distinct(), tag=f"epoch={epoch}")
+        fresh.unpersist()
 
     run_available(winners.writeStream.outputMode("update").foreachBatch(merge),
                   home.checkpoint + "/on_time")
@@ -211,7 +224,7 @@ def on_time_covid_by_state_week(deliveries: DataFrame, lookup: DataFrame, home:
 
 def late_delivery_count(home: StreamHome) -> int:
     """Distinct deliveries dropped as later than the on-time window."""
-    return PartitionedTable(home.store, "late_deliveries", "arrival_date").row_count()
+    return PartitionedTable(home.store, "late_deliveries", "date_format(arrival_date, 'yyyy-MM')").row_count()
 
 
 # --------------------------------------------------------------------------
@@ -231,7 +244,7 @@ def hourly_arrivals_stream(deliveries: DataFrame, home: StreamHome) -> DataFrame
     the stored table keeps those counts by arrival day, from which hours are
     totalled.
     """
-    table = PartitionedTable(home.store, "hourly_by_hospital", "day")
+    table = PartitionedTable(home.store, "hourly_by_hospital", "date_format(day, 'yyyy-MM')")
     per_hospital = (deliveries.dropDuplicates(["submission_id"])
                     .groupBy(F.window("received_at", "1 hour").alias("win"), S.HOSPITAL_PK)
                     .agg(F.count(F.lit(1)).alias("submissions")))
@@ -265,7 +278,7 @@ def resubmissions_by_state_day_stream(deliveries: DataFrame, home: StreamHome) -
 
     Late means a valid week more than 30 days before the arrival day.
     """
-    table = PartitionedTable(home.store, "by_state_day", "arrival_date")
+    table = PartitionedTable(home.store, "by_state_day", "date_format(arrival_date, 'yyyy-MM')")
     arrival = utc_date(F.col("received_at"))
     week = casts.week_date(S.COLLECTION_WEEK)
     late = F.coalesce(F.datediff(arrival, week) > LATE_AFTER_DAYS, F.lit(False))
