@@ -13,6 +13,9 @@ as a two-level prefix sum:
    and prefix-sum those totals per partition key to get each piece's offset;
 4. add the broadcast offsets back.
 
+The sliced rows are checkpointed once (to the cluster's checkpoint folder),
+so steps 2-4 see one fixed slice assignment.
+
 Every step is a built-in window or aggregate, and the largest task holds one
 slice, whatever the number of years.  Rows tied on every order key are
 interchangeable, so the output multiset is fixed.
@@ -26,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caretally.operators.sizing import broadcast_if_bounded
+from caretally.sources.store import checkpoint_root
 
 
 def _sort_keys(cols: list[str]) -> list[Column]:
@@ -48,7 +52,11 @@ def running_total(df: DataFrame, partition_by: list[str], order_by: list[str], v
               .withColumn("__slice", F.spark_partition_id()))
     local_w = (Window.partitionBy(*partition_by, "__slice").orderBy(*_sort_keys(order_by))
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = sliced.withColumn("__local", F.sum(value).over(local_w))
+    # Slice ids come from one range partitioning; checkpointing the sliced rows
+    # fixes them for both uses below (and for any recomputation after a lost
+    # executor), instead of sampling the range boundaries twice.
+    checkpoint_root(spark)
+    local = sliced.withColumn("__local", F.sum(value).over(local_w)).checkpoint()
     totals = local.groupBy(*partition_by, "__slice").agg(F.sum(value).alias("__piece"))
     offset_w = (Window.partitionBy(*partition_by).orderBy("__slice")
                 .rowsBetween(Window.unboundedPreceding, -1))
