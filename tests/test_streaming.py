@@ -17,12 +17,9 @@ from caretally.streaming.feeds import StreamHome, parquet_feed
 from support import assert_same_rows, spark_rows, sql_rows
 
 
-def _split(df, folder, files, order=None):
+def _split(df, folder, files):
     """Store ``df``'s rows as several Parquet files, to be streamed one file per batch."""
-    if order:
-        df = df.repartitionByRange(files, order)
-    else:
-        df = df.repartition(files)
+    df = df.repartition(files)
     df.write.mode("overwrite").parquet(folder)
     return folder
 
@@ -99,8 +96,17 @@ def test_on_time_totals_in_any_order(spark, sf001, resub_feed, scratch_dir):
 
 
 def test_on_time_totals_with_bounded_state_in_arrival_order(spark, sf001, scratch_dir):
+    import time
+
+    from pyspark.sql import Window
+
     resub = tables.report_resubmissions(spark, sf001)
-    folder = _split(resub, os.path.join(scratch_dir, "ordered"), 6, order="received_at")
+    folder = os.path.join(scratch_dir, "ordered")
+    # Files land in arrival order: the file source takes older files first.
+    sliced = resub.withColumn("__s", F.ntile(6).over(Window.orderBy("received_at", "submission_id")))
+    for i in range(1, 7):
+        sliced.where(F.col("__s") == i).drop("__s").coalesce(1).write.mode("append").parquet(folder)
+        time.sleep(0.05)
     home = _home(spark, scratch_dir, "otb")
     out = J.on_time_covid_by_state_week(parquet_feed(spark, folder, resub.schema,
                                                      max_files_per_trigger=1),
@@ -153,4 +159,3 @@ def test_landed_files_are_ingested_once(spark, odd, scratch_dir):
     expected = ingest_extract_to_lake(spark, lines, TableStore(spark, os.path.join(scratch_dir, "lake")))
     assert_same_rows(spark_rows(out), spark_rows(expected), "landed")
     assert again.count() == out.count()
-    assert F is not None
