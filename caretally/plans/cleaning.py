@@ -133,35 +133,36 @@ CLEANED_REPORTS_EXACT_CTE = (
     + "\n  FROM typed t CROSS JOIN med m\n)\n"
 )
 
-NULL_PROFILE_SQL = """
-WITH typed AS (
-  SELECT
-    CASE WHEN regexp_full_match(hospital_pk, '[+-]?[0-9]+(\\.[0-9]+)?')
-         THEN TRY_CAST(split_part(hospital_pk, '.', 1) AS INTEGER) END AS hospital_pk,
-    CASE WHEN regexp_full_match(collection_week, '[0-9]{4}/[0-9]{2}/[0-9]{2}')
-         THEN CAST(try_strptime(collection_week, '%Y/%m/%d') AS DATE) END AS collection_week,
-    state, ccn, hospital_name, address, city,
-    CASE WHEN regexp_full_match(zip, '[+-]?[0-9]+(\\.[0-9]+)?')
-         THEN TRY_CAST(split_part(zip, '.', 1) AS INTEGER) END AS zip,
-    hospital_subtype,
-    CASE WHEN fips_code >= -2147483648 AND fips_code < 2147483648
-         THEN CAST(trunc(fips_code) AS INTEGER) END AS fips_code,
-    CASE lower(is_metro_micro) WHEN 'true' THEN true WHEN 'false' THEN false END AS is_metro_micro,
-    COLUMNS(c -> c LIKE '%_7_day%' OR c LIKE '%coverage' OR c LIKE 'staff_%')::FLOAT,
-    TRY_CAST(geocoded_hospital_address AS FLOAT) AS geocoded_hospital_address
-  FROM hospital_reports
-),
-counts AS (
-  UNPIVOT (SELECT count(COLUMNS(*)) FROM typed) ON * INTO NAME column_name VALUE non_null
-),
-positions AS (
-  SELECT column_name, column_index AS position
-  FROM duckdb_columns() WHERE table_name = 'hospital_reports'
-),
-total AS (SELECT count(*) AS row_count FROM typed)
-SELECT c.column_name, CAST(p.position AS INTEGER) AS position,
-       t.row_count - c.non_null AS null_count, t.row_count,
-       (t.row_count - c.non_null) / NULLIF(t.row_count, 0) AS null_fraction,
-       coalesce((t.row_count - c.non_null) / NULLIF(t.row_count, 0) > 0.5, false) AS dropped
-FROM counts c JOIN positions p USING (column_name) CROSS JOIN total t
-"""
+_TYPED_REPORTS_SQL = (
+    "SELECT\n"
+    "    CASE WHEN regexp_full_match(hospital_pk, '[+-]?[0-9]+(\\.[0-9]+)?')\n"
+    "         THEN TRY_CAST(split_part(hospital_pk, '.', 1) AS INTEGER) END AS hospital_pk,\n"
+    "    CASE WHEN regexp_full_match(collection_week, '[0-9]{4}/[0-9]{2}/[0-9]{2}')\n"
+    "         THEN CAST(try_strptime(collection_week, '%Y/%m/%d') AS DATE) END AS collection_week,\n"
+    "    state, ccn, hospital_name, address, city,\n"
+    "    CASE WHEN regexp_full_match(zip, '[+-]?[0-9]+(\\.[0-9]+)?')\n"
+    "         THEN TRY_CAST(split_part(zip, '.', 1) AS INTEGER) END AS zip,\n"
+    "    hospital_subtype,\n"
+    "    CASE WHEN fips_code >= -2147483648 AND fips_code < 2147483648\n"
+    "         THEN CAST(trunc(fips_code) AS INTEGER) END AS fips_code,\n"
+    "    CASE lower(is_metro_micro) WHEN 'true' THEN true WHEN 'false' THEN false END\n"
+    "      AS is_metro_micro,\n"
+    + ",\n".join(f"    CAST(CAST({m} AS FLOAT) AS DOUBLE) AS {m}" for m in S.NUMERIC_METRICS)
+    + ",\n    TRY_CAST(geocoded_hospital_address AS FLOAT) AS geocoded_hospital_address\n"
+    "  FROM hospital_reports"
+)
+
+NULL_PROFILE_SQL = (
+    "WITH typed AS (\n" + _TYPED_REPORTS_SQL + "\n),\n"
+    "counts AS (\n  SELECT count(*) AS row_count,\n"
+    + ",\n".join(f"    count({c}) AS {c}" for c in S.REPORT_COLUMNS)
+    + "\n  FROM typed\n),\ncols(column_name, position) AS (VALUES "
+    + ", ".join(f"('{c}', {i + 1})" for i, c in enumerate(S.REPORT_COLUMNS))
+    + ")\nSELECT c.column_name, CAST(c.position AS INTEGER) AS position,\n"
+    "       n.row_count - n.non_null AS null_count, n.row_count,\n"
+    "       (n.row_count - n.non_null) / NULLIF(n.row_count, 0) AS null_fraction,\n"
+    "       coalesce((n.row_count - n.non_null) / NULLIF(n.row_count, 0) > 0.5, false) AS dropped\n"
+    "FROM cols c JOIN (\n  SELECT row_count, column_name, non_null FROM counts\n"
+    "  UNPIVOT (non_null FOR column_name IN ("
+    + ", ".join(S.REPORT_COLUMNS) + "))\n) n USING (column_name)\n"
+)

@@ -95,3 +95,12 @@ def test_summary_fails_naming_a_dropped_column(spark):
         clean_reports(df, columns=["collection_week", "m"])
     cleaned, _ = clean_reports(df, columns=["collection_week", "m"], keep=("m",))
     assert cleaned.count() == 4
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_null_profile_matches_reference_sql(spark, request, folder):
+    from caretally.plans import cleaning as CL
+
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(spark_rows(CL.run_null_profile(spark, data_dir)),
+                     sql_rows(data_dir, CL.NULL_PROFILE_SQL), "null_profile")
