@@ -53,6 +53,7 @@ class Bracket:
     n: int
     lo: float | None
     hi: float | None
+    settled: bool = False
 
 
 def bracket_exprs(values: dict[str, Column]) -> list[Column]:
@@ -117,9 +118,69 @@ def _select_ranked(df: DataFrame, values: dict[str, Column],
     return out
 
 
+# Candidates per column the final selection may sort; wider brackets are
+# narrowed by re-sketching the values inside them first.
+MAX_CANDIDATES = 5_000_000
+MAX_NARROWING_ROUNDS = 6
+
+
+def _narrow(df: DataFrame, values: dict[str, Column], brackets: dict[str, Bracket],
+            max_candidates: int) -> dict[str, Bracket]:
+    """Shrink brackets until each holds at most ``max_candidates`` values.
+
+    One pass counts the values below and inside each wide bracket; a second
+    sketches only the inside values around the rank the median has among
+    them.  Each round cuts the candidates by about the sketch's accuracy
+    factor, so a trillion-row column needs two rounds.
+    """
+    brackets = dict(brackets)
+    for _ in range(MAX_NARROWING_ROUNDS):
+        wide = [n for n, b in brackets.items()
+                if b.n > 0 and b.lo is not None and 2 * BRACKET_HALF_WIDTH * b.n > max_candidates
+                and not b.settled]
+        if not wide:
+            break
+        counts = df.agg(*[x for n in wide for x in (
+            F.count_if(values[n] < F.lit(brackets[n].lo)).alias(f"below__{n}"),
+            F.count_if((values[n] >= F.lit(brackets[n].lo)) & (values[n] <= F.lit(brackets[n].hi)))
+            .alias(f"inside__{n}"))]).first()
+        sketches = []
+        for n in wide:
+            b = brackets[n]
+            below, inside = counts[f"below__{n}"], counts[f"inside__{n}"]
+            k = (b.n + 1) // 2
+            if inside <= max_candidates or not (below < k <= below + inside):
+                b.settled = True
+                continue
+            q = (k - below) / inside
+            qs = [max(0.0, q - BRACKET_HALF_WIDTH), min(1.0, q + BRACKET_HALF_WIDTH)]
+            inner = F.when((values[n] >= F.lit(b.lo)) & (values[n] <= F.lit(b.hi)), values[n])
+            sketches.append((n, F.percentile_approx(inner, qs, BRACKET_ACCURACY).alias(f"br__{n}"),
+                             inside))
+        if not sketches:
+            break
+        row = df.agg(*[e for _, e, _ in sketches]).first()
+        for n, _, inside in sketches:
+            lo, hi = row[f"br__{n}"]
+            old = brackets[n]
+            nb = Bracket(old.n, lo, hi)
+            # Keep the estimate of candidates in step with the narrower bracket.
+            if 2 * BRACKET_HALF_WIDTH * inside <= max_candidates:
+                nb.settled = True
+            brackets[n] = nb
+    return brackets
+
+
 def lower_medians_from_brackets(df: DataFrame, values: dict[str, Column],
-                                brackets: dict[str, Bracket]) -> dict[str, float | None]:
-    """Second pass of the exact median, given first-pass brackets."""
+                                brackets: dict[str, Bracket],
+                                max_candidates: int = MAX_CANDIDATES) -> dict[str, float | None]:
+    """Selection pass of the exact median, given first-pass brackets.
+
+    Brackets whose population could exceed ``max_candidates`` are narrowed
+    first; a bracket that misses the median (a sketch outside its error
+    bound) falls back to an unbracketed count over the column's values.
+    """
+    brackets = _narrow(df, values, brackets, max_candidates)
     result = _select_ranked(df, values, brackets, bounded=True)
     missed = {n: v for n, v in values.items() if brackets[n].n > 0 and result[n] is None}
     if missed:

@@ -137,3 +137,14 @@ def test_cleaned_keeps_row_count_and_order_of_columns(spark, odd, exclude):
     cleaned, stats = C.clean_reports(raw, median=C.EXACT, exclude_sentinel=exclude)
     assert cleaned.count() == raw.count()
     assert cleaned.columns == [c for c in raw.columns if c not in stats.dropped]
+
+
+def test_exact_median_narrows_wide_brackets(spark):
+    df = spark.range(0, 200_001).select(((F.col("id") * 7919) % 200_001).cast("double").alias("x"))
+    values = {"x": F.col("x")}
+    row = df.agg(*M.bracket_exprs(values)).first()
+    brackets = M.brackets_from_row(row, values)
+    # A tiny candidate limit forces narrowing rounds; the answer stays exact.
+    assert M.lower_medians_from_brackets(df, values, brackets, max_candidates=20) == {"x": 100_000.0}
+    narrowed = M._narrow(df, values, brackets, 20)
+    assert narrowed["x"].hi - narrowed["x"].lo < brackets["x"].hi - brackets["x"].lo
