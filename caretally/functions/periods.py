@@ -8,6 +8,8 @@ date (so a malformed week has NULL year and month).
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,11 +45,4 @@ def month_label(year: Column | str, month: Column | str) -> Column:
 
 def split_part(text: Column | str, delimiter: str, index: int) -> Column:
     """Part ``index`` (from 0) of ``text`` split on a literal delimiter; NULL past the end."""
-    import re
-
     return F.get(F.split(_col(text), re.escape(delimiter)), index)
-
-
-def days_between(start: Column | str, end: Column | str) -> Column:
-    """Whole days from ``start`` to ``end`` (dates)."""
-    return F.datediff(_col(end), _col(start))
