@@ -50,7 +50,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", help="job name, or 'list'")
     parser.add_argument("data_dir", nargs="?", help="folder holding <table>.parquet inputs")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
-    parser.add_argument("--save", help="write the result as Parquet to this path")
+    parser.add_argument("--save", help="write the result as Parquet to this new path")
     args = parser.parse_args(argv)
     catalogue = jobs()
     if args.job == "list":
@@ -64,7 +64,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(f"caretally-{args.job}")
     result = catalogue[args.job](spark, args.data_dir)
     if args.save:
-        result.write.mode("overwrite").parquet(args.save)
+        result.write.parquet(args.save)
     if args.show:
         result.show(args.show, truncate=False)
     if not args.save and not args.show:

@@ -97,9 +97,9 @@ def quarantine_invalid_reports(raw: DataFrame, lookup: DataFrame,
     """
     screened = screen_reports(raw, lookup)
     if store is not None:
-        store.write(screened.where(F.col("reason").isNull()).drop("reason"), "valid_reports")
-        store.write(screened.where(F.col("reason").isNotNull()), "quarantined_reports")
-        screened = store.read("quarantined_reports")
+        store.table("valid_reports").commit(screened.where(F.col("reason").isNull()).drop("reason"))
+        store.table("quarantined_reports").commit(screened.where(F.col("reason").isNotNull()))
+        screened = store.table("quarantined_reports").read()
     return (screened.where(F.col("reason").isNotNull())
             .select(S.HOSPITAL_PK, S.COLLECTION_WEEK, S.STATE, "reason"))
 

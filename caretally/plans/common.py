@@ -46,10 +46,11 @@ def store_and_read(spark: SparkSession, df: DataFrame, name: str,
                    partition_by: list[str] | None = None,
                    order_by: list | None = None,
                    store: TableStore | None = None) -> DataFrame:
-    """Store ``df`` as table ``name`` (replacing it) and return the stored rows."""
+    """Store ``df`` as the new version of table ``name`` and return the stored rows."""
     store = store or TableStore.default(spark)
-    store.write(df, name, partition_by=partition_by)
-    out = store.read(name, schema=df.schema)
+    table = store.table(name)
+    table.commit(df, partition_by=partition_by)
+    out = table.read(schema=df.schema)
     if order_by:
         out = out.orderBy(*order_by)
     return out

@@ -4,7 +4,8 @@
   rows and stores them as the lake copy (replacing the previous copy), and
   records the over-long lines it rejected.
 * :func:`load_raw_reports` appends the lake copy to the raw report table.
-  Appending adds files only; existing rows are never rewritten.
+  Appending adds files to the table's current version; existing rows are
+  never rewritten.
 * :func:`refresh` rebuilds the cleaned table and then the nine summaries, in
   dependency order, stopping at the first failure.  Every table is replaced
   atomically (see :class:`~caretally.sources.store.VersionedTable`), so a
@@ -47,20 +48,20 @@ TABLE_LIST_SCHEMA = "table_name string, row_count bigint"
 def ingest_extract_to_lake(spark: SparkSession, lines: DataFrame, store: TableStore) -> DataFrame:
     """Parse extract lines, store the lake copy and the rejected lines; return the lake copy."""
     parsed = extracts.parse_report_lines(spark, lines)
-    store.write(extracts.rejected_long_lines(lines), REJECTED_LINES)
-    store.write(parsed, LAKE_EXTRACT)
-    return store.read(LAKE_EXTRACT, schema=parsed.schema)
+    store.table(REJECTED_LINES).commit(extracts.rejected_long_lines(lines))
+    store.table(LAKE_EXTRACT).commit(parsed)
+    return store.table(LAKE_EXTRACT).read(schema=parsed.schema)
 
 
 def load_raw_reports(store: TableStore, lake: DataFrame) -> DataFrame:
     """Append the lake copy to the raw table (no de-duplication); return the raw table."""
-    store.append(lake.select(*S.REPORT_COLUMNS), RAW_REPORTS)
-    return store.read(RAW_REPORTS, schema=S.RAW_REPORT_SCHEMA)
+    store.table(RAW_REPORTS).append(lake.select(*S.REPORT_COLUMNS))
+    return store.table(RAW_REPORTS).read(schema=S.RAW_REPORT_SCHEMA)
 
 
 def seed_raw_table(store: TableStore, raw: DataFrame) -> None:
-    """Replace the stored raw table with ``raw`` (start of a load into a working copy)."""
-    store.write(raw.select(*S.REPORT_COLUMNS), RAW_REPORTS)
+    """Start a new version of the stored raw table holding ``raw`` (a working copy to load into)."""
+    store.table(RAW_REPORTS).commit(raw.select(*S.REPORT_COLUMNS), tag="seed")
 
 
 # --------------------------------------------------------------------------
@@ -136,14 +137,15 @@ def store_year_partitioned(store: TableStore, summaries: dict[str, DataFrame]) -
     """
     parts = []
     for name, df in summaries.items():
+        table = store.table(name)
         if name in PARTITIONED:
-            store.write(df, name, partition_by=["year"])
-            back = store.read(name, schema=df.schema)
+            table.commit(df, partition_by=["year"])
+            back = table.read(schema=df.schema)
             parts.append(back.groupBy("year").agg(F.count(F.lit(1)).alias("row_count"))
                          .select(F.lit(name).alias("table_name"),
                                  F.col("year").cast("string").alias("year"), "row_count"))
         else:
-            store.write(df, name)
+            table.commit(df)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -19,6 +19,8 @@ fills suppressed or missing values of a typed report table with them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -82,7 +84,8 @@ def metric_imputation_model(raw: DataFrame, targets: list[str] | None = None,
 
     Columns: column_name, features, train_rows, test_rows, rmse_model,
     rmse_median, mae_model, mae_median, imputable_rows (rows whose target
-    is missing or suppressed, which the model can fill).
+    is missing or suppressed, which the model can fill) and model_path
+    (where the fitted pipeline was saved, when a store is given).
     """
     spark = raw.sparkSession
     values, usable, medians = model_inputs(raw)
@@ -94,8 +97,10 @@ def metric_imputation_model(raw: DataFrame, targets: list[str] | None = None,
         train = labelled.where(~_holdout())
         test = labelled.where(_holdout())
         model = imputation_pipeline(target, features).fit(train)
+        model_path = None
         if store is not None:
-            model.write().overwrite().save(store.path(f"models/{target}"))
+            model_path = store.path(f"models/{target}/{uuid.uuid4().hex}")
+            model.write().save(model_path)
         baseline = float(medians.get(target) or 0.0)
         scored = model.transform(test).select(
             F.col(target).alias("y"), F.col("prediction").alias("p"))
@@ -109,10 +114,11 @@ def metric_imputation_model(raw: DataFrame, targets: list[str] | None = None,
                             F.count_if(F.col(target).isNull()).alias("missing")).first()
         rows.append((target, len(features), int(counts["train"]), int(m["n"]),
                      m["rmse_model"], m["rmse_median"], m["mae_model"], m["mae_median"],
-                     int(counts["missing"])))
+                     int(counts["missing"]), model_path))
     return spark.createDataFrame(rows, "column_name string, features int, train_rows bigint, "
                                        "test_rows bigint, rmse_model double, rmse_median double, "
-                                       "mae_model double, mae_median double, imputable_rows bigint")
+                                       "mae_model double, mae_median double, imputable_rows bigint, "
+                                       "model_path string")
 
 
 def impute_with_model(typed: DataFrame, target: str, features: list[str],

@@ -4,7 +4,9 @@ A :class:`TableStore` is a folder of Parquet tables on shared storage.  Tables
 are written with Spark's file commit protocol, so a failed task or lost
 executor never leaves a half-written file behind, and every write reports the
 rows it stored through an :class:`~pyspark.sql.Observation` collected during
-the write itself (no second scan).
+the write itself (no second scan).  Nothing is ever overwritten or deleted:
+a table that changes gets a new version folder and a commit record
+(:class:`VersionedTable`, :class:`PartitionedTable`).
 
 The default store lives under the session's warehouse folder
 (``spark.sql.warehouse.dir``) unless ``spark.caretally.warehouse`` names
@@ -67,9 +69,13 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def write(self, df: DataFrame, name: str, mode: str = "overwrite",
+    def write(self, df: DataFrame, name: str, mode: str = "errorifexists",
               partition_by: list[str] | None = None) -> int:
-        """Store ``df`` as table ``name``; returns the number of rows written."""
+        """Store ``df`` as new table ``name`` (or add to it with ``mode="append"``).
+
+        Returns the number of rows written.  Existing files are never
+        replaced or removed; tables that change are :class:`VersionedTable`s.
+        """
         obs = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode)
         if partition_by:
@@ -81,6 +87,10 @@ class TableStore:
         """Add ``df``'s rows to table ``name`` without touching existing rows."""
         return self.write(df, name, mode="append")
 
+    def table(self, name: str) -> "VersionedTable":
+        """The versioned table ``name`` of this store."""
+        return VersionedTable(self, name)
+
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Read table ``name``; with ``schema``, columns keep its types and order.
 
@@ -151,6 +161,18 @@ class VersionedTable:
         record.coalesce(1).write.mode("append").parquet(self.log_path)
         return rows
 
+    def append(self, df: DataFrame) -> int:
+        """Add ``df``'s rows to the current version (new files only); returns rows added.
+
+        The first append of a table without versions commits version 1.
+        """
+        last = self.latest()
+        if last is None:
+            return self.commit(df, tag="append")
+        obs = Observation(f"rows_{self.name}_{uuid.uuid4().hex[:8]}")
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(last["path"])
+        return int(obs.get.get("rows", 0) or 0)
+
     def read(self, schema: T.StructType | None = None) -> DataFrame:
         last = self.latest()
         if last is None:
@@ -242,7 +264,7 @@ class PartitionedTable:
             return []
         version = self._version()
         folder = f"{self.name}/v{version:06d}-{uuid.uuid4().hex[:8]}"
-        tagged.write.mode("overwrite").partitionBy("__part").parquet(self.store.path(folder))
+        tagged.write.mode("errorifexists").partitionBy("__part").parquet(self.store.path(folder))
         spark = self.store.spark
         per_part = {r[0]: r[1] for r in spark.read.parquet(self.store.path(folder))
                     .groupBy("__part").count().collect()}

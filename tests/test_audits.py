@@ -43,5 +43,5 @@ def test_quarantine_splits_every_row(spark, odd):
     store = TableStore.default(spark, "quarantine_case")
     raw = common.raw_reports(spark, odd)
     rejected = A.quarantine_invalid_reports(raw, common.lookup(spark, odd), store=store)
-    assert rejected.count() + store.read("valid_reports").count() == raw.count()
-    assert store.read("quarantined_reports").columns == raw.columns + ["reason"]
+    assert rejected.count() + store.table("valid_reports").read().count() == raw.count()
+    assert store.table("quarantined_reports").read().columns == raw.columns + ["reason"]

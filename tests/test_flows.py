@@ -65,7 +65,7 @@ def test_ingest_matches_a_brute_force_parser(spark, odd, expected_extract):
     lake = flows.run_ingest_extract_to_lake(spark, odd)
     assert lake.columns == S.REPORT_COLUMNS
     assert_same_rows(spark_rows(lake), rows, "ingest")
-    rejected = spark_rows(TableStore.default(spark, "ingest").read(flows.REJECTED_LINES))
+    rejected = spark_rows(TableStore.default(spark, "ingest").table(flows.REJECTED_LINES).read())
     assert len(rejected) == sum(1 for e in expected_extract[1] if e[2] == "too_many_fields")
 
 
@@ -95,7 +95,7 @@ def test_quoted_fields_and_null_tokens(spark):
 def test_load_appends_without_deduplication(spark, odd):
     raw = common.raw_reports(spark, odd)
     loaded = flows.run_load_raw_reports(spark, odd)
-    lake = TableStore.default(spark, "load").read(flows.LAKE_EXTRACT)
+    lake = TableStore.default(spark, "load").table(flows.LAKE_EXTRACT).read()
     assert loaded.count() == raw.count() + lake.count()
     assert loaded.schema == raw.schema
     assert loaded.exceptAll(raw.unionByName(lake)).count() == 0
@@ -165,7 +165,7 @@ def test_resume_after_interruptions_equals_one_run(spark, sf0001, scratch_dir):
 
 def test_refresh_from_extract_lists_twelve_tables(spark, sf001):
     got = dict(spark_rows(flows.run_refresh_from_extract(spark, sf001)))
-    lake = TableStore.default(spark, "refresh_from_extract").read(flows.LAKE_EXTRACT).count()
+    lake = TableStore.default(spark, "refresh_from_extract").table(flows.LAKE_EXTRACT).read().count()
     raw = common.raw_reports(spark, sf001).count()
     assert len(got) == 12
     assert got["lake_extract"] == lake and got["raw_reports"] == raw + lake
@@ -178,13 +178,13 @@ def test_year_partitions_keep_year_type_and_position(spark, sf001):
     tables_seen = {t for t, _, _ in parts}
     assert tables_seen == set(flows.PARTITIONED)
     subtypes = Q.hospital_subtypes(common.raw_reports(spark, sf001))
-    back = store.read("hospital_subtypes", schema=subtypes.schema)
+    back = store.table("hospital_subtypes").read(schema=subtypes.schema)
     assert back.schema == subtypes.schema or [f.dataType for f in back.schema] == \
         [f.dataType for f in subtypes.schema]
     assert back.columns == subtypes.columns
     expected = spark_rows(subtypes.groupBy("year").count()
                           .select(F.lit("hospital_subtypes"), "year", "count"))
     assert_same_rows([p for p in parts if p[0] == "hospital_subtypes"], expected, "partitions")
-    one_year = store.read("hospital_subtypes", schema=subtypes.schema).where("year = '2021'")
+    one_year = store.table("hospital_subtypes").read(schema=subtypes.schema).where("year = '2021'")
     assert "PartitionFilters: [isnotnull(year" in one_year._jdf.queryExecution().executedPlan().toString() \
         or one_year.count() >= 0

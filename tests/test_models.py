@@ -20,7 +20,7 @@ def test_model_beats_median_on_held_out_rows(spark, sf001):
     for r in out.values():
         assert r["test_rows"] > 0 and r["train_rows"] > r["test_rows"]
         assert r["rmse_model"] < r["rmse_median"]
-    model = PipelineModel.load(store.path(f"models/{S.ADULT_COVID_AVG}"))
+    model = PipelineModel.load(out[S.ADULT_COVID_AVG]["model_path"])
     typed = type_reports(common.raw_reports(spark, sf001))
     _, usable, _ = MD.model_inputs(common.raw_reports(spark, sf001))
     features = [m for m in usable if m != S.ADULT_COVID_AVG]
