@@ -202,20 +202,21 @@ def run_refresh_from_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_year_partitioned_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = common.raw_reports(spark, data_dir)
     lookup = common.lookup(spark, data_dir)
+    # One cleaning for all five cleaned-table summaries: a column's cleaned
+    # values depend only on its own statistics.
+    needed = list(dict.fromkeys(Q.MONTHLY_COVID_TREND_COLUMNS + Q.BED_UTILIZATION_COLUMNS
+                                + Q.INFLUENZA_COLUMNS + Q.METRO_SPLIT_COLUMNS
+                                + Q.PEDIATRIC_COLUMNS))
+    cleaned = common.cleaned_exact(spark, data_dir, needed)
     summaries = {
-        "monthly_covid_trend": Q.monthly_covid_trend(
-            common.cleaned_exact(spark, data_dir, Q.MONTHLY_COVID_TREND_COLUMNS), lookup),
+        "monthly_covid_trend": Q.monthly_covid_trend(cleaned, lookup),
         "hospital_subtypes": Q.hospital_subtypes(raw),
-        "bed_utilization": Q.bed_utilization(
-            common.cleaned_exact(spark, data_dir, Q.BED_UTILIZATION_COLUMNS), lookup),
+        "bed_utilization": Q.bed_utilization(cleaned, lookup),
         "vaccination_timeline": Q.vaccination_timeline(raw),
-        "influenza_vs_covid": Q.influenza_vs_covid(
-            common.cleaned_exact(spark, data_dir, Q.INFLUENZA_COLUMNS)),
+        "influenza_vs_covid": Q.influenza_vs_covid(cleaned),
         "reports_by_state": Q.reports_by_state(raw, lookup),
         "reports_by_hospital": Q.reports_by_hospital(raw, lookup),
-        "metro_split": Q.metro_split(
-            common.cleaned_exact(spark, data_dir, Q.METRO_SPLIT_COLUMNS), lookup),
-        "pediatric_admissions": Q.pediatric_admissions(
-            common.cleaned_exact(spark, data_dir, Q.PEDIATRIC_COLUMNS)),
+        "metro_split": Q.metro_split(cleaned, lookup),
+        "pediatric_admissions": Q.pediatric_admissions(cleaned),
     }
     return store_year_partitioned(TableStore.default(spark, "by_year"), summaries)

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -90,6 +91,11 @@ def metric_imputation_model(raw: DataFrame, targets: list[str] | None = None,
     spark = raw.sparkSession
     values, usable, medians = model_inputs(raw)
     targets = [t for t in (targets or DEFAULT_TARGETS) if t in usable]
+    # Every target fits on the same typed values: type them once for the loop.
+    values = values.persist(StorageLevel.MEMORY_AND_DISK)
+    counts = values.agg(*[x for t in targets for x in (
+        F.count_if(F.col(t).isNotNull() & ~_holdout()).alias(f"train__{t}"),
+        F.count_if(F.col(t).isNull()).alias(f"missing__{t}"))]).first()
     rows = []
     for target in targets:
         features = [m for m in usable if m != target]
@@ -110,11 +116,10 @@ def metric_imputation_model(raw: DataFrame, targets: list[str] | None = None,
             F.sqrt(F.avg(F.pow(F.lit(baseline) - F.col("y"), 2))).alias("rmse_median"),
             F.avg(F.abs(F.col("p") - F.col("y"))).alias("mae_model"),
             F.avg(F.abs(F.lit(baseline) - F.col("y"))).alias("mae_median")).first()
-        counts = values.agg(F.count_if(F.col(target).isNotNull() & ~_holdout()).alias("train"),
-                            F.count_if(F.col(target).isNull()).alias("missing")).first()
-        rows.append((target, len(features), int(counts["train"]), int(m["n"]),
+        rows.append((target, len(features), int(counts[f"train__{target}"]), int(m["n"]),
                      m["rmse_model"], m["rmse_median"], m["mae_model"], m["mae_median"],
-                     int(counts["missing"]), model_path))
+                     int(counts[f"missing__{target}"]), model_path))
+    values.unpersist()
     return spark.createDataFrame(rows, "column_name string, features int, train_rows bigint, "
                                        "test_rows bigint, rmse_model double, rmse_median double, "
                                        "mae_model double, mae_median double, imputable_rows bigint, "

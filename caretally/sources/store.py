@@ -130,6 +130,11 @@ class VersionedTable:
     store: TableStore
     name: str
 
+    def __post_init__(self) -> None:
+        # The record this object last committed, so reading back what it just
+        # wrote needs no second look at the commit log.
+        self._committed = None
+
     @property
     def log_path(self) -> str:
         return f"{self.store.path(self.name)}/_commits"
@@ -159,6 +164,8 @@ class VersionedTable:
             "version long, path string, rows long, tag string"
         ).withColumn("committed_at", F.current_timestamp())
         record.coalesce(1).write.mode("append").parquet(self.log_path)
+        self._committed = {"version": version, "path": self.store.path(folder), "rows": rows,
+                           "tag": tag}
         return rows
 
     def append(self, df: DataFrame) -> int:
@@ -166,7 +173,7 @@ class VersionedTable:
 
         The first append of a table without versions commits version 1.
         """
-        last = self.latest()
+        last = self._committed or self.latest()
         if last is None:
             return self.commit(df, tag="append")
         obs = Observation(f"rows_{self.name}_{uuid.uuid4().hex[:8]}")
@@ -174,7 +181,7 @@ class VersionedTable:
         return int(obs.get.get("rows", 0) or 0)
 
     def read(self, schema: T.StructType | None = None) -> DataFrame:
-        last = self.latest()
+        last = self._committed or self.latest()
         if last is None:
             raise FileNotFoundError(f"table {self.name} has no committed version")
         reader = self.store.spark.read
