@@ -26,6 +26,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caretally.operators.sizing import broadcast_if_bounded
+
 # Sketch accuracy of the project's approximate median: rank error <= n / 10,000.
 APPROX_ACCURACY = 10_000
 # Bracket sketch used by the exact median; its half-width in rank fraction.
@@ -196,21 +198,50 @@ def lower_medians(df: DataFrame, values: dict[str, Column]) -> dict[str, float |
     return lower_medians_from_brackets(df, values, brackets_from_row(row, values))
 
 
-def grouped_lower_median(df: DataFrame, keys: list[str], value: Column | str,
-                         output: str = "median") -> DataFrame:
-    """Exact lower median of ``value`` per group of ``keys`` (NULLs skipped).
-
-    Values are first counted per (group, value), which combines map-side, so a
-    group with many repeated values (one hospital loaded many times over)
-    shrinks to its distinct values before the per-group running count picks
-    the value of rank ceil(n/2).
-    """
-    v = F.col(value) if isinstance(value, str) else value
-    freq = (df.select(*keys, v.alias("__v")).where(F.col("__v").isNotNull())
-            .groupBy(*keys, "__v").agg(F.count(F.lit(1)).alias("__c")))
+def _grouped_full(base: DataFrame, keys: list[str], output: str) -> DataFrame:
+    """Exact grouped lower median by a running count over each group's distinct values."""
+    freq = base.groupBy(*keys, "__v").agg(F.count(F.lit(1)).alias("__c"))
     group = Window.partitionBy(*keys)
     running = group.orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = (freq.withColumn("__run", F.sum("__c").over(running))
               .withColumn("__n", F.sum("__c").over(group)))
     return (ranked.where(F.col("__run") * 2 >= F.col("__n"))
             .groupBy(*keys).agg(F.min("__v").alias(output)))
+
+
+def grouped_lower_median(df: DataFrame, keys: list[str], value: Column | str,
+                         output: str = "median") -> DataFrame:
+    """Exact lower median of ``value`` per group of ``keys`` (NULLs skipped).
+
+    As for whole columns, a per-group sketch brackets rank ceil(n/2); each
+    group then counts its values below the bracket and ranks only the
+    distinct values inside it, so a group holding a third of all rows never
+    sorts more than a sliver of them in one task.  Groups whose bracket
+    missed (outside the sketch's error bound) are finished by an exact
+    running count over their distinct values.  Groups are one row each in
+    the statistics table, which is broadcast only when its size is proven
+    small.
+    """
+    v = F.col(value) if isinstance(value, str) else value
+    base = df.select(*keys, v.alias("__v")).where(F.col("__v").isNotNull())
+    qs = [max(0.0, 0.5 - BRACKET_HALF_WIDTH), min(1.0, 0.5 + BRACKET_HALF_WIDTH)]
+    stats = base.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.percentile_approx("__v", qs, BRACKET_ACCURACY).alias("__br"))
+    stats = broadcast_if_bounded(stats.select(
+        *keys, "__n", F.col("__br")[0].alias("__lo"), F.col("__br")[1].alias("__hi")))
+    joined = base.join(stats, keys)
+    below = F.col("__v") < F.col("__lo")
+    inside = (F.col("__v") >= F.col("__lo")) & (F.col("__v") <= F.col("__hi"))
+    cells = (joined.where(below | inside)
+             .select(*keys, "__n", F.when(inside, F.col("__v")).alias("__v")))
+    freq = cells.groupBy(*keys, "__n", "__v").agg(F.count(F.lit(1)).alias("__c"))
+    running = (Window.partitionBy(*keys).orderBy(F.col("__v").asc_nulls_first())
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = freq.withColumn("__run", F.sum("__c").over(running))
+    hit = (ranked.where(F.col("__run") * 2 >= F.col("__n"))
+           .groupBy(*keys).agg(F.min_by("__v", "__run").alias(output)))
+    found = hit.where(F.col(output).isNotNull())
+    missed = stats.select(*keys).join(found.select(*keys), keys, "left_anti")
+    rest = _grouped_full(base.join(missed, keys, "left_semi"), keys, output)
+    return found.unionByName(rest)

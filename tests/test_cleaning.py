@@ -148,3 +148,14 @@ def test_exact_median_narrows_wide_brackets(spark):
     assert M.lower_medians_from_brackets(df, values, brackets, max_candidates=20) == {"x": 100_000.0}
     narrowed = M._narrow(df, values, brackets, 20)
     assert narrowed["x"].hi - narrowed["x"].lo < brackets["x"].hi - brackets["x"].lo
+
+
+def test_grouped_median_matches_full_count_with_a_hot_group(spark):
+    # Made-up groups: one hot group of 30,000 values and many small ones, with ties.
+    hot = spark.range(0, 30_000).select(F.lit("hot").alias("g"), ((F.col("id") * 37) % 1000).cast("double").alias("x"))
+    small = spark.range(0, 3_000).select((F.col("id") % 300).cast("string").alias("g"),
+                                         (F.col("id") % 7).cast("double").alias("x"))
+    df = hot.unionByName(small)
+    got = dict(M.grouped_lower_median(df, ["g"], "x", "m").collect())
+    want = dict(M._grouped_full(df.select("g", F.col("x").alias("__v")), ["g"], "m").collect())
+    assert got == want and len(got) == 301
