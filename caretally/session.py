@@ -3,7 +3,8 @@
 On a cluster, ``spark-submit`` supplies master and resources; these settings
 only pin what the jobs rely on: UTC session time (week and arrival dates are
 UTC), adaptive execution (coalesces small shuffles, splits skewed join
-partitions at run time) and a shuffle width that suits the cluster.
+partitions at run time), a shuffle width that suits the cluster, and a
+RocksDB state store for the streaming jobs.
 """
 
 from __future__ import annotations
@@ -23,6 +24,11 @@ def build_session(app_name: str = "caretally", master: str | None = None,
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        # Streaming state (seen delivery ids, winning versions) can outgrow the
+        # heap; RocksDB keeps it on local disk with changelog checkpoints.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

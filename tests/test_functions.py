@@ -53,3 +53,25 @@ def test_metric_filters(spark):
     agg = df.agg(F.sum("x").alias("s"), F.sum(F.when(F.lit(False), F.col("x"))).alias("t"))
     assert filters.having_complete(agg, ["s"]).count() == 1
     assert filters.having_complete(agg, ["s", "t"]).count() == 0
+
+
+def test_smoothing_closed_form_and_long_series_agree(spark):
+    from caretally.operators.series import exponential_smoothing
+
+    # Made-up series: one short and one long enough to need the grouped recursion.
+    rows = [("a", i, float(i % 5)) for i in range(30)] + [("b", i, float(i % 3)) for i in range(400)]
+    df = spark.createDataFrame(rows, "k string, t int, v double")
+
+    def expected(alpha):
+        out = {}
+        for key in ("a", "b"):
+            prev = None
+            for k, t, v in sorted(r for r in rows if r[0] == key):
+                prev = v if prev is None else alpha * v + (1 - alpha) * prev
+                out[(k, t)] = prev
+        return out
+
+    for alpha in (0.3, 0.9):
+        got = {(r["k"], r["t"]): r["s"] for r in exponential_smoothing(df, ["k"], "t", "v", alpha, "s").collect()}
+        want = expected(alpha)
+        assert all(abs(got[k] - want[k]) < 1e-9 * max(1, abs(want[k])) for k in want), alpha
