@@ -209,28 +209,41 @@ def _grouped_full(base: DataFrame, keys: list[str], output: str) -> DataFrame:
             .groupBy(*keys).agg(F.min("__v").alias(output)))
 
 
+# Groups with at most this many values are ranked directly; larger (hot)
+# groups are bracketed by a sketch first.
+GROUP_FULL_LIMIT = 1_000_000
+
+
 def grouped_lower_median(df: DataFrame, keys: list[str], value: Column | str,
-                         output: str = "median") -> DataFrame:
+                         output: str = "median",
+                         full_limit: int = GROUP_FULL_LIMIT) -> DataFrame:
     """Exact lower median of ``value`` per group of ``keys`` (NULLs skipped).
 
-    As for whole columns, a per-group sketch brackets rank ceil(n/2); each
-    group then counts its values below the bracket and ranks only the
-    distinct values inside it, so a group holding a third of all rows never
-    sorts more than a sliver of them in one task.  Groups whose bracket
-    missed (outside the sketch's error bound) are finished by an exact
-    running count over their distinct values.  Groups are one row each in
-    the statistics table, which is broadcast only when its size is proven
-    small.
+    Groups of at most ``full_limit`` values are ranked directly: their
+    values are counted per distinct value (combined map-side) and a running
+    count picks rank ceil(n/2).  A larger group (say one hospital id holding
+    a third of all rows) is first bracketed by a sketch around that rank;
+    it then counts its values below the bracket and ranks only the distinct
+    values inside it, so it never sorts more than a sliver in one task.  A
+    hot group whose bracket missed is finished by the direct method.  The
+    per-group tables are broadcast only when their size is proven small.
     """
     v = F.col(value) if isinstance(value, str) else value
     base = df.select(*keys, v.alias("__v")).where(F.col("__v").isNotNull())
+    sizes = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    hot = sizes.where(F.col("__n") > full_limit)
+    if hot.limit(1).count() == 0:
+        return _grouped_full(base, keys, output)
+    hot = broadcast_if_bounded(hot)
+    plain = _grouped_full(base.join(hot.select(*keys), keys, "left_anti"), keys, output)
+    hot_rows = base.join(hot.select(*keys), keys, "left_semi")
     qs = [max(0.0, 0.5 - BRACKET_HALF_WIDTH), min(1.0, 0.5 + BRACKET_HALF_WIDTH)]
-    stats = base.groupBy(*keys).agg(
+    stats = hot_rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("__n"),
         F.percentile_approx("__v", qs, BRACKET_ACCURACY).alias("__br"))
     stats = broadcast_if_bounded(stats.select(
         *keys, "__n", F.col("__br")[0].alias("__lo"), F.col("__br")[1].alias("__hi")))
-    joined = base.join(stats, keys)
+    joined = hot_rows.join(stats, keys)
     below = F.col("__v") < F.col("__lo")
     inside = (F.col("__v") >= F.col("__lo")) & (F.col("__v") <= F.col("__hi"))
     cells = (joined.where(below | inside)
@@ -243,5 +256,5 @@ def grouped_lower_median(df: DataFrame, keys: list[str], value: Column | str,
            .groupBy(*keys).agg(F.min_by("__v", "__run").alias(output)))
     found = hit.where(F.col(output).isNotNull())
     missed = stats.select(*keys).join(found.select(*keys), keys, "left_anti")
-    rest = _grouped_full(base.join(missed, keys, "left_semi"), keys, output)
-    return found.unionByName(rest)
+    rest = _grouped_full(hot_rows.join(missed, keys, "left_semi"), keys, output)
+    return plain.unionByName(found).unionByName(rest)

@@ -22,6 +22,7 @@ from caretally.operators.medians import grouped_lower_median
 from caretally.operators.series import run_id
 from caretally.operators.sizing import broadcast_if_bounded
 from caretally.plans import common
+from caretally.sources.store import checkpoint_root
 
 APPROX_DISTINCT_RSD = 0.01
 ANOMALY_MADS = 5.0
@@ -124,11 +125,14 @@ def anomalous_reports(raw: DataFrame, mads: float = ANOMALY_MADS) -> DataFrame:
     """
     x = (raw.where(F.col(S.HOSPITAL_PK).isNotNull() & reported(S.ADULT_COVID_AVG))
          .select(S.HOSPITAL_PK, S.COLLECTION_WEEK, F.col(S.ADULT_COVID_AVG).alias("value")))
-    med = grouped_lower_median(x, [S.HOSPITAL_PK], "value", "med")
+    checkpoint_root(raw.sparkSession)
+    # One row per hospital; checkpointed so later steps read it, not recompute it.
+    med = grouped_lower_median(x, [S.HOSPITAL_PK], "value", "med").checkpoint()
     dev = x.join(broadcast_if_bounded(med), S.HOSPITAL_PK).select(
         S.HOSPITAL_PK, F.abs(F.col("value") - F.col("med")).alias("dev"))
     mad = grouped_lower_median(dev, [S.HOSPITAL_PK], "dev", "mad")
-    stats = broadcast_if_bounded(med.join(mad, S.HOSPITAL_PK).where(F.col("mad") > 0))
+    stats = med.join(mad, S.HOSPITAL_PK).where(F.col("mad") > 0).checkpoint()
+    stats = broadcast_if_bounded(stats)
     scored = x.join(stats, S.HOSPITAL_PK)
     return (scored.where(F.abs(F.col("value") - F.col("med")) > mads * F.col("mad"))
             .select(S.HOSPITAL_PK, S.COLLECTION_WEEK, "value", "med", "mad",

@@ -156,6 +156,6 @@ def test_grouped_median_matches_full_count_with_a_hot_group(spark):
     small = spark.range(0, 3_000).select((F.col("id") % 300).cast("string").alias("g"),
                                          (F.col("id") % 7).cast("double").alias("x"))
     df = hot.unionByName(small)
-    got = dict(M.grouped_lower_median(df, ["g"], "x", "m").collect())
+    got = dict(M.grouped_lower_median(df, ["g"], "x", "m", full_limit=1000).collect())
     want = dict(M._grouped_full(df.select("g", F.col("x").alias("__v")), ["g"], "m").collect())
     assert got == want and len(got) == 301
