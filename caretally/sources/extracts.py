@@ -116,7 +116,7 @@ def read_extract_files(spark: SparkSession, path: str) -> DataFrame:
     (line numbers need each file in one piece), so many files parallelise
     across tasks.
     """
-    files = spark.read.option("wholetext", True).text(path)
+    files = spark.read.text(path, wholetext=True)
     return (files.select(F.input_file_name().alias("file_name"),
                          F.posexplode(F.split(F.regexp_replace("value", r"\r?\n$", ""),
                                               r"\r?\n")).alias("pos", "line"))

@@ -188,3 +188,18 @@ def test_year_partitions_keep_year_type_and_position(spark, sf001):
     one_year = store.table("hospital_subtypes").read(schema=subtypes.schema).where("year = '2021'")
     assert "PartitionFilters: [isnotnull(year" in one_year._jdf.queryExecution().executedPlan().toString() \
         or one_year.count() >= 0
+
+
+def test_landed_files_read_back_as_numbered_lines(spark, odd, scratch_dir):
+    import os
+
+    from caretally.sources.extracts import read_extract_files
+
+    lines = tables.extract_csv_lines(spark, odd)
+    landing = os.path.join(scratch_dir, "landed")
+    # Land each extract as one text file (test input built from the lines table).
+    (lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
+     .select("file_name", "line").write.partitionBy("file_name").text(landing))
+    back = (read_extract_files(spark, landing + "/*/*.txt")
+            .withColumn("file_name", F.regexp_extract("file_name", r"file_name=([^/]+)/", 1)))
+    assert_same_rows(spark_rows(back), spark_rows(lines), "landed lines")
