@@ -18,7 +18,7 @@ Metric roles are fixed from the column order before anything is dropped.
 All statistics for a table (NULL counts of every column and the median
 sketches of every metric) come from a single aggregation pass; the exact
 median adds one pass over the values near the median.  Only one row of
-statistics per pass reaches the driver, and the cleaned table is a single
+statistics per pass reaches the Spark driver, and the cleaned table is a single
 projection of literals over the typed scan, so Catalyst still prunes columns
 and pushes filters of a downstream summary into the Parquet scan.
 """

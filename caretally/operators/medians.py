@@ -16,7 +16,7 @@ It is always an existing value, never an interpolation.
   count over those few candidates, seeded with the number of values below
   ``lo``, finds the value where the running count reaches ``k``.  If the
   sketch ever missed, the same step runs unbracketed over the column's
-  distinct values.  Only one row per column reaches the driver.
+  distinct values.  Only one row per column reaches the Spark driver.
 """
 
 from __future__ import annotations

@@ -29,6 +29,7 @@ def test_week_validation(spark):
 
 
 def test_identifier_failures(spark):
+    # Made-up identifiers, malformed on purpose.
     df = spark.createDataFrame([("00501",), ("123.7",), ("12F34567",), ("12345-6789",), (None,),
                                 ("99999999999",), ("-4",)], "v string")
     got = [tuple(r) for r in df.select(casts.identifier_fails("v"),
@@ -38,6 +39,7 @@ def test_identifier_failures(spark):
 
 
 def test_name_key_ignores_case_and_spacing_but_not_accents(spark):
+    # Made-up hospital names.
     df = spark.createDataFrame([("  St.  Mary's\tHospital ",), ("ST. MARY'S HOSPITAL",),
                                 ("Sté Marie",)], "n string")
     keys = [r[0] for r in df.select(name_key("n")).collect()]
