@@ -143,8 +143,13 @@ FORECAST_SCHEMA = T.StructType([
 
 
 def _holt_forecast(alpha: float, beta: float, horizon: int):
+    # Plain values captured here travel with the function to the Python
+    # workers, which then need nothing from this package.
+    week_col, state_col = S.COLLECTION_WEEK, S.STATE
+    names = [f.name for f in FORECAST_SCHEMA.fields]
+
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(S.COLLECTION_WEEK)
+        pdf = pdf.sort_values(week_col)
         values = pdf["weekly"].astype(float).tolist()
         level, trend = values[0], 0.0
         if len(values) > 1:
@@ -153,12 +158,12 @@ def _holt_forecast(alpha: float, beta: float, horizon: int):
             prev_level = level
             level = alpha * v + (1 - alpha) * (level + trend)
             trend = beta * (level - prev_level) + (1 - beta) * trend
-        last = pd.Timestamp(pdf[S.COLLECTION_WEEK].iloc[-1])
-        rows = [{"state": pdf[S.STATE].iloc[0], "last_week": last.date(),
+        last = pd.Timestamp(pdf[week_col].iloc[-1])
+        rows = [{"state": pdf[state_col].iloc[0], "last_week": last.date(),
                  "forecast_week": (last + pd.Timedelta(days=7 * h)).date(),
                  "horizon": h, "forecast": max(0.0, level + h * trend)}
                 for h in range(1, horizon + 1)]
-        return pd.DataFrame(rows, columns=[f.name for f in FORECAST_SCHEMA.fields])
+        return pd.DataFrame(rows, columns=names)
     return fit
 
 
