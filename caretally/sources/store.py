@@ -16,6 +16,7 @@ another shared folder.  Checkpoints go to the folder the cluster names in
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -153,10 +154,13 @@ class VersionedTable:
 
     def commit(self, df: DataFrame, tag: str | None = None,
                partition_by: list[str] | None = None) -> int:
-        """Write ``df`` as the next version and make it current; returns rows written."""
-        last = self.latest()
-        version = (last["version"] + 1) if last else 1
-        folder = f"{self.name}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+        """Write ``df`` as the next version and make it current; returns rows written.
+
+        Versions are numbered by commit time (nanoseconds), so committing
+        needs no look at earlier commits; one writer per table is assumed.
+        """
+        version = time.time_ns()
+        folder = f"{self.name}/v{version}-{uuid.uuid4().hex[:8]}"
         rows = self.store.write(df, folder, partition_by=partition_by)
         spark = self.store.spark
         record = spark.createDataFrame(
@@ -247,13 +251,6 @@ class PartitionedTable:
                   .agg(F.max_by(F.struct("path", "rows"), "version").alias("p")).collect())
         return {r["part"]: (r["p"]["path"], r["p"]["rows"]) for r in latest}
 
-    def _version(self) -> int:
-        log = self._log()
-        if log is None:
-            return 1
-        top = log.agg(F.max("version")).first()[0]
-        return (top or 0) + 1
-
     def read(self, schema: T.StructType, parts: list[str] | None = None) -> DataFrame:
         cur = self.current()
         paths = [cur[p][0] for p in (cur if parts is None else parts) if p in cur]
@@ -269,8 +266,8 @@ class PartitionedTable:
         parts = {r[0]: r[1] for r in tagged.select(key.alias("k"), "__part").distinct().collect()}
         if not parts:
             return []
-        version = self._version()
-        folder = f"{self.name}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+        version = time.time_ns()
+        folder = f"{self.name}/v{version}-{uuid.uuid4().hex[:8]}"
         tagged.write.mode("errorifexists").partitionBy("__part").parquet(self.store.path(folder))
         spark = self.store.spark
         per_part = {r[0]: r[1] for r in spark.read.parquet(self.store.path(folder))
