@@ -283,3 +283,26 @@ SELECT l.hospital_pk, l.last_week, max(v.state) AS state,
 FROM last l JOIN v ON v.hospital_pk = l.hospital_pk AND v.w = l.last_week
 GROUP BY 1, 2
 """
+
+UTIL_RATES_ADULT_PEDIATRIC_SQL = CLEANED_REPORTS_EXACT_CTE + f"""
+, m AS (
+  SELECT year(collection_week) AS year, month(collection_week) AS month, state,
+         sum(adult_inpatient_beds_7_day_avg) AS adult_beds,
+         sum(adult_inpatient_used_7_day_avg) AS adult_used,
+         sum(total_beds_7_day_avg - adult_inpatient_beds_7_day_avg) AS pediatric_beds,
+         sum(inpatient_beds_used_7_day_avg - adult_inpatient_used_7_day_avg) AS pediatric_used,
+         count(*) AS reports
+  FROM cleaned
+  WHERE {_KNOWN_SQL}
+    AND total_beds_7_day_avg <> -999999 AND adult_inpatient_beds_7_day_avg <> -999999
+    AND inpatient_beds_used_7_day_avg <> -999999 AND adult_inpatient_used_7_day_avg <> -999999
+  GROUP BY 1, 2, 3
+)
+SELECT m.year, m.month, m.state, m.adult_beds, m.adult_used,
+       CASE WHEN m.adult_beds > 0 THEN m.adult_used / m.adult_beds END AS adult_utilization,
+       m.pediatric_beds, m.pediatric_used,
+       CASE WHEN m.pediatric_beds > 0 THEN m.pediatric_used / m.pediatric_beds END
+         AS pediatric_utilization,
+       m.reports, l.full_name
+FROM m JOIN state_lookup l ON l.state_abbreviation = m.state
+"""

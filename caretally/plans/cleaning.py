@@ -112,7 +112,8 @@ _CLEANED_METRICS_SQL = [
     "adult_covid_patients_7_day_avg", "adult_covid_patients_7_day_sum",
     "total_icu_beds_7_day_avg", "icu_beds_used_7_day_avg", "adult_covid_admits_7_day_sum",
     "child_admits_0_4_7_day_sum", "child_admits_5_11_7_day_sum",
-    "child_admits_12_17_7_day_sum", "flu_patients_7_day_sum",
+    "child_admits_12_17_7_day_sum", "flu_patients_7_day_sum", "staff_vacc_doses_all_7_day",
+    "adult_inpatient_beds_7_day_avg", "adult_inpatient_used_7_day_avg",
 ]
 
 CLEANED_REPORTS_EXACT_CTE = (
@@ -166,3 +167,28 @@ NULL_PROFILE_SQL = (
     "  UNPIVOT (non_null FOR column_name IN ("
     + ", ".join(S.REPORT_COLUMNS) + "))\n) n USING (column_name)\n"
 )
+
+_METRIC_POSITIONS = S.NUMERIC_METRICS + [S.GEOCODED_ADDRESS]
+
+SENTINEL_PROFILE_SQL = (
+    "WITH typed AS (\n" + _TYPED_REPORTS_SQL + "\n)\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{m}' AS column_name, count({m}) AS non_null_count,\n"
+        f"       count(*) FILTER (WHERE {m} = -999999) AS sentinel_count,\n"
+        f"       count(*) FILTER (WHERE {m} = -999999) / NULLIF(count({m}), 0) AS sentinel_fraction,\n"
+        f"       count({m}) > 0 AND 2 * count(*) FILTER (WHERE {m} = -999999) >= count({m})"
+        f" AS median_is_sentinel\nFROM typed"
+        for m in _METRIC_POSITIONS)
+    + "\n"
+)
+
+EXACT_METRIC_MEDIANS_SQL = (
+    "WITH typed AS (\n" + _TYPED_REPORTS_SQL + "\n)\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{m}' AS column_name, quantile_disc({m}, 0.5) AS median_with_sentinels,\n"
+        f"       quantile_disc(CASE WHEN {m} <> -999999 THEN {m} END, 0.5)"
+        f" AS median_without_sentinels\nFROM typed\n"
+        f"HAVING count(*) = 0 OR (count(*) - count({m})) / count(*) <= 0.5"
+        for m in _METRIC_POSITIONS)
+    + "\n"
+)

@@ -370,3 +370,20 @@ SELECT year(c.collection_week) AS year, c.state, c.is_metro_micro,
 FROM cleaned c JOIN state_lookup l ON c.state = l.state_abbreviation
 GROUP BY 1, 2, 3, l.full_name
 """
+
+YEARLY_MONTHLY_VACCINATION_SQL = CLEANED_REPORTS_EXACT_CTE + """
+, m AS (
+  SELECT year(collection_week) AS year, month(collection_week) AS month,
+         sum(staff_vacc_doses_all_7_day) AS vaccinated_doses, count(*) AS reports,
+         count(DISTINCT hospital_pk) AS hospitals
+  FROM cleaned
+  WHERE collection_week IS NOT NULL AND staff_vacc_doses_all_7_day <> -999999
+  GROUP BY 1, 2
+)
+SELECT year, month, vaccinated_doses, reports, hospitals,
+       CASE WHEN hospitals > 0 THEN vaccinated_doses / hospitals END AS doses_per_hospital,
+       sum(vaccinated_doses) OVER (ORDER BY year, month
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         AS cumulative_doses
+FROM m
+"""

@@ -104,3 +104,14 @@ def test_null_profile_matches_reference_sql(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(spark_rows(CL.run_null_profile(spark, data_dir)),
                      sql_rows(data_dir, CL.NULL_PROFILE_SQL), "null_profile")
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_profiles_and_medians_match_reference_sql(spark, request, folder):
+    from caretally.plans import cleaning as CL
+
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(spark_rows(CL.run_sentinel_profile(spark, data_dir)),
+                     sql_rows(data_dir, CL.SENTINEL_PROFILE_SQL), "sentinel_profile")
+    assert_same_rows(spark_rows(CL.run_exact_metric_medians(spark, data_dir)),
+                     sql_rows(data_dir, CL.EXACT_METRIC_MEDIANS_SQL), "exact medians")

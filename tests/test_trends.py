@@ -87,3 +87,12 @@ def test_util_rates_and_vaccination_tables(spark, sf001):
     for r in vacc:
         running += r["vaccinated_doses"]
         assert abs(r["cumulative_doses"] - running) < 1e-6
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_declared_tables_match_reference_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(spark_rows(T.run_yearly_monthly_vaccination(spark, data_dir)),
+                     sql_rows(data_dir, T.YEARLY_MONTHLY_VACCINATION_SQL), "vaccination")
+    assert_same_rows(spark_rows(CAP.run_util_rates_adult_pediatric(spark, data_dir)),
+                     sql_rows(data_dir, CAP.UTIL_RATES_ADULT_PEDIATRIC_SQL), "util rates")
