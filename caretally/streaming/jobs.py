@@ -32,6 +32,9 @@ from caretally.streaming.feeds import StreamHome, run_available, table_feed
 ON_TIME_WINDOW_DAYS = 21
 # Stored tables keyed by a week's text are partitioned by its yyyy/MM prefix.
 WEEK_MONTH = "substring(collection_week, 1, 7)"
+# Finer layout for very large raw tables: the week and a hash bucket of the
+# hospital id, so a batch rewrites only the slices its keys fall in.
+WEEK_AND_BUCKET = "concat(collection_week, '#', pmod(xxhash64(hospital_pk), 64))"
 LATE_AFTER_DAYS = 30
 
 
@@ -129,15 +132,20 @@ def latest_report_stream(deliveries: DataFrame, home: StreamHome,
     return table.read(schema)
 
 
-def upsert_raw_table_stream(raw: DataFrame, deliveries: DataFrame, home: StreamHome) -> DataFrame:
+def upsert_raw_table_stream(raw: DataFrame, deliveries: DataFrame, home: StreamHome,
+                            partition_sql: str = WEEK_MONTH) -> DataFrame:
     """Merge streamed resubmissions into the stored raw table; returns the stored table.
 
     The stored table starts as ``raw`` (once, when the job's home is new).
-    Each batch replaces, in the weeks it touches, every row of an updated key
-    by that key's current winner (all report columns).
+    Each batch replaces, in the partitions it touches, every row of an
+    updated key by that key's current winner (all report columns).
+    ``partition_sql`` lays the table out; the default (month of the week)
+    suits tables up to a few terabytes a month, :data:`WEEK_AND_BUCKET`
+    keeps each rewritten slice small for much larger ones.  It must be a
+    function of the key columns.
     """
     schema = raw.schema
-    table = PartitionedTable(home.store, "raw_reports", WEEK_MONTH)
+    table = PartitionedTable(home.store, "raw_reports", partition_sql)
     if not table.current():
         table.commit(raw, tag="seed")
     payload = [c for c in raw.columns if c not in S.REPORT_KEY]

@@ -159,3 +159,13 @@ def test_landed_files_are_ingested_once(spark, odd, scratch_dir):
     expected = ingest_extract_to_lake(spark, lines, TableStore(spark, os.path.join(scratch_dir, "lake")))
     assert_same_rows(spark_rows(out), spark_rows(expected), "landed")
     assert again.count() == out.count()
+
+
+def test_upsert_raw_table_with_week_and_bucket_layout(spark, sf0001, scratch_dir):
+    raw = common.raw_reports(spark, sf0001)
+    resub = tables.report_resubmissions(spark, sf0001)
+    folder = _split(resub, os.path.join(scratch_dir, "feed_small"), 3)
+    feed = parquet_feed(spark, folder, resub.schema, max_files_per_trigger=1)
+    out = J.upsert_raw_table_stream(raw, feed, _home(spark, scratch_dir, "upb"),
+                                    partition_sql=J.WEEK_AND_BUCKET)
+    assert_same_rows(spark_rows(out), spark_rows(RS.upsert_resubmissions(raw, resub)), "bucketed")
