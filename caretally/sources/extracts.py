@@ -42,25 +42,32 @@ def _fields(line: Column, width: int) -> Column:
     return F.array(*[parsed[f"f{i}"] for i in range(width)])
 
 
+def file_headers(lines: DataFrame) -> DataFrame:
+    """One row per file: its header line and the header's field count.
+
+    Parsed once per file here, not once per data line.
+    """
+    return (lines.where(F.col("line_no") == 1)
+            .select("file_name", F.col("line").alias("header"),
+                    field_count(F.col("line")).alias("header_fields")))
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Attach each file's header and a rejection reason to every later line.
 
     Returns ``file_name, line_no, line, header, fields, header_fields, reason``
     for lines after line 1; ``reason`` is NULL for a proper report row.
     """
-    headers = (lines.where(F.col("line_no") == 1)
-               .select("file_name", F.col("line").alias("header")))
     body = (lines.where(F.col("line_no") > 1)
-            .join(broadcast_if_bounded(headers), "file_name", "inner"))
+            .join(broadcast_if_bounded(file_headers(lines)), "file_name", "inner"))
     fields = field_count(F.col("line"))
-    header_fields = field_count(F.col("header"))
+    header_fields = F.col("header_fields")
     reason = (F.when(F.col("line") == "", F.lit(EMPTY))
               .when(F.col("line") == F.col("header"), F.lit(REPEATED_HEADER))
               .when(fields < header_fields, F.lit(TOO_FEW_FIELDS))
               .when(fields > header_fields, F.lit(TOO_MANY_FIELDS)))
     return body.select("file_name", "line_no", "line", "header",
-                       fields.alias("fields"), header_fields.alias("header_fields"),
-                       reason.alias("reason"))
+                       fields.alias("fields"), "header_fields", reason.alias("reason"))
 
 
 def line_errors(lines: DataFrame) -> DataFrame:
@@ -85,14 +92,16 @@ def parse_report_lines(spark: SparkSession, lines: DataFrame,
     NULL); ``collection_week`` and the other descriptors stay text.
     """
     columns = columns or S.REPORT_COLUMNS
-    classified = classify_lines(lines)
+    headers = file_headers(lines)
     # Header width decides how many fields to parse; headers are one row per file.
-    widest = classified.agg(F.max("header_fields")).first()[0] or len(columns)
+    widest = headers.agg(F.max("header_fields")).first()[0] or len(columns)
     width = max(int(widest), len(columns))
-    kept = classified.where(F.col("reason").isNull() |
-                            (F.col("reason") == TOO_FEW_FIELDS))
-    parsed = kept.select(_fields(F.col("line"), width).alias("_fields"),
-                         _fields(F.col("header"), width).alias("_names"))
+    names = broadcast_if_bounded(headers.select(
+        "file_name", _fields(F.col("header"), width).alias("_names")))
+    kept = classify_lines(lines).where(F.col("reason").isNull() |
+                                       (F.col("reason") == TOO_FEW_FIELDS))
+    parsed = (kept.join(names, "file_name")
+              .select(_fields(F.col("line"), width).alias("_fields"), "_names"))
     numeric = {f.name for f in S.RAW_REPORT_SCHEMA.fields
                if isinstance(f.dataType, T.DoubleType)}
     out = []
