@@ -203,3 +203,18 @@ def test_landed_files_read_back_as_numbered_lines(spark, odd, scratch_dir):
     back = (read_extract_files(spark, landing + "/*/*.txt")
             .withColumn("file_name", F.regexp_extract("file_name", r"file_name=([^/]+)/", 1)))
     assert_same_rows(spark_rows(back), spark_rows(lines), "landed lines")
+
+
+def test_loading_an_extract_twice_doubles_counts_not_distinct_names(spark, sf0001, scratch_dir):
+    store = TableStore(spark, scratch_dir + "/twice")
+    lines = tables.extract_csv_lines(spark, sf0001)
+    lake = flows.ingest_extract_to_lake(spark, lines, store)
+    raw = common.raw_reports(spark, sf0001)
+    lookup = common.lookup(spark, sf0001)
+    flows.seed_raw_table(store, raw)
+    once = flows.load_raw_reports(store, lake)
+    once_subtypes = spark_rows(Q.hospital_subtypes(once))
+    twice = flows.load_raw_reports(store, lake)
+    assert twice.count() == raw.count() + 2 * lake.count()
+    assert sum(r["count"] for r in Q.reports_by_state(twice, lookup).collect()) == twice.count()
+    assert_same_rows(spark_rows(Q.hospital_subtypes(twice)), once_subtypes, "distinct names")
