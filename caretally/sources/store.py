@@ -259,25 +259,36 @@ class PartitionedTable:
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(*paths).select(*[f.name for f in schema.fields])
 
-    def commit(self, df: DataFrame, tag: str | None = None) -> list[str]:
-        """Replace the partitions present in ``df`` with its rows; returns their texts."""
+    def commit(self, df: DataFrame, tag: str | None = None,
+               parts: list[str] | None = None) -> list[str]:
+        """Replace the partitions present in ``df`` with its rows; returns their texts.
+
+        ``parts`` names partitions the commit replaces even when ``df`` has
+        no rows for them (they become empty).
+        """
         key = self.key()
         tagged = df.withColumn("__part", F.abs(F.xxhash64(key)) % F.lit(1 << 40))
-        parts = {r[0]: r[1] for r in tagged.select(key.alias("k"), "__part").distinct().collect()}
-        if not parts:
+        present = {r[0]: r[1] for r in tagged.select(key.alias("k"), "__part").distinct().collect()}
+        emptied = [p for p in (parts or []) if p not in present]
+        if not present and not emptied:
             return []
         version = time.time_ns()
-        folder = f"{self.name}/v{version}-{uuid.uuid4().hex[:8]}"
-        tagged.write.mode("errorifexists").partitionBy("__part").parquet(self.store.path(folder))
+        folder = self.store.path(f"{self.name}/v{version}-{uuid.uuid4().hex[:8]}")
         spark = self.store.spark
-        per_part = {r[0]: r[1] for r in spark.read.parquet(self.store.path(folder))
-                    .groupBy("__part").count().collect()}
-        records = [(version, k, f"{self.store.path(folder)}/__part={h}", int(per_part.get(h, 0)), tag)
-                   for k, h in parts.items()]
+        records = []
+        if present:
+            tagged.write.mode("errorifexists").partitionBy("__part").parquet(folder)
+            per_part = {r[0]: r[1] for r in spark.read.parquet(folder)
+                        .groupBy("__part").count().collect()}
+            records += [(version, k, f"{folder}/__part={h}", int(per_part.get(h, 0)), tag)
+                        for k, h in present.items()]
+        if emptied:
+            spark.createDataFrame([], df.schema).write.parquet(f"{folder}-empty")
+            records += [(version, k, f"{folder}-empty", 0, tag) for k in emptied]
         (spark.createDataFrame(records, "version long, part string, path string, rows long, tag string")
          .withColumn("committed_at", F.current_timestamp())
          .coalesce(1).write.mode("append").parquet(self.log_path))
-        return list(parts)
+        return list(present) + emptied
 
     def row_count(self) -> int:
         return sum(rows for _, rows in self.current().values())

@@ -214,7 +214,8 @@ def on_time_covid_by_state_week(deliveries: DataFrame, lookup: DataFrame, home:
             totals = (states.known_states(current, lookup).groupBy(S.STATE, "week")
                       .agg(F.sum(reported_value(S.ADULT_COVID_AVG)).alias("adult_covid"),
                            F.count(F.lit(1)).alias("reports")))
-            out_table.commit(totals, tag=f"epoch={epoch}")
+            # Months whose known-state winners all moved away become empty.
+            out_table.commit(totals, tag=f"epoch={epoch}", parts=months)
 
     def record_late(batch: DataFrame, epoch: int) -> None:
         fresh = batch.distinct().persist(StorageLevel.MEMORY_AND_DISK)

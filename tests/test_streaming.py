@@ -169,3 +169,15 @@ def test_upsert_raw_table_with_week_and_bucket_layout(spark, sf0001, scratch_dir
     out = J.upsert_raw_table_stream(raw, feed, _home(spark, scratch_dir, "upb"),
                                     partition_sql=J.WEEK_AND_BUCKET)
     assert_same_rows(spark_rows(out), spark_rows(RS.upsert_resubmissions(raw, resub)), "bucketed")
+
+
+def test_partition_commit_can_empty_a_partition(spark, scratch_dir):
+    from pyspark.sql import types as T
+
+    from caretally.sources.store import PartitionedTable
+
+    schema = T.StructType([T.StructField("m", T.StringType()), T.StructField("v", T.LongType())])
+    table = PartitionedTable(TableStore(spark, scratch_dir), "t", "m")
+    table.commit(spark.createDataFrame([("a", 1), ("b", 2)], schema))
+    table.commit(spark.createDataFrame([("b", 3)], schema), parts=["a", "b"])
+    assert sorted(tuple(r) for r in table.read(schema).collect()) == [("b", 3)]
