@@ -54,14 +54,19 @@ def model_inputs(raw: DataFrame) -> tuple[DataFrame, list[str], dict]:
     return values, usable, stats.medians
 
 
-def imputation_pipeline(target: str, features: list[str]) -> Pipeline:
-    filled = [f"{f}__filled" for f in features]
-    flags = [f"{f}__missing" for f in features]
-    flagger = _MissingFlags(features, flags)
+def preparation(metrics: list[str]) -> Pipeline:
+    """Missing-value flags and median filling for every usable metric (shared by all targets)."""
     return Pipeline(stages=[
-        flagger.stage(),
-        Imputer(strategy="median", inputCols=features, outputCols=filled),
-        VectorAssembler(inputCols=filled + flags, outputCol="features"),
+        _MissingFlags(metrics, [f"{m}__missing" for m in metrics]).stage(),
+        Imputer(strategy="median", inputCols=metrics, outputCols=[f"{m}__filled" for m in metrics]),
+    ])
+
+
+def regression(target: str, features: list[str]) -> Pipeline:
+    """Assemble the target's features (filled values and flags) and fit a linear model."""
+    return Pipeline(stages=[
+        VectorAssembler(inputCols=[f"{f}__filled" for f in features]
+                        + [f"{f}__missing" for f in features], outputCol="features"),
         LinearRegression(featuresCol="features", labelCol=target, predictionCol="prediction",
                          regParam=REG_PARAM, solver="normal"),
     ])
@@ -83,6 +88,9 @@ def metric_imputation_model(raw: DataFrame, targets: list[str] | None = None,
                             store: TableStore | None = None) -> DataFrame:
     """Fit one pipeline per target; one row of hold-out accuracy per target.
 
+    The flags and feature medians are fitted once, on the training split,
+    and shared by every target's regression.
+
     Columns: column_name, features, train_rows, test_rows, rmse_model,
     rmse_median, mae_model, mae_median, imputable_rows (rows whose target
     is missing or suppressed, which the model can fill) and model_path
@@ -91,24 +99,24 @@ def metric_imputation_model(raw: DataFrame, targets: list[str] | None = None,
     spark = raw.sparkSession
     values, usable, medians = model_inputs(raw)
     targets = [t for t in (targets or DEFAULT_TARGETS) if t in usable]
-    # Every target fits on the same typed values: type them once for the loop.
-    values = values.persist(StorageLevel.MEMORY_AND_DISK)
-    counts = values.agg(*[x for t in targets for x in (
+    prep = preparation(usable).fit(values.where(~_holdout()))
+    # Every target fits on the same prepared values: prepare them once for the loop.
+    prepared = prep.transform(values).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = prepared.agg(*[x for t in targets for x in (
         F.count_if(F.col(t).isNotNull() & ~_holdout()).alias(f"train__{t}"),
         F.count_if(F.col(t).isNull()).alias(f"missing__{t}"))]).first()
     rows = []
     for target in targets:
         features = [m for m in usable if m != target]
-        labelled = values.where(F.col(target).isNotNull())
-        train = labelled.where(~_holdout())
-        test = labelled.where(_holdout())
-        model = imputation_pipeline(target, features).fit(train)
+        labelled = prepared.where(F.col(target).isNotNull())
+        fitted = regression(target, features).fit(labelled.where(~_holdout()))
+        model = PipelineModel(stages=prep.stages + fitted.stages)
         model_path = None
         if store is not None:
             model_path = store.path(f"models/{target}/{uuid.uuid4().hex}")
             model.write().save(model_path)
         baseline = float(medians.get(target) or 0.0)
-        scored = model.transform(test).select(
+        scored = fitted.transform(labelled.where(_holdout())).select(
             F.col(target).alias("y"), F.col("prediction").alias("p"))
         m = scored.agg(
             F.count(F.lit(1)).alias("n"),
@@ -119,7 +127,7 @@ def metric_imputation_model(raw: DataFrame, targets: list[str] | None = None,
         rows.append((target, len(features), int(counts[f"train__{target}"]), int(m["n"]),
                      m["rmse_model"], m["rmse_median"], m["mae_model"], m["mae_median"],
                      int(counts[f"missing__{target}"]), model_path))
-    values.unpersist()
+    prepared.unpersist()
     return spark.createDataFrame(rows, "column_name string, features int, train_rows bigint, "
                                        "test_rows bigint, rmse_model double, rmse_median double, "
                                        "mae_model double, mae_median double, imputable_rows bigint, "
