@@ -9,7 +9,7 @@ shingles shares at least ``T = threshold * n`` of them, so it stands in at least
    ``T`` such shingles has no partner and drops out; most do.  Documents with
    equal sets are represented by one of them.
 2. The rarest of each remaining document's shared shingles, as many as a partner
-   must meet, connect documents into families.  Partners are always in one family.
+   must meet one of, connect documents into families.  Partners are in one family.
 3. In each family, short inverted lists are merged and long ones only probed for
    the documents that the merge found (DivideSkip).  A large family is searched in
    chunks that share its most typical documents; what is then still apart from the
@@ -100,7 +100,7 @@ def shared_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 rows = [(-1 - block % parts - (block >> 32) % parts, block, np.concatenate([
                     ids.fill_null(0).to_numpy(), known, sizes, digests.view(np.int64)])
                     .astype(np.int64).tobytes(), b"")]
-                rows += [(p, block, owner[a:b].tobytes(), tokens[a:b].tobytes())
+                rows += [(p, block, owner[a:b].tobytes(), _packed(tokens[a:b]))
                          for p, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True))
                          if b > a]
                 yield pa.RecordBatch.from_arrays(
@@ -111,50 +111,69 @@ def shared_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     def keep_shared(table: pa.Table) -> pa.Table:
         """Only the shingles of a hash range that two documents hold, or more."""
-        if table["part"][0].as_py() < 0:
-            return table.drop_columns("part")
-        tokens = [np.frombuffer(t, np.uint64) for t in table["tokens"].to_pylist()]
+        part = table["part"][0].as_py()
+        if part < 0:
+            return table.drop_columns("part").append_column("times", table["tokens"])
+        tokens = [_unpacked(t) for t in table["tokens"].to_pylist()]
         edges = np.cumsum([0, *map(len, tokens)])
-        every = np.concatenate(tokens)
-        order = np.argsort(every)
-        same = every[order[1:]] == every[order[:-1]]
-        often = np.zeros(len(every), bool)
-        often[order[1:][same]] = True
-        often[order[:-1][same]] = True
-        keep = [often[a:b] for a, b in zip(edges[:-1], edges[1:], strict=True)]
-        owners = [np.frombuffer(o, np.uint16)[k].tobytes()
-                  for o, k in zip(table["owners"].to_pylist(), keep, strict=True)]
-        return pa.table([table["block"], pa.array(owners, pa.binary()), pa.array(
-            [t[k].tobytes() for t, k in zip(tokens, keep, strict=True)], pa.binary())],
-            ["block", "owners", "tokens"])
+        _, back, counts = np.unique(np.concatenate(tokens), return_inverse=True,
+                                    return_counts=True)
+        times = np.minimum(counts, 65535).astype(np.uint16)[back]
+        rows = []
+        for block, owners, held, a, b in zip(
+                table["block"].to_pylist(), table["owners"].to_pylist(), tokens, edges[:-1],
+                edges[1:], strict=True):
+            keep = times[a:b] > 1
+            rows.append((block, np.frombuffer(owners, np.uint16)[keep].tobytes(),
+                         part.to_bytes(4, "little") + _packed(held[keep]),
+                         times[a:b][keep].tobytes()))
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (
+            pa.int64(), pa.binary(), pa.binary(), pa.binary()), strict=True)],
+            ["block", "owners", "tokens", "times"])
 
     def gather(table: pa.Table) -> pa.Table:
-        """The documents of a block, each with its shared shingles."""
-        rows = list(zip(table["owners"].to_pylist(), table["tokens"].to_pylist(), strict=True))
-        # The row of sizes has no tokens but 32 bytes for each document; others have both or none.
-        about = np.frombuffer(next(o for o, t in rows if o and not t), np.int64).reshape(4, -1)
-        ids, known, sizes, digests = about
-        owner = np.concatenate([np.frombuffer(o, np.uint16) for o, t in rows if t]
-                               or [np.zeros(0, np.uint16)])
-        tokens = np.concatenate([np.frombuffer(t, np.uint64) for o, t in rows if t]
-                                or [np.zeros(0, np.uint64)])
-        order = np.argsort(owner, kind="stable")
+        """The documents of a block, each with its shared shingles, the rarest first."""
+        rows = list(zip(*(table[c].to_pylist() for c in ("owners", "tokens", "times")),
+                        strict=True))
+        # One row describes the documents; it alone has no tokens.
+        ids, known, sizes, digests = np.frombuffer(
+            next(o for o, t, _ in rows if not t), np.int64).reshape(4, -1)
+        rows = [r for r in rows if r[1]]
+        owner = np.frombuffer(b"".join(o for o, _, _ in rows), np.uint16)
+        times = np.frombuffer(b"".join(n for _, _, n in rows), np.uint16)
+        tokens = np.concatenate([np.zeros(0, np.uint64), *(
+            _unpacked(t[4:]) | np.uint64(int.from_bytes(t[:4], "little") << 48)
+            for _, t, _ in rows)])
         counts = np.bincount(owner, minlength=len(ids))
-        ends = np.cumsum(counts)
-        tokens = tokens[order]
-        shared = [tokens[e - c:e].view(np.int64) if c and 100 * c >= percent * n else None
-                  for e, c, n in zip(ends, counts, sizes, strict=True)]
+        enough = (counts > 0) & (100 * counts >= percent * sizes)
+        keep = enough[owner]
+        owner, times, tokens = owner[keep], times[keep], tokens[keep]
+        tokens = tokens[np.lexsort((tokens, times, owner))].view(np.int64)
+        ends = np.cumsum(np.where(enough, counts, 0))
+        shared = [tokens[e - c:e] if k else None
+                  for e, c, k in zip(ends, counts, enough, strict=True)]
         return pa.table([pa.array(ids, mask=known == 0), pa.array(sizes), pa.array(digests),
                          pa.array(shared, pa.list_(pa.int64()))],
                         ["doc", "size", "digest", "shared"])
 
     return (docs.mapInArrow(scatter, "part int, block long, owners binary, tokens binary")
-            .groupBy("part").applyInArrow(keep_shared,
-                                          "block long, owners binary, tokens binary")
+            .groupBy("part").applyInArrow(
+                keep_shared, "block long, owners binary, tokens binary, times binary")
             .groupBy("block").applyInArrow(
                 gather, "doc long, size long, digest long, shared array<long>"))
 
 
+def _packed(tokens: np.ndarray) -> bytes:
+    """The low 48 bits of each hash; its range tells the high ones."""
+    return tokens.view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    out = np.zeros((len(data) // 6, 8), np.uint8)
+    out[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return out.view(np.uint64).ravel()
+
+
 def _digest(tokens: np.ndarray) -> np.uint64:
     """A hash of a whole set; equal sets have equal digests."""
     return np.bitwise_xor.reduce(mix(tokens ^ np.uint64(0x5851F42D4C957F2D))) if len(
@@ -164,42 +183,40 @@ def _digest(tokens: np.ndarray) -> np.uint64:
 def linked(sets: DataFrame, percent: int) -> DataFrame:
     """Links ``src, dst`` that connect the documents of ``sets`` as all similar pairs would.
 
-    ``sets`` has one row for each ``doc``, with the ``size`` of its set and the
-    ``shared`` shingles among them.
+    ``sets`` has one row for each ``doc``, with the ``size`` of its set and its
+    ``shared`` shingles, the rarest first.
     """
+    # Similar documents meet in the (shared - need + 1) rarest shingles of both.
     need = F.ceil(F.col("size") * percent / 100)
-    tokens = sets.select("doc", need.alias("need"), F.explode("shared").alias("token"))
-    often = (tokens.groupBy("token").agg(F.count("*").alias("times")).where("times > 1")
-             .checkpoint())
-    # A partner meets one of the (shared - need + 1) rarest shingles of either document.
-    rarest = (tokens.join(often, "token").groupBy("doc", "need")
-              .agg(F.sort_array(F.collect_list(F.struct("times", "token"))).alias("held"))
-              .where("size(held) >= need")
-              .select("doc", F.explode(F.expr("slice(held, 1, int(size(held) - need + 1))"))
-                      .alias("held")).select("doc", "held.token").checkpoint())
-    leaders = rarest.groupBy("token").agg(F.min("doc").alias("dst")).checkpoint()
-    near = (rarest.withColumnRenamed("doc", "src").join(leaders, "token")
+    rarest = sets.select("doc", F.explode(F.slice(
+        "shared", F.lit(1), (F.size("shared") - need + 1).cast("int"))).alias("token"))
+    leaders = rarest.groupBy("token").agg(F.min("doc").alias("dst"), F.count("*").alias("n"))
+    near = (rarest.withColumnRenamed("doc", "src")
+            .join(leaders.where("n > 1").drop("n").checkpoint(), "token")
             .where("src != dst").select("src", "dst").distinct().checkpoint())
     nodes = near.select(F.col("src").alias("node")).union(near.select("dst"))
     families = connected_components(nodes, [near]).select(
         F.col("node").alias("doc"), F.col("label").alias("family"))
-    members = sets.join(families, "doc").withColumn("typical", F.size("shared") / F.col("size"))
 
     sizes = families.groupBy("family").agg(
         F.ceil(F.count("*") / CHUNK_DOCUMENTS).alias("chunks")).checkpoint()
-    chunked = members.join(sizes, "family").withColumn(
+    members = families.join(sizes, "family").withColumn(
         "chunk", F.pmod(F.xxhash64("doc"), F.col("chunks"))).checkpoint()
+    large = members.where("chunks > 1")
+    if large.isEmpty():
+        return _search(members, sets, percent).checkpoint()
+
+    # Documents of which the most is shared are the likeliest partners of all others.
     best = Window.partitionBy("family").orderBy(F.desc("typical"), "doc")
-    typical = (chunked.where("chunks > 1").withColumn("__place", F.row_number().over(best))
-               .where(F.col("__place") <= SHARED_DOCUMENTS).drop("__place"))
-    first = _search(chunked.unionByName(_in_every_chunk(typical)), percent).checkpoint()
+    typical = (large.join(sets.select("doc", (F.size("shared") / F.col("size"))
+                                      .alias("typical")), "doc")
+               .withColumn("place", F.row_number().over(best))
+               .where(F.col("place") <= SHARED_DOCUMENTS).select(members.columns))
+    first = _search(members.unionByName(_in_every_chunk(typical)), sets, percent).checkpoint()
 
-    large = chunked.where("chunks > 1")
-    if large.isEmpty():
-        return first
     # Documents outside the main group of a large family meet every chunk of it.
-    parts = connected_components(large.select(F.col("doc").alias("node")),
-                                 [first.join(large.select(F.col("doc").alias("src")), "src")])
+    parts = connected_components(large.select(F.col("doc").alias("node")), [
+        first.join(large.select(F.col("doc").alias("src")), "src").select("src", "dst")])
     placed = large.join(parts.withColumnRenamed("node", "doc"), "doc")
     main = (placed.groupBy("family", "label").agg(F.count("*").alias("n"))
             .groupBy("family").agg(F.max_by("label", F.struct("n", "label")).alias("main"))
@@ -212,14 +229,14 @@ def linked(sets: DataFrame, percent: int) -> DataFrame:
     everyone = large.join(blocks, "family").withColumn(
         "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     again = everyone.unionByName(_in_every_chunk(asked.select(everyone.columns)))
-    return first.unionByName(_search(again, percent)).checkpoint()
+    return first.unionByName(_search(again, sets, percent)).checkpoint()
 
 
 def _in_every_chunk(rows: DataFrame) -> DataFrame:
     return rows.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
 
 
-def _search(rows: DataFrame, percent: int) -> DataFrame:
+def _search(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links found within each family, chunk and block."""
     def run(table: pa.Table) -> pa.Table:
         docs, first = np.unique(table["doc"].to_numpy(), return_index=True)
@@ -230,7 +247,7 @@ def _search(rows: DataFrame, percent: int) -> DataFrame:
                          pa.array([b for _, b in found], pa.int64())], ["src", "dst"])
 
     by = ["family", "chunk", *({"block"} & set(rows.columns))]
-    return (rows.select(*by, "doc", "size", "shared").groupBy(*by)
+    return (rows.select(*by, "doc").distinct().join(sets, "doc").groupBy(*by)
             .applyInArrow(run, "src long, dst long").distinct())
 
 
