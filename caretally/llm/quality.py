@@ -9,7 +9,8 @@ not.  A histogram with too few entries says little, so each comparison has a
 minimum length.  Base rules on length and repetition come first.
 
 Everything is a DataFrame expression on the document's own row: nothing is
-shuffled but the languages' medians.
+shuffled but the languages' medians.  :func:`assess` stores the counts once, as
+both the languages and the verdicts are derived from them.
 
 Nulls count as empty texts, which the length rule rejects.  A document whose
 language is null or unknown is compared with the histogram of all languages.
@@ -17,9 +18,13 @@ language is null or unknown is compared with the histogram of all languages.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caretally.sources.store import checkpoint_root
+
 SPACE = r"[\x20\x09-\x0D]"
 SYMBOLS = "[#*$%&|<>]"
 
@@ -95,6 +100,20 @@ def measure(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFram
             "__common", F.lit(0.0), lambda a, x: a + x))).alias("word_histogram"))
 
 
+def assess(docs: DataFrame, columns: list[str], text: str = "text", lang: str = "lang"
+           ) -> DataFrame:
+    """``columns`` of every document with its counts, distances and verdict.
+
+    Columns of ``docs`` that are named like the new ones are replaced.
+    """
+    spark = docs.sparkSession
+    place = f"{checkpoint_root(spark)}/quality-{uuid.uuid4().hex}"
+    kept = [c for c in columns if c not in _MEASURES and c != lang]
+    measure(docs, text, lang).select(*kept, lang, *_MEASURES).write.parquet(place)
+    measured = spark.read.parquet(place)
+    return judge(measured, references(measured, lang), lang)
+
+
 def _met(words: Column, lang: Column) -> Column:
     """The words of a document that are common in its language, in lower case."""
     out = F.array().cast("array<string>")

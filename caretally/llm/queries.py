@@ -25,11 +25,7 @@ def encoding_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents pass the quality rules, with the counts behind each verdict."""
-    checkpoint_root(spark)
-    measured = quality.measure(read_table(spark, data_dir, "documents")).select(
-        "doc_id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        "character_histogram", "word_histogram").checkpoint()
-    return quality.judge(measured, quality.references(measured)).select(
+    return quality.assess(read_table(spark, data_dir, "documents"), ["doc_id"]).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "character_distance", "word_distance")
 
