@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caretally.llm import ngram_join, packing, quality, queries, toxicity
 from caretally.sources.store import checkpoint_root
@@ -17,16 +18,16 @@ from caretally.sources.tables import read_table
 
 def keep_good_prose(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    measured = quality.measure(docs)
-    counts = measured.select("lang", "n_words", "n_repeat_words", "character_histogram",
-                             "word_histogram")
-    return quality.judge(measured, quality.references(counts)).where("kept").select(docs.columns)
+    # As one column, the documents' own columns clash with none of the new ones.
+    rows = docs.select(F.struct("*").alias("row"), "text", "lang")
+    return quality.assess(rows, ["row"]).where("kept").select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity model does not flag."""
     model = queries.toxicity_model(spark, data_dir)
-    return toxicity.score(docs, model).where("predicted = 0").select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return toxicity.score(rows, model).where("predicted = 0").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
