@@ -238,8 +238,16 @@ def encoder_source(spark: SparkSession, tokenizer: str | None = None,
                    table: tuple[np.ndarray, ...] | None = None) -> Callable[[], Encoder]:
     """A function that tasks call to get an :class:`Encoder`."""
     with open(tokenizer_file(tokenizer), encoding="utf-8") as file:
-        shared = spark.sparkContext.broadcast((file.read(), table))
-    return lambda: Encoder(Vocabulary(shared.value[0]), shared.value[1])
+        shared = spark.sparkContext.broadcast({"described": file.read(), "table": table})
+
+    def source() -> Encoder:
+        # A worker process keeps its copy of the broadcast, and so its encoder, between tasks.
+        held = shared.value
+        if "encoder" not in held:
+            held["encoder"] = Encoder(Vocabulary(held["described"]), held["table"])
+        return held["encoder"]
+
+    return source
 
 
 def encode(docs: DataFrame, text: str = "text", tokenizer: str | None = None) -> DataFrame:
