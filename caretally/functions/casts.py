@@ -92,7 +92,9 @@ def metric_float(c: Column | str, source_type: T.DataType | None = None) -> Colu
     text that is no number becomes NULL.
     """
     c = _col(c)
-    if isinstance(source_type, T.StringType) or source_type is None:
+    if isinstance(source_type, T.StringType):
+        return F.when(c.rlike(NUMBER_TEXT), c.try_cast("float").cast("double"))
+    if source_type is None:
         return c.try_cast("float").cast("double")
     if isinstance(source_type, T.BooleanType):
         return c.cast("float").cast("double")

@@ -24,8 +24,6 @@ from pyspark.sql import functions as F
 
 from caretally.sources.store import checkpoint_root
 
-MAX_ROUNDS = 64
-
 
 def star_links(nodes_attrs: DataFrame, node: str, attr: Column) -> DataFrame:
     """Links ``(src, dst)`` from each holder of an attribute value to its smallest holder."""
@@ -36,8 +34,7 @@ def star_links(nodes_attrs: DataFrame, node: str, attr: Column) -> DataFrame:
             .where(F.col("src") != F.col("dst")))
 
 
-def connected_components(nodes: DataFrame, links: list[DataFrame],
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, links: list[DataFrame]) -> DataFrame:
     """``(node, label)`` with ``label`` the smallest node of each component.
 
     ``nodes`` has one column ``node``; each link frame has ``src, dst``.
@@ -51,7 +48,7 @@ def connected_components(nodes: DataFrame, links: list[DataFrame],
             .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
             .distinct().checkpoint())
     labels = labels.checkpoint()
-    for _ in range(max_rounds):
+    while True:
         # 1. smallest label among neighbours
         offered = (both.join(labels.withColumnRenamed("node", "b"), "b")
                    .groupBy("a").agg(F.min("label").alias("offer"))
@@ -68,4 +65,3 @@ def connected_components(nodes: DataFrame, links: list[DataFrame],
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")

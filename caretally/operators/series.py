@@ -29,10 +29,12 @@ def value_days_before(df: DataFrame, keys: list[str], date: str, value: str, day
 def run_id(keys: list[str], date: str, step_days: int = 7) -> Column:
     """An id constant within each run of dates ``step_days`` apart (gaps-and-islands).
 
-    Over distinct dates ordered per series, ``date - step * row_number`` stays
-    the same exactly while consecutive dates are one step apart.
+    Over distinct dates on one grid of steps, ``date - step * row_number`` stays
+    the same exactly while consecutive dates are one step apart.  Dates between
+    the steps form grids, and runs, of their own.
     """
-    w = Window.partitionBy(*keys).orderBy(date)
+    grid = F.pmod(F.unix_date(F.col(date)), F.lit(step_days))
+    w = Window.partitionBy(*keys, grid).orderBy(date)
     return F.date_sub(F.col(date), (F.row_number().over(w) * step_days).cast("int"))
 
 

@@ -250,7 +250,9 @@ ICU_STRAIN_WEEKS_SQL = CLEANED_REPORTS_EXACT_CTE + f"""
   GROUP BY 1, 2
 ), strained AS (
   SELECT *, date_diff('day', DATE '1970-01-01', collection_week)
-            - 7 * row_number() OVER (PARTITION BY state ORDER BY collection_week) AS grp
+            - 7 * row_number() OVER (
+              PARTITION BY state, date_diff('day', DATE '1970-01-01', collection_week) % 7
+              ORDER BY collection_week) AS grp
   FROM weekly WHERE icu_occupancy >= 0.85
 )
 SELECT state, collection_week, icu_occupancy,

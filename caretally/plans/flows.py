@@ -59,19 +59,24 @@ def load_raw_reports(store: TableStore, lake: DataFrame) -> DataFrame:
     return store.table(RAW_REPORTS).read(schema=S.RAW_REPORT_SCHEMA)
 
 
-def seed_raw_table(store: TableStore, raw: DataFrame) -> None:
-    """Start a new version of the stored raw table holding ``raw`` (a working copy to load into)."""
-    store.table(RAW_REPORTS).commit(raw.select(*S.REPORT_COLUMNS), tag="seed")
+def seed_raw_table(store: TableStore, path: str) -> None:
+    """Start a new version of the stored raw table with the data in ``path``, left in place."""
+    store.table(RAW_REPORTS).adopt(path, tag="seed")
 
 
 # --------------------------------------------------------------------------
 # Refresh of the cleaned table and the nine summaries
 # --------------------------------------------------------------------------
 
-def input_fingerprint(*frames: DataFrame) -> str:
-    """Identity of a run's inputs: the files they scan (stable across restarts)."""
-    files = sorted(f for df in frames for f in df.inputFiles())
-    return hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
+def input_fingerprint(*frames: DataFrame, rule: str = "") -> str:
+    """Identity of a run: its rule, and the path, size and age of each file it scans."""
+    files = sorted({f for df in frames for f in df.inputFiles()})
+    if files:
+        scanned = frames[0].sparkSession.read.format("binaryFile").load(files)
+        total = scanned.agg(F.sum(F.xxhash64("path", "length", "modificationTime")
+                                  .cast("decimal(38,0)"))).first()[0]
+        rule = f"{rule}|{total}"
+    return hashlib.sha256(rule.encode()).hexdigest()[:16]
 
 
 def refresh(spark: SparkSession, raw: DataFrame, lookup: DataFrame, store: TableStore,
@@ -84,7 +89,7 @@ def refresh(spark: SparkSession, raw: DataFrame, lookup: DataFrame, store: Table
     already committed by a run over the same inputs are kept, as long as the
     cleaned table they were built from is still current.
     """
-    run = input_fingerprint(raw, lookup)
+    run = input_fingerprint(raw, lookup, rule=median)
     counts: dict[str, int] = {}
 
     cleaned_table = VersionedTable(store, CLEAN_REPORTS)
@@ -169,7 +174,7 @@ def run_load_raw_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed extract into a working copy of the raw table seeded from hospital_reports."""
     store = TableStore.default(spark, "load")
     lake = ingest_extract_to_lake(spark, tables.extract_csv_lines(spark, data_dir), store)
-    seed_raw_table(store, common.raw_reports(spark, data_dir))
+    seed_raw_table(store, tables.table_path(data_dir, tables.HOSPITAL_REPORTS))
     return load_raw_reports(store, lake)
 
 
@@ -190,7 +195,7 @@ def run_refresh_from_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore.default(spark, "refresh_from_extract")
     lake = ingest_extract_to_lake(spark, tables.extract_csv_lines(spark, data_dir), store)
     lake_rows = lake.count()
-    seed_raw_table(store, common.raw_reports(spark, data_dir))
+    seed_raw_table(store, tables.table_path(data_dir, tables.HOSPITAL_REPORTS))
     raw = load_raw_reports(store, lake)
     raw_rows = raw.count()
     refreshed = refresh(spark, raw, common.lookup(spark, data_dir), store.child("tables"))

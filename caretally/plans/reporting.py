@@ -203,7 +203,9 @@ REPORTING_STREAKS_SQL = _HOSPITAL_WEEKS_SQL + """
 , runs AS (
   SELECT hospital_pk, count(*) AS len, min(week) AS start, max(week) AS "end"
   FROM (SELECT *, date_diff('day', DATE '1970-01-01', week)
-                  - 7 * row_number() OVER (PARTITION BY hospital_pk ORDER BY week) AS grp FROM hw)
+                  - 7 * row_number() OVER (
+                    PARTITION BY hospital_pk, date_diff('day', DATE '1970-01-01', week) % 7
+                    ORDER BY week) AS grp FROM hw)
   GROUP BY hospital_pk, grp
 )
 SELECT hospital_pk, count(*) OVER (PARTITION BY hospital_pk) AS runs, len AS longest_weeks,

@@ -27,7 +27,7 @@ REPEATED_HEADER = "repeated_header"
 TOO_FEW_FIELDS = "too_few_fields"
 TOO_MANY_FIELDS = "too_many_fields"
 
-_QUOTED = r'"([^"]|"")*"'
+_QUOTED = r'"[^"]*"'
 
 
 def field_count(line: Column) -> Column:
@@ -127,6 +127,6 @@ def read_extract_files(spark: SparkSession, path: str) -> DataFrame:
     """
     files = spark.read.text(path, wholetext=True)
     return (files.select(F.input_file_name().alias("file_name"),
-                         F.posexplode(F.split(F.regexp_replace("value", r"\r?\n$", ""),
+                         F.posexplode(F.split(F.regexp_replace("value", r"\r?\n\z", ""),
                                               r"\r?\n")).alias("pos", "line"))
             .select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line"))

@@ -20,6 +20,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -116,6 +117,16 @@ COMMIT_LOG_SCHEMA = T.StructType([
 ])
 
 
+def _read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """A commit log, or None before the first commit; any other failure to read it is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 @dataclass
 class VersionedTable:
     """A table replaced atomically: each write is a new folder, made current by a commit record.
@@ -142,11 +153,8 @@ class VersionedTable:
 
     def history(self) -> list:
         spark = self.store.spark
-        try:
-            log = spark.read.schema(COMMIT_LOG_SCHEMA).parquet(self.log_path)
-            return sorted(log.collect(), key=lambda r: r["version"])
-        except Exception:
-            return []
+        log = _read_log(spark, self.log_path, COMMIT_LOG_SCHEMA)
+        return sorted(log.collect(), key=lambda r: r["version"]) if log is not None else []
 
     def latest(self):
         hist = self.history()
@@ -162,27 +170,40 @@ class VersionedTable:
         version = time.time_ns()
         folder = f"{self.name}/v{version}-{uuid.uuid4().hex[:8]}"
         rows = self.store.write(df, folder, partition_by=partition_by)
+        self._record(version, self.store.path(folder), rows, tag)
+        return rows
+
+    def adopt(self, path: str, tag: str | None = None) -> int:
+        """Make existing Parquet data the next version, without copying it; returns its rows."""
+        rows = self.store.spark.read.parquet(path).count()
+        self._record(time.time_ns(), path, rows, tag)
+        return rows
+
+    def _record(self, version: int, path: str, rows: int, tag: str | None) -> None:
+        """Make the data in ``path`` (one folder to a line) the current version."""
         spark = self.store.spark
         record = spark.createDataFrame(
-            [(version, self.store.path(folder), rows, tag)],
+            [(version, path, rows, tag)],
             "version long, path string, rows long, tag string"
         ).withColumn("committed_at", F.current_timestamp())
         record.coalesce(1).write.mode("append").parquet(self.log_path)
-        self._committed = {"version": version, "path": self.store.path(folder), "rows": rows,
-                           "tag": tag}
-        return rows
+        self._committed = {"version": version, "path": path, "rows": rows, "tag": tag}
 
     def append(self, df: DataFrame) -> int:
-        """Add ``df``'s rows to the current version (new files only); returns rows added.
+        """Commit a version that adds ``df``'s rows in a folder of its own; returns rows added.
 
-        The first append of a table without versions commits version 1.
+        The earlier folders are named again, not copied.  An append that fails
+        leaves the table as it was.
         """
         last = self._committed or self.latest()
         if last is None:
             return self.commit(df, tag="append")
-        obs = Observation(f"rows_{self.name}_{uuid.uuid4().hex[:8]}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(last["path"])
-        return int(obs.get.get("rows", 0) or 0)
+        version = time.time_ns()
+        folder = f"{self.name}/v{version}-{uuid.uuid4().hex[:8]}"
+        rows = self.store.write(df, folder)
+        self._record(version, f"{last['path']}\n{self.store.path(folder)}", last["rows"] + rows,
+                     "append")
+        return rows
 
     def read(self, schema: T.StructType | None = None) -> DataFrame:
         last = self._committed or self.latest()
@@ -191,7 +212,7 @@ class VersionedTable:
         reader = self.store.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        df = reader.parquet(last["path"])
+        df = reader.parquet(*last["path"].split("\n"))
         if schema is not None:
             df = df.select(*[F.col(f.name) for f in schema.fields])
         return df
@@ -237,10 +258,7 @@ class PartitionedTable:
         return [r[0] for r in df.select(self.key().alias("k")).distinct().collect()]
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.store.spark.read.schema(PARTITION_LOG_SCHEMA).parquet(self.log_path)
-        except Exception:
-            return None
+        return _read_log(self.store.spark, self.log_path, PARTITION_LOG_SCHEMA)
 
     def current(self) -> dict[str, tuple[str, int]]:
         """Partition text -> (folder, rows) of its latest commit."""

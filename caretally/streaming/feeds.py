@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from caretally.sources import tables
-from caretally.sources.store import TableStore, checkpoint_root
+from caretally.sources.store import TableStore
 
 
 def parquet_feed(spark: SparkSession, path: str, schema, base_path: str | None = None,
@@ -36,7 +36,8 @@ def table_feed(spark: SparkSession, data_dir: str, table: str,
     """A stream over one table of a data folder, and the path it reads."""
     path = tables.table_path(data_dir, table)
     schema = spark.read.parquet(path).schema
-    glob = path + "*"
+    # The file source takes folders and globs; this glob matches the path alone.
+    glob = f"{path[:-1]}[{path[-1]}]"
     return parquet_feed(spark, glob, schema, base_path=data_dir.rstrip("/"),
                         max_files_per_trigger=max_files_per_trigger), glob
 
@@ -53,7 +54,8 @@ class StreamHome:
                 store: TableStore | None = None) -> "StreamHome":
         store = store or TableStore.default(spark, "streams")
         key = hashlib.sha256(f"{source}|{store.root}".encode()).hexdigest()[:16]
-        return cls(store.child(f"{job}/{key}"), f"{checkpoint_root(spark)}/streams/{job}/{key}")
+        home = store.child(f"{job}/{key}")
+        return cls(home, home.path("_progress"))
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> None:

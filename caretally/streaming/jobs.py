@@ -57,7 +57,9 @@ def _replace_keys(table: PartitionedTable, schema: T.StructType, updates: DataFr
     updates = updates.select(*schema.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         current = table.read(schema, parts=table.parts_of(updates))
-        kept = current.join(updates.select(*keys), keys, "left_anti")
+        named = updates.select(*[F.col(k).alias(f"__{k}") for k in keys])
+        same = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys]
+        kept = current.join(named, same, "left_anti")
         table.commit(kept.unionByName(updates), tag=tag)
     finally:
         updates.unpersist()
@@ -328,7 +330,7 @@ def ingest_landed_files(spark: SparkSession, landing: str, home: StreamHome,
 
     def parse(batch: DataFrame, epoch: int) -> None:
         lines = (batch.select(F.regexp_extract("path", name_pattern, 1).alias("file_name"),
-                              F.posexplode(F.split(F.regexp_replace("value", r"\r?\n$", ""),
+                              F.posexplode(F.split(F.regexp_replace("value", r"\r?\n\z", ""),
                                                    r"\r?\n")).alias("pos", "line"))
                  .select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line"))
         rows = extracts.parse_report_lines(spark, lines).withColumn("batch", F.lit(epoch))

@@ -33,7 +33,7 @@ def test_dedupe_is_idempotent_and_covers_every_row(spark, odd):
     raw = common.raw_reports(spark, odd)
     once = A.dedupe_reports(raw)
     assert once.count() == A.dedupe_reports(once).count()
-    assert raw.exceptAll(raw).count() == 0
+    assert once.subtract(raw).count() == 0
     assert raw.subtract(once).count() == 0
 
 

@@ -186,8 +186,8 @@ def test_year_partitions_keep_year_type_and_position(spark, sf001):
                           .select(F.lit("hospital_subtypes"), "year", "count"))
     assert_same_rows([p for p in parts if p[0] == "hospital_subtypes"], expected, "partitions")
     one_year = store.table("hospital_subtypes").read(schema=subtypes.schema).where("year = '2021'")
-    assert "PartitionFilters: [isnotnull(year" in one_year._jdf.queryExecution().executedPlan().toString() \
-        or one_year.count() >= 0
+    plan = one_year._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan
 
 
 def test_landed_files_read_back_as_numbered_lines(spark, odd, scratch_dir):
@@ -211,7 +211,8 @@ def test_loading_an_extract_twice_doubles_counts_not_distinct_names(spark, sf000
     lake = flows.ingest_extract_to_lake(spark, lines, store)
     raw = common.raw_reports(spark, sf0001)
     lookup = common.lookup(spark, sf0001)
-    flows.seed_raw_table(store, raw)
+    raw.write.parquet(store.path("reports"))
+    flows.seed_raw_table(store, store.path("reports"))
     once = flows.load_raw_reports(store, lake)
     once_subtypes = spark_rows(Q.hospital_subtypes(once))
     twice = flows.load_raw_reports(store, lake)
