@@ -16,7 +16,6 @@ from caretally.functions import casts
 from caretally.operators import states
 from caretally.operators.cleaning import EXACT, clean_reports
 from caretally.operators.filters import reported_value
-from caretally.operators.sizing import broadcast_if_bounded
 from caretally.operators.versions import latest_per_key, upsert
 from caretally.plans import common
 from caretally.plans.cleaning import CLEANED_REPORTS_EXACT_CTE
@@ -87,37 +86,31 @@ def revised_covid_trend(raw: DataFrame, resubmissions: DataFrame, lookup: DataFr
     return monthly_covid_trend(cleaned, lookup)
 
 
-REVISION_TOLERANCE = 1e-9
+# Holds reported values digit by digit: 20 digits before the point, 18 after it.
+EXACT_NUMBER = "decimal(38,18)"
 
 
 def revision_impact_by_state(raw: DataFrame, resubmissions: DataFrame,
                              lookup: DataFrame) -> DataFrame:
     """Known state-weeks whose adult COVID total (raw values) changes with the merge.
 
-    Only state-weeks touched by a resubmission can change: those of replaced
-    rows and those of winners.  Both totals are computed over just those
-    groups, so unchanged groups never show floating-point noise from being
-    summed twice in a different order; remaining differences below a relative
-    1e-9 are treated as equal for the same reason.
+    Totals are sums of decimal numbers, so neither the order of rows nor the size
+    of a total hides or invents a change.  Both come from one aggregation: a
+    replaced report counts before the merge only, a winner after it only.
     """
+    group = [S.STATE, S.COLLECTION_WEEK]
+    value = reported_value(S.ADULT_COVID_AVG).cast(EXACT_NUMBER)
     winners = winning_reports(resubmissions, raw.columns)
-    replaced = raw.join(winners.select(*S.REPORT_KEY), S.REPORT_KEY, "left_semi")
-    touched = (replaced.select(S.STATE, S.COLLECTION_WEEK)
-               .unionByName(winners.select(S.STATE, S.COLLECTION_WEEK)).distinct())
-    touched = broadcast_if_bounded(states.known_states(touched, lookup))
-    merged = upsert(raw, winners, S.REPORT_KEY)
-
-    def totals(df: DataFrame, name: str) -> DataFrame:
-        return (df.join(touched, [S.STATE, S.COLLECTION_WEEK], "left_semi")
-                .groupBy(S.STATE, S.COLLECTION_WEEK)
-                .agg(F.sum(reported_value(S.ADULT_COVID_AVG)).alias(name)))
-
-    both = totals(raw, "before").join(totals(merged, "after"), [S.STATE, S.COLLECTION_WEEK],
-                                      "full")
-    scale = F.greatest(F.lit(1.0), F.abs(F.coalesce("before", "after")))
-    differ = ((F.col("before").isNull() != F.col("after").isNull())
-              | (F.abs(F.col("before") - F.col("after")) > F.lit(REVISION_TOLERANCE) * scale))
-    return both.where(differ).select(S.STATE, S.COLLECTION_WEEK, "before", "after")
+    replaced = winners.select(*S.REPORT_KEY, F.lit(True).alias("replaced"))
+    old = raw.join(replaced, S.REPORT_KEY, "left").select(
+        *group, value.alias("before"), F.when(F.col("replaced").isNull(), value).alias("after"))
+    new = winners.select(*group, F.lit(None).cast(EXACT_NUMBER).alias("before"),
+                         value.alias("after"))
+    totals = (old.unionByName(new).groupBy(*group)
+              .agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
+              .where(~F.col("before").eqNullSafe(F.col("after"))))
+    return states.known_states(totals, lookup).select(
+        *group, F.col("before").cast("double"), F.col("after").cast("double"))
 
 
 # --------------------------------------------------------------------------
@@ -219,16 +212,17 @@ REVISED_COVID_TREND_SQL = (
 REVISION_IMPACT_BY_STATE_SQL = WINNERS_CTE + """
 , b AS (SELECT state, collection_week,
                sum(CASE WHEN adult_covid_patients_7_day_avg <> -999999
-                        THEN adult_covid_patients_7_day_avg END) AS v
+                        THEN adult_covid_patients_7_day_avg::VARCHAR::DECIMAL(38, 18) END) AS v
         FROM hospital_reports GROUP BY 1, 2),
   a AS (SELECT state, collection_week,
                sum(CASE WHEN adult_covid_patients_7_day_avg <> -999999
-                        THEN adult_covid_patients_7_day_avg END) AS v
+                        THEN adult_covid_patients_7_day_avg::VARCHAR::DECIMAL(38, 18) END) AS v
         FROM merged GROUP BY 1, 2)
 SELECT coalesce(b.state, a.state) AS state,
        coalesce(b.collection_week, a.collection_week) AS collection_week,
-       b.v AS before, a.v AS after
-FROM b FULL JOIN a ON a.state = b.state AND a.collection_week = b.collection_week
+       b.v::DOUBLE AS before, a.v::DOUBLE AS after
+FROM b FULL JOIN a ON a.state IS NOT DISTINCT FROM b.state
+               AND a.collection_week IS NOT DISTINCT FROM b.collection_week
 WHERE coalesce(b.state, a.state) IN (SELECT state_abbreviation FROM state_lookup)
-  AND ((b.v IS NULL) <> (a.v IS NULL) OR abs(b.v - a.v) > 1e-9 * greatest(1, abs(b.v)))
+  AND a.v IS DISTINCT FROM b.v
 """

@@ -38,3 +38,21 @@ def test_revised_trend_and_impact_match_reference(spark, odd):
                      sql_rows(odd, RS.REVISED_COVID_TREND_SQL), "revised trend")
     assert_same_rows(spark_rows(RS.run_revision_impact_by_state(spark, odd)),
                      sql_rows(odd, RS.REVISION_IMPACT_BY_STATE_SQL), "impact")
+
+
+def test_a_small_change_of_a_large_total_is_reported(spark):
+    """Made-up reports: one total of 1e13 grows by 0.1, one only changes its rows' order."""
+    columns = "hospital_pk string, collection_week string, state string, " \
+              "adult_covid_patients_7_day_avg double"
+    raw = spark.createDataFrame(
+        [("a", "w", "CA", 1e13), ("b", "w", "CA", 0.1), ("c", "w", "NY", 0.1),
+         ("d", "w", "NY", 0.2), ("e", "w", "NY", 0.3), ("f", "w", "TX", None)], columns)
+    again = spark.createDataFrame(
+        [("b", "w", "CA", 0.2, 1, "s1"), ("c", "w", "NY", 0.3, 1, "s2"),
+         ("e", "w", "NY", 0.1, 1, "s3"), ("f", "w", "TX", 0.0, 1, "s4")],
+        columns + ", received_at long, submission_id string")
+    lookup = spark.createDataFrame([("California", "CA"), ("New York", "NY"), ("Texas", "TX")],
+                                   "full_name string, state_abbreviation string")
+    found = {r["state"]: (r["before"], r["after"])
+             for r in RS.revision_impact_by_state(raw, again, lookup).collect()}
+    assert found == {"CA": (1e13 + 0.1, 1e13 + 0.2), "TX": (None, 0.0)}
