@@ -1,19 +1,22 @@
-"""Perplexity scores from a hierarchical Pitman-Yor language model.
+"""Perplexity scores from a hierarchical Pitman-Yor language model of words.
 
-Words are the dishes of one restaurant whose customers are all training tokens.
-A new table there orders its word from the letters: each letter, too, is served by
-a restaurant for the letters before it, which sends its own new tables to the
-restaurant of the shorter context, down to the uniform distribution.  Contexts so
-share their parents, known words are told by their counts, and unknown ones by how
-much they look like words of the corpus.
+Each word is a customer in the restaurant of the word before it.  A new table there
+sends a customer to the parent that all contexts share, whose new tables are ordered
+from the uniform distribution.  What followed a word often is likely after it; what
+never did is as likely as the parent says.
+
+The most frequent words (``KINDS``) have a context and a dish of their own.  All other
+words are one dish, "a rarer word", and one context; a restaurant of the rarer words then
+says which it is.  Its uniform base leaves a place for a word that training lacks, so that
+the probabilities of all words and of one unknown word add up to one in every context.
 
 Seats are sampled by Gibbs sweeps: all customers of a dish get up and sit down
 again, one after another, given everyone else.  Scores use the mean of the
 predictive probabilities over the last sweeps.
 
-The words of all training texts are counted in Spark.  The letter restaurants have
-a bounded number of rows (``LETTER_ROWS``) and every task holds them, together with
-the most frequent words; each document's other words are joined to the word table.
+Spark counts every word and every pair of neighbours of the training texts.  The context
+restaurants have at most ``KINDS`` squared dishes, whatever the input, and are sampled in
+one place; the restaurant of the rarer words grows with the corpus and stays in Spark.
 
 Null and empty texts consist of the end token alone.  Repeated rows count as often
 as they occur and get equal scores.
@@ -21,27 +24,24 @@ as they occur and get equal scores.
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretally.llm.byte_pairs import runs
-from caretally.llm.hashing import Words, buffer_of, hash_runs, slices
-from caretally.llm.letters import event_key, events
+from caretally.llm.hashing import Words, slices
 from caretally.sources.store import checkpoint_root
 
-# Letters that a letter is predicted from.
-CONTEXT = 5
-# Most frequent letters in context that the letter restaurants keep.
-LETTER_ROWS = 1 << 20
-# Most frequent words that every task holds.
+# Dishes of a context restaurant: the most frequent words, and one for all others.
+KINDS = 2048
+# Most frequent words that every task holds; others are joined.
 HELD_WORDS = 1 << 18
 STRENGTH = 1.0
-SWEEPS, KEPT_SWEEPS = 8, 4
-# The end of a text; white space never is part of a word.
-END_WORD = b"\n"
-_SYMBOLS = 257
+SWEEPS, KEPT_SWEEPS = 12, 6
+# The end of a text, which is also what its first word follows.
+END = np.uint64(1)
 
 
 def discount_of(once: float, twice: float) -> float:
@@ -56,7 +56,7 @@ def seat(customers: np.ndarray, new: np.ndarray, discount: float,
     ``new`` is the weight of a new table for the dish.  Beyond the 32nd customer
     of a dish, new tables are rare and drawn together.
     """
-    tables = np.ones(len(customers))
+    tables = np.minimum(customers, 1).astype(float)
     for seated in range(1, 32):
         who = np.flatnonzero(customers > seated)
         if not len(who):
@@ -69,122 +69,95 @@ def seat(customers: np.ndarray, new: np.ndarray, discount: float,
     return tables
 
 
-class Letters:
-    """Letter restaurants: the chance of a letter met in its context, and of all others."""
-
-    def __init__(self, levels: list[tuple[np.ndarray, ...]]):
-        self.levels = levels
-
-    def chance(self, raw: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each word's probability, spelled letter by letter."""
-        owner, symbol, contexts = events(raw, bounds, CONTEXT)
-        p = np.ones(len(symbol))
-        left = np.arange(len(symbol))
-        for context, (keys, chance, places, spare) in zip(
-                contexts[::-1], self.levels[::-1], strict=True):
-            here = context[left]
-            met = _value(keys, chance, event_key(here, symbol[left]), 0.0)
-            p[left] *= np.where(met > 0, met, 1.0)
-            left, here = left[met == 0], here[met == 0]
-            if not len(left):
-                break
-            p[left] *= _value(places, spare, here, 1.0)
-        p[left] /= _SYMBOLS
-        return np.bincount(owner, np.log(p), minlength=len(bounds) - 1)
-
-
-def _value(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float
-           ) -> np.ndarray:
-    if not len(keys):
-        return np.full(len(wanted), default)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], default)
-
-
-def sample_letters(contexts: list[np.ndarray], symbol: np.ndarray, customers: np.ndarray
-                   ) -> list[tuple[np.ndarray, ...]]:
-    """Levels of :class:`Letters` from the customers of the longest contexts.
-
-    ``contexts[k]`` holds each row's context of ``k`` letters.
-    """
+def sample_contexts(pairs: np.ndarray) -> np.ndarray:
+    """The probability of each kind of word after each, from how often they were neighbours."""
     random = np.random.default_rng(0)
-    # Dishes of each level, and which dish of the shorter context a new table orders.
-    dishes, parents = [], []
-    for context in contexts:
-        keys, first, back = np.unique(event_key(context, symbol), return_index=True,
-                                      return_inverse=True)
-        places, place = np.unique(context[first], return_inverse=True)
-        dishes.append((keys, places, place, first, back))
-    for level in range(1, len(contexts)):
-        parents.append(dishes[level - 1][4][dishes[level][3]])
-    chances = [np.full(len(d[0]), 1 / _SYMBOLS) for d in dishes]
-    seated = [np.bincount(d[2], minlength=len(d[1])).astype(float) for d in dishes]
-    totals = [(np.zeros(len(d[0])), np.zeros(len(d[1]))) for d in dishes]
-    discounts = [0.5] * len(dishes)
+    kinds = len(pairs)
+    before, after = np.nonzero(pairs)
+    seen = pairs[before, after].astype(float)
+    full = STRENGTH + pairs.sum(axis=1)
+    discount = discount_of((seen == 1).sum(), (seen == 2).sum())
+    parent, parent_tables = np.full(kinds, 1 / kinds), kinds
+    tables = np.ones(len(seen))
+    mean = np.zeros((kinds, kinds))
     for sweep in range(SWEEPS):
-        counts = [np.zeros(0)] * len(dishes)
-        tables = [np.zeros(0)] * len(dishes)
-        counts[-1] = np.bincount(dishes[-1][4], customers, minlength=len(dishes[-1][0]))
-        for level in range(len(dishes) - 1, -1, -1):
-            _, places, place, _, _ = dishes[level]
-            above = chances[level - 1][parents[level - 1]] if level else np.full(
-                len(place), 1 / _SYMBOLS)
-            discounts[level] = discount_of((counts[level] == 1).sum(), (counts[level] == 2).sum())
-            new = (STRENGTH + discounts[level] * seated[level][place]) * above
-            tables[level] = seat(counts[level], new, discounts[level], random)
-            seated[level] = np.bincount(place, tables[level], minlength=len(places))
-            if level:
-                counts[level - 1] = np.bincount(parents[level - 1], tables[level],
-                                                minlength=len(dishes[level - 1][0]))
-        for level, (_, places, place, _, _) in enumerate(dishes):
-            full = STRENGTH + np.bincount(place, counts[level], minlength=len(places))
-            own = (counts[level] - discounts[level] * tables[level]) / full[place]
-            spare = (STRENGTH + discounts[level] * seated[level]) / full
-            above = chances[level - 1][parents[level - 1]] if level else 1 / _SYMBOLS
-            chances[level] = own + spare[place] * above
-            if sweep >= SWEEPS - KEPT_SWEEPS:
-                totals[level] = totals[level][0] + chances[level], totals[level][1] + spare
-    return [(d[0], chance / KEPT_SWEEPS, d[1], spare / KEPT_SWEEPS)
-            for d, (chance, spare) in zip(dishes, totals, strict=True)]
+        taken = np.bincount(before, tables, minlength=kinds)
+        tables = seat(seen, (STRENGTH + discount * taken[before]) * parent[after], discount,
+                      random)
+        sent = np.bincount(after, tables, minlength=kinds)
+        parent_discount = discount_of((sent == 1).sum(), (sent == 2).sum())
+        new = np.full(kinds, (STRENGTH + parent_discount * parent_tables) / kinds)
+        shared = seat(sent, new, parent_discount, random)
+        parent_tables = shared.sum()
+        parent = (sent - parent_discount * shared + (
+            STRENGTH + parent_discount * parent_tables) / kinds) / (STRENGTH + sent.sum())
+        if sweep >= SWEEPS - KEPT_SWEEPS:
+            spare = STRENGTH + discount * np.bincount(before, tables, minlength=kinds)
+            mean += np.outer(spare / full, parent)
+            mean[before, after] += (seen - discount * tables) / full[before]
+    return mean / KEPT_SWEEPS
+
+
+def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words and text ends, in order, and which text each belongs to."""
+    found = Words(texts, lower=True)
+    counts = np.diff(found.offsets) + 1
+    hashes = np.full(counts.sum(), END)
+    inside = np.ones(len(hashes), bool)
+    inside[np.cumsum(counts) - 1] = False
+    hashes[inside] = found.hashes
+    return hashes, np.repeat(np.arange(len(counts)), counts)
+
+
+def places(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted hash stands in the sorted known ones; their number if it is none."""
+    at = np.searchsorted(known, wanted)
+    if len(known):
+        at[known[np.minimum(at, len(known) - 1)] != wanted] = len(known)
+    return at
 
 
 def count_words(docs: DataFrame, text: str) -> DataFrame:
-    """``word`` (bytes, in lower case A to Z) and ``seen`` for every distinct token."""
+    """``hash`` and ``seen`` for every distinct token."""
     def run(batches):
         for batch in batches:
             for start, end in slices(batch.column(0), 16_000_000):
-                words = Words(batch.column(0)[start:end], lower=True)
-                _, first, seen = np.unique(words.hashes, return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays([words.text(first), pa.array(seen)],
-                                                 ["word", "seen"])
+                hashes, seen = np.unique(tokens_of(batch.column(0)[start:end])[0],
+                                         return_counts=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([END_WORD], pa.binary()), pa.array([end - start])],
-                    ["word", "seen"])
+                    [pa.array(hashes.view(np.int64)), pa.array(seen)], ["hash", "seen"])
 
-    return (docs.select(text).mapInArrow(run, "word binary, seen long")
-            .groupBy("word").agg(F.sum("seen").alias("seen")))
+    return (docs.select(text).mapInArrow(run, "hash long, seen long")
+            .groupBy("hash").agg(F.sum("seen").alias("seen")))
 
 
-def letter_rows(words: DataFrame) -> DataFrame:
-    """How many distinct words have each letter after each context."""
-    names = [f"context_{k}" for k in range(CONTEXT + 1)]
+def count_pairs(docs: DataFrame, text: str, frequent: np.ndarray) -> np.ndarray:
+    """How often each kind of word follows each: the frequent ones, and last all others."""
+    kinds = len(frequent) + 1
 
     def run(batches):
+        total = np.zeros(kinds * kinds, np.int64)
         for batch in batches:
-            bounds, raw = buffer_of(batch.column(0))
-            _, symbol, contexts = events(raw, bounds, CONTEXT)
-            _, first, seen = np.unique(event_key(contexts[-1], symbol), return_index=True,
-                                       return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(symbol[first]), pa.array(seen),
-                 *[pa.array(c[first].view(np.int64)) for c in contexts]],
-                ["symbol", "seen", *names])
-
-    rows = words.select("word").mapInArrow(
-        run, "symbol long, seen long, " + ", ".join(f"{n} long" for n in names))
-    return (rows.groupBy(names[-1], "symbol").agg(
-        F.sum("seen").alias("seen"), *[F.any_value(n).alias(n) for n in names[:-1]])
-        .orderBy(F.desc("seen"), names[-1], "symbol").limit(LETTER_ROWS))
+            for start, end in slices(batch.column(0), 8_000_000):
+                kind = places(frequent, tokens_of(batch.column(0)[start:end])[0])
+                total += np.bincount(np.roll(kind, 1) * kinds + kind, minlength=len(total))
+        pair = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(total[pair])],
+                                         ["pair", "seen"])
+
+    rows = (docs.select(text).mapInArrow(run, "pair long, seen long")
+            .groupBy("pair").agg(F.sum("seen").alias("seen")).toArrow())
+    pairs = np.zeros(kinds * kinds, np.int64)
+    pairs[rows["pair"].to_numpy()] = rows["seen"].to_numpy()
+    return pairs.reshape(kinds, kinds)
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    """The rows, written to the shared checkpoint folder and read again."""
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/words-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def score(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text"
@@ -197,96 +170,94 @@ def score(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "t
     ``perplexity`` per token.
     """
     spark = docs.sparkSession
-    checkpoint_root(spark)
-    words = count_words(docs.where(training), text).checkpoint()
+    words = _stored(count_words(docs.where(training), text))
     size = words.agg(F.coalesce(F.sum("seen"), F.lit(0)).alias("n"),
                      F.count("*").alias("v"), F.count_if(F.col("seen") == 1).alias("once"),
                      F.count_if(F.col("seen") == 2).alias("twice")).first()
     tokens, kinds = size["n"], size["v"]
+    top = words.orderBy(F.desc("seen"), "hash").limit(KINDS - 1).toArrow()
+    frequent = np.sort(top["hash"].to_numpy().view(np.uint64))
+    contexts = spark.sparkContext.broadcast(np.log10(sample_contexts(
+        count_pairs(docs.where(training), text, frequent))))
+
+    # The restaurant of the rarer words.
+    rare_tokens, rare_kinds = tokens - sum(top["seen"].to_pylist()), kinds - len(frequent)
     discount = discount_of(size["once"], size["twice"])
-    table = letter_rows(words).toArrow()
-    levels = sample_letters(
-        [table[f"context_{k}"].to_numpy().view(np.uint64) for k in range(CONTEXT + 1)],
-        table["symbol"].to_numpy(), table["seen"].to_numpy())
-    letters = spark.sparkContext.broadcast(levels)
-
-    def take_seats(batches):
-        """Each word's mean number of tables, given its spelling."""
-        random, spelled = np.random.default_rng(1), Letters(letters.value)
-        for batch in batches:
-            bounds, raw = buffer_of(batch.column(0))
-            seen = batch.column(1).to_numpy()
-            new = (STRENGTH + discount * kinds) * np.exp(spelled.chance(raw, bounds))
-            tables = sum(seat(seen, new, discount, random) for _ in range(KEPT_SWEEPS)) / KEPT_SWEEPS
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hash_runs(raw, bounds).view(np.int64)), pa.array(seen),
-                 pa.array(tables), pa.array(new)], ["hash", "seen", "tables", "spelled"])
-
-    seated = words.select("word", "seen").mapInArrow(
-        take_seats, "hash long, seen long, tables double, spelled double").checkpoint()
-    tables = seated.agg(F.coalesce(F.sum("tables"), F.lit(0.0))).first()[0]
-    spare = (STRENGTH + discount * tables) / (STRENGTH + tokens)
-    held = seated.orderBy(F.desc("seen"), "hash").limit(HELD_WORDS).toArrow()
+
+    def seated(tables: float) -> DataFrame:
+        """Every word's mean number of tables, given how many there are in all."""
+        weight = (STRENGTH + discount * tables) / (rare_kinds + 1)
+
+        def run(batches):
+            random = np.random.default_rng(1)
+            for batch in batches:
+                seen = batch.column(1).to_numpy()
+                rare = places(frequent, batch.column(0).to_numpy().view(np.uint64)) == len(frequent)
+                new = np.full(len(seen), weight)
+                taken = sum(seat(seen * rare, new, discount, random) for _ in range(KEPT_SWEEPS))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), batch.column(1), pa.array(taken / KEPT_SWEEPS)],
+                    ["hash", "seen", "tables"])
+
+        return words.select("hash", "seen").mapInArrow(run, "hash long, seen long, tables double")
+
+    tables = float(rare_kinds)
+    for _ in range(SWEEPS - KEPT_SWEEPS):
+        tables = seated(tables).agg(F.coalesce(F.sum("tables"), F.lit(0.0))).first()[0]
+    rare = seated(tables)
+    fresh = (STRENGTH + discount * tables) / (STRENGTH + rare_tokens) / (rare_kinds + 1)
+    unseen = 0.1 / (tokens + 0.1 * (kinds + 1))
+
+    held = rare.orderBy(F.desc("seen"), "hash").limit(HELD_WORDS).toArrow()
     order = np.argsort(held["hash"].to_numpy().view(np.uint64))
-    frequent = spark.sparkContext.broadcast(
-        [held[c].to_numpy()[order] for c in ("hash", "seen", "tables", "spelled")])
-    unseen = np.log10(0.1 / (tokens + 0.1 * (kinds + 1)))
+    hashes, seen, seats = (held[c].to_numpy()[order] for c in ("hash", "seen", "tables"))
+    hashes = hashes.view(np.uint64)
+    kind = places(frequent, hashes)
+    own = np.log10((seen - discount * seats) / (STRENGTH + rare_tokens) + fresh)
+    # Per held word, and last for all others: its kind, what tells it from its kind, its base.
+    table = spark.sparkContext.broadcast((
+        hashes, np.append(kind, len(frequent)),
+        np.append(np.where(kind < len(frequent), 0, own), np.log10(fresh)),
+        np.log10(np.append((seen + 0.1) / (tokens + 0.1 * (kinds + 1)), unseen))))
 
     def read(batches):
         """Scores as if words that are not held were unknown, and a list of those words."""
-        spelled = Letters(letters.value)
-        hashes, seen, seats, new = frequent.value
-        hashes = hashes.view(np.uint64)
-        model = np.log10((seen - discount * seats) / (STRENGTH + tokens)
-                         + spare * new / (STRENGTH + discount * kinds))
-        base = np.log10((seen + 0.1) / (tokens + 0.1 * (kinds + 1)))
         for batch in batches:
             for start, end in slices(batch.column(2)):
-                yield _read(batch.slice(start, end - start), spelled, hashes, model, base)
-
-    def _read(batch, spelled, hashes, model, base):
-        found = Words(batch.column(2), lower=True)
-        kinds_here, first, back = np.unique(found.hashes, return_index=True, return_inverse=True)
-        bounds, raw = buffer_of(pa.concat_arrays(
-            [found.text(first), pa.array([END_WORD], pa.binary())]))
-        kinds_here = np.append(kinds_here, hash_runs(raw, bounds)[-1:])
-        scores = _value(hashes, model, kinds_here, 0.0)
-        known = scores < 0
-        other = np.flatnonzero(~known)
-        fresh = np.zeros(len(known))
-        ends = np.append(0, np.cumsum(np.diff(bounds)[other]))
-        fresh[other] = spare * np.exp(spelled.chance(
-            raw[runs(bounds[other], np.diff(bounds)[other])], ends))
-        scores[other] = np.log10(fresh[other])
-        plain = _value(hashes, base, kinds_here, unseen)
-        counts = np.diff(found.offsets)
-        doc = np.repeat(np.arange(len(counts)), counts)
-        sums = [np.bincount(doc, v[back], minlength=len(counts)) + v[-1]
-                for v in (known.astype(float), plain, scores)]
-        rare = ~known[back]
-        pairs, times = np.unique(doc[rare] * len(kinds_here) + back[rare], return_counts=True)
-        which = pairs % len(kinds_here)
-        ends = np.searchsorted(pairs // len(kinds_here), np.arange(len(counts) + 1))
+                yield _read(batch.slice(start, end - start))
+
+    def _read(batch):
+        hashes, kind_of, own, base = table.value
+        found, doc = tokens_of(batch.column(2))
+        at = places(hashes, found)
+        kind = kind_of[at]
+        n = batch.num_rows
+        known = at < len(hashes)
+        counts, n_known, plain, scores = (np.bincount(doc, v, minlength=n) for v in (
+            None, known, base[at], contexts.value[np.roll(kind, 1), kind] + own[at]))
+        others, back = np.unique(found[~known], return_inverse=True)
+        pairs, times = np.unique(doc[~known] * max(len(others), 1) + back, return_counts=True)
+        owner, which = np.divmod(pairs, max(len(others), 1))
+        ends = np.searchsorted(owner, np.arange(n + 1))
         rest = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
-            [pa.array(kinds_here[which].view(np.int64)), pa.array(times.astype(np.int32)),
-             pa.array(fresh[which])], ["hash", "times", "fresh"]))
+            [pa.array(others[which].view(np.int64)), pa.array(times.astype(np.int32))],
+            ["hash", "times"]))
         return pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array(counts + 1),
-             pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]), rest],
+            [batch.column(0), batch.column(1), pa.array(counts),
+             pa.array(n_known.astype(np.int64)), pa.array(plain), pa.array(scores), rest],
             ["row", key, "n_tokens", "n_known", "base_score", "score", "rest"])
 
-    kind = docs.schema[key].dataType.simpleString()
-    scored = docs.select(F.monotonically_increasing_id().alias("row"), key, text).mapInArrow(
-        read, f"row long, `{key}` {kind}, n_tokens long, n_known long, base_score double, "
-              "score double, rest array<struct<hash: long, times: int, fresh: double>>"
-    ).checkpoint()
+    kind_of_key = docs.schema[key].dataType.simpleString()
+    scored = _stored(docs.select(
+        F.monotonically_increasing_id().alias("row"), key, text).mapInArrow(
+        read, f"row long, `{key}` {kind_of_key}, n_tokens long, n_known long, "
+              "base_score double, score double, rest array<struct<hash: long, times: int>>"))
     # Rare words that training has seen after all.
-    own = (F.col("seen") - discount * F.col("tables")) / (STRENGTH + tokens)
-    rest = (scored.select("row", F.inline("rest")).join(seated, "hash").groupBy("row").agg(
+    own_share = (F.col("seen") - discount * F.col("tables")) / (STRENGTH + rare_tokens)
+    rest = (scored.select("row", F.inline("rest")).join(rare, "hash").groupBy("row").agg(
         F.sum("times").alias("more_known"),
-        F.sum(F.col("times") * (F.log10((F.col("seen") + 0.1) / (tokens + 0.1 * (kinds + 1)))
-                                - float(unseen))).alias("more_base"),
-        F.sum(F.col("times") * F.log10(1 + own / F.col("fresh"))).alias("more_score")))
+        F.sum(F.col("times") * F.log10((F.col("seen") + 0.1) / 0.1)).alias("more_base"),
+        F.sum(F.col("times") * F.log10(1 + own_share / fresh)).alias("more_score")))
 
     def plus(column: str, more: str) -> Column:
         return (F.col(column) + F.coalesce(more, F.lit(0))).alias(column)

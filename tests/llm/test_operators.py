@@ -142,7 +142,47 @@ def test_language_model_counts_and_prefers_seen_text(spark, docs):
     assert rows[1]["n_tokens"] == 1 and rows[11]["n_tokens"] == 3 * len(PROSE) + 1
     assert rows[11]["n_known"] == rows[11]["n_tokens"]
     assert all(r["score"] < 0 for r in rows.values())
-    assert rows[11]["perplexity"] < rows[7]["perplexity"]
+    # The same words in reverse order never followed each other in training.
+    assert rows[8]["perplexity"] < rows[11]["perplexity"]
+
+
+def test_language_model_beats_single_words_on_text_it_has_not_seen(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    # Made up for the test: each word has a few usual followers.
+    choose = random.Random(3)
+    follow = {w: choose.sample(range(300), 4) for w in range(300)}
+
+    def sentence():
+        words = [choose.randrange(300)]
+        while len(words) < 60:
+            words.append(choose.choice(follow[words[-1]]))
+        return " ".join(f"w{w}" for w in words)
+
+    df = spark.createDataFrame([(i, sentence()) for i in range(400)], "doc_id long, text string")
+    held_out = language_model.score(df, F.col("doc_id") % 4 != 0).where("doc_id % 4 = 0")
+    own, base = held_out.agg(F.sum("score"), F.sum("base_score")).first()
+    assert own > 0.5 * base
+
+
+def test_language_model_contexts_are_distributions():
+    import numpy as np
+
+    pairs = np.random.default_rng(1).poisson(0.7, (40, 40)) * np.arange(40)
+    pairs[3] = 0
+    chances = language_model.sample_contexts(pairs)
+    assert (chances > 0).all() and np.allclose(chances.sum(axis=1), 1)
+
+
+def test_language_model_without_texts(spark, docs, empty):
+    from pyspark.sql import functions as F
+
+    assert language_model.score(empty, F.lit(True)).count() == 0
+    untrained = language_model.score(docs, F.lit(False)).collect()
+    assert len(untrained) == len(TEXTS)
+    assert all(r["n_known"] == r["train_tokens"] == 0 for r in untrained)
 
 
 def test_shards_are_balanced(spark, empty):
