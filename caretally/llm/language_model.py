@@ -121,7 +121,7 @@ def count_words(docs: DataFrame, text: str) -> DataFrame:
     """``hash`` and ``seen`` for every distinct token."""
     def run(batches):
         for batch in batches:
-            for start, end in slices(batch.column(0), 16_000_000):
+            for start, end in slices(batch.column(0), 4_000_000):
                 hashes, seen = np.unique(tokens_of(batch.column(0)[start:end])[0],
                                          return_counts=True)
                 yield pa.RecordBatch.from_arrays(
@@ -138,7 +138,7 @@ def count_pairs(docs: DataFrame, text: str, frequent: np.ndarray) -> np.ndarray:
     def run(batches):
         total = np.zeros(kinds * kinds, np.int64)
         for batch in batches:
-            for start, end in slices(batch.column(0), 8_000_000):
+            for start, end in slices(batch.column(0), 4_000_000):
                 kind = places(frequent, tokens_of(batch.column(0)[start:end])[0])
                 total += np.bincount(np.roll(kind, 1) * kinds + kind, minlength=len(total))
         pair = np.flatnonzero(total)
