@@ -5,18 +5,17 @@ sends a customer to the parent that all contexts share, whose new tables are ord
 from the uniform distribution.  What followed a word often is likely after it; what
 never did is as likely as the parent says.
 
-The most frequent words (``KINDS``) have a context and a dish of their own.  All other
-words are one dish, "a rarer word", and one context; a restaurant of the rarer words then
-says which it is.  Its uniform base leaves a place for a word that training lacks, so that
-the probabilities of all words and of one unknown word add up to one in every context.
+Every word of the training texts has a context of its own.  The parent's uniform base
+leaves a place for a word that training lacks, so that the probabilities of all words
+and of one unknown word add up to one in every context.
 
 Seats are sampled by Gibbs sweeps: all customers of a dish get up and sit down
-again, one after another, given everyone else.  Scores use the mean of the
-predictive probabilities over the last sweeps.
+again, one after another, given everyone else.  Scores use the mean number of tables
+over the last sweeps.
 
-Spark counts every word and every pair of neighbours of the training texts.  The context
-restaurants have at most ``KINDS`` squared dishes, whatever the input, and are sampled in
-one place; the restaurant of the rarer words grows with the corpus and stays in Spark.
+All pairs of neighbours, and all words, are rows of Spark tables that grow with the
+texts; tasks hold only the most frequent of each.  A pair that was seen once always has
+one table, so the first sweeps seat only the others.
 
 Null and empty texts consist of the end token alone.  Repeated rows count as often
 as they occur and get equal scores.
@@ -28,16 +27,15 @@ import uuid
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretally.llm.hashing import Words, slices
+from caretally.llm.hashing import Words, mix, powers, slices
 from caretally.sources.store import checkpoint_root
 
-# Dishes of a context restaurant: the most frequent words, and one for all others.
-KINDS = 2048
-# Most frequent words that every task holds; others are joined.
-HELD_WORDS = 1 << 18
+# Most frequent words, and pairs of words, that every task holds; others are joined.
+HELD = 1 << 18
 STRENGTH = 1.0
 SWEEPS, KEPT_SWEEPS = 12, 6
 # The end of a text, which is also what its first word follows.
@@ -69,35 +67,6 @@ def seat(customers: np.ndarray, new: np.ndarray, discount: float,
     return tables
 
 
-def sample_contexts(pairs: np.ndarray) -> np.ndarray:
-    """The probability of each kind of word after each, from how often they were neighbours."""
-    random = np.random.default_rng(0)
-    kinds = len(pairs)
-    before, after = np.nonzero(pairs)
-    seen = pairs[before, after].astype(float)
-    full = STRENGTH + pairs.sum(axis=1)
-    discount = discount_of((seen == 1).sum(), (seen == 2).sum())
-    parent, parent_tables = np.full(kinds, 1 / kinds), kinds
-    tables = np.ones(len(seen))
-    mean = np.zeros((kinds, kinds))
-    for sweep in range(SWEEPS):
-        taken = np.bincount(before, tables, minlength=kinds)
-        tables = seat(seen, (STRENGTH + discount * taken[before]) * parent[after], discount,
-                      random)
-        sent = np.bincount(after, tables, minlength=kinds)
-        parent_discount = discount_of((sent == 1).sum(), (sent == 2).sum())
-        new = np.full(kinds, (STRENGTH + parent_discount * parent_tables) / kinds)
-        shared = seat(sent, new, parent_discount, random)
-        parent_tables = shared.sum()
-        parent = (sent - parent_discount * shared + (
-            STRENGTH + parent_discount * parent_tables) / kinds) / (STRENGTH + sent.sum())
-        if sweep >= SWEEPS - KEPT_SWEEPS:
-            spare = STRENGTH + discount * np.bincount(before, tables, minlength=kinds)
-            mean += np.outer(spare / full, parent)
-            mean[before, after] += (seen - discount * tables) / full[before]
-    return mean / KEPT_SWEEPS
-
-
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words and text ends, in order, and which text each belongs to."""
     found = Words(texts, lower=True)
@@ -117,39 +86,76 @@ def places(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return at
 
 
-def count_words(docs: DataFrame, text: str) -> DataFrame:
-    """``hash`` and ``seen`` for every distinct token."""
+def pair_hashes(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """One hash for each two neighbours."""
+    return mix(before * powers(2)[1] + after)
+
+
+def count_pairs(docs: DataFrame, text: str) -> DataFrame:
+    """``before``, ``after`` and ``seen`` for every two tokens that are neighbours."""
     def run(batches):
         for batch in batches:
             for start, end in slices(batch.column(0), 4_000_000):
-                hashes, seen = np.unique(tokens_of(batch.column(0)[start:end])[0],
-                                         return_counts=True)
+                after = tokens_of(batch.column(0)[start:end])[0]
+                before = np.roll(after, 1)
+                _, first, seen = np.unique(pair_hashes(before, after), return_index=True,
+                                           return_counts=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), pa.array(seen)], ["hash", "seen"])
+                    [pa.array(before[first].view(np.int64)), pa.array(after[first].view(np.int64)),
+                     pa.array(seen)], ["before", "after", "seen"])
 
-    return (docs.select(text).mapInArrow(run, "hash long, seen long")
-            .groupBy("hash").agg(F.sum("seen").alias("seen")))
+    return (docs.select(text).mapInArrow(run, "before long, after long, seen long")
+            .groupBy("before", "after").agg(F.sum("seen").alias("seen")))
 
 
-def count_pairs(docs: DataFrame, text: str, frequent: np.ndarray) -> np.ndarray:
-    """How often each kind of word follows each: the frequent ones, and last all others."""
-    kinds = len(frequent) + 1
+def by_word(pairs: DataFrame, tables: Column) -> DataFrame:
+    """Per word: how often it was ``seen``, the tables ``taken`` in its restaurant, and
+    those at which it is served elsewhere, each of which ``sent`` a customer to the parent."""
+    none, tables = F.lit(0.0), tables.cast("double")
+    return (pairs.select(F.inline(F.array(
+        F.struct(F.col("before").alias("hash"), F.lit(0).cast("long").alias("seen"),
+                 tables.alias("taken"), none.alias("sent")),
+        F.struct(F.col("after").alias("hash"), F.col("seen").alias("seen"),
+                 none.alias("taken"), tables.alias("sent")))))
+        .groupBy("hash").agg(*[F.sum(c).alias(c) for c in ("seen", "taken", "sent")]))
 
+
+def seat_pairs(pairs: DataFrame, words: DataFrame, discount: float, sweeps: int) -> DataFrame:
+    """The pairs with their mean number of ``tables``, and the ``parent``'s probability."""
     def run(batches):
-        total = np.zeros(kinds * kinds, np.int64)
+        random = np.random.default_rng([sweeps, TaskContext.get().partitionId()])
         for batch in batches:
-            for start, end in slices(batch.column(0), 4_000_000):
-                kind = places(frequent, tokens_of(batch.column(0)[start:end])[0])
-                total += np.bincount(np.roll(kind, 1) * kinds + kind, minlength=len(total))
-        pair = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(total[pair])],
-                                         ["pair", "seen"])
+            seen, taken, parent = (batch.column(c).to_numpy() for c in ("seen", "taken", "parent"))
+            new = (STRENGTH + discount * taken) * parent
+            tables = sum(seat(seen, new, discount, random) for _ in range(sweeps)) / sweeps
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in ("before", "after", "seen", "parent")),
+                 pa.array(tables)], ["before", "after", "seen", "parent", "tables"])
+
+    return (pairs.join(words.select(F.col("hash").alias("before"), "taken"), "before")
+            .join(words.select(F.col("hash").alias("after"), "parent"), "after")
+            .mapInArrow(run, "before long, after long, seen long, parent double, tables double"))
+
+
+def seat_words(words: DataFrame, weight: float, discount: float) -> DataFrame:
+    """The words with the tables that they ``shared`` in the parent."""
+    def run(batches):
+        random = np.random.default_rng(TaskContext.get().partitionId())
+        for batch in batches:
+            sent = batch.column("sent").to_numpy()
+            shared = seat(sent, np.full(len(sent), weight), discount, random)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shared)],
+                                             [*batch.schema.names, "shared"])
+
+    return words.mapInArrow(run, "hash long, seen long, taken double, sent double, shared double")
+
 
-    rows = (docs.select(text).mapInArrow(run, "pair long, seen long")
-            .groupBy("pair").agg(F.sum("seen").alias("seen")).toArrow())
-    pairs = np.zeros(kinds * kinds, np.int64)
-    pairs[rows["pair"].to_numpy()] = rows["seen"].to_numpy()
-    return pairs.reshape(kinds, kinds)
+def most_seen(rows: DataFrame) -> pa.Table:
+    """The most frequent rows, ``HELD`` at most."""
+    sizes = rows.groupBy("seen").count().orderBy(F.desc("seen")).toArrow()
+    fits = np.cumsum(sizes["count"].to_numpy()) <= HELD
+    least = sizes["seen"].to_numpy()[fits].min(initial=np.iinfo(np.int64).max)
+    return rows.where(F.col("seen") >= F.lit(int(least))).toArrow()
 
 
 def _stored(df: DataFrame) -> DataFrame:
@@ -160,6 +166,72 @@ def _stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def fit(docs: DataFrame, text: str) -> tuple[DataFrame, DataFrame, float]:
+    """The model of the texts: words, pairs of neighbours, and an unknown word's probability.
+
+    Words have ``hash``, ``seen``, ``parent`` (their probability where they never were)
+    and ``spare`` (the share of their context that is left to the parent).  For pairs,
+    ``gain`` is the log10 of how much likelier ``after`` is than spare and parent say.
+    """
+    pairs = _stored(count_pairs(docs, text))
+    once, twice = pairs.agg(F.count_if(F.col("seen") == 1), F.count_if(F.col("seen") == 2)).first()
+    discount = discount_of(once, twice)
+    alone = _stored(by_word(pairs, F.col("seen") == 1))
+    repeated = pairs.where("seen > 1")
+    kinds, once, twice = alone.agg(F.count("*"), F.count_if(F.col("sent") == 1),
+                                   F.count_if(F.col("sent") == 2)).first()
+    tables, words = float(kinds), alone
+    for sweep in range(SWEEPS - KEPT_SWEEPS + 1):
+        if sweep:
+            more = by_word(seat_pairs(repeated, words, discount, 1), F.col("tables")).select(
+                "hash", F.col("taken").alias("more_taken"), F.col("sent").alias("more_sent"))
+            words = alone.join(more, "hash", "left").select("hash", "seen", *[
+                (F.col(c) + F.coalesce(f"more_{c}", F.lit(0.0))).alias(c)
+                for c in ("taken", "sent")])
+        shared_discount = discount_of(once, twice)
+        words = _stored(seat_words(words, (STRENGTH + shared_discount * tables) / (kinds + 1),
+                                   shared_discount))
+        tables, sent, once, twice = words.agg(
+            F.coalesce(F.sum("shared"), F.lit(0.0)), F.coalesce(F.sum("sent"), F.lit(0.0)),
+            F.count_if(F.col("sent") == 1), F.count_if(F.col("sent") == 2)).first()
+        fresh = (STRENGTH + shared_discount * tables) / (kinds + 1) / (STRENGTH + sent)
+        words = words.withColumn("parent", fresh + (
+            F.col("sent") - shared_discount * F.col("shared")) / (STRENGTH + sent))
+
+    seated = _stored(seat_pairs(pairs, words, discount, KEPT_SWEEPS))
+    left = STRENGTH + discount * F.col("taken")
+    taken = _stored(seated.groupBy(F.col("before").alias("hash")).agg(
+        F.sum("tables").alias("taken")))
+    gain = F.log10(1 + (F.col("seen") - discount * F.col("tables")) / (left * F.col("parent")))
+    return (words.drop("taken").join(taken, "hash").select(
+                "hash", "seen", "parent", (left / (STRENGTH + F.col("seen"))).alias("spare")),
+            seated.join(taken.withColumnRenamed("hash", "before"), "before").select(
+                "before", "after", "seen", gain.alias("gain")), fresh)
+
+
+def _hashed(pairs: DataFrame) -> DataFrame:
+    """``hash``, ``seen`` and ``gain`` of the pairs."""
+    def run(batches):
+        for batch in batches:
+            before, after = (batch.column(c).to_numpy().view(np.uint64) for c in (0, 1))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(pair_hashes(before, after).view(np.int64)), *batch.columns[2:]],
+                ["hash", "seen", "gain"])
+
+    return pairs.mapInArrow(run, "hash long, seen long, gain double")
+
+
+def _lists(doc: np.ndarray, hashes: np.ndarray, n: int) -> pa.Array:
+    """For each of ``n`` texts, its distinct hashes and how often it has them."""
+    others, back = np.unique(hashes, return_inverse=True)
+    found, times = np.unique(doc * max(len(others), 1) + back, return_counts=True)
+    owner, which = np.divmod(found, max(len(others), 1))
+    ends = np.searchsorted(owner, np.arange(n + 1))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
+        [pa.array(others[which].view(np.int64)), pa.array(times.astype(np.int32))],
+        ["hash", "times"]))
+
+
 def score(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text"
           ) -> DataFrame:
     """Score all texts with a model of those for which ``training`` is true.
@@ -170,100 +242,69 @@ def score(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "t
     ``perplexity`` per token.
     """
     spark = docs.sparkSession
-    words = _stored(count_words(docs.where(training), text))
-    size = words.agg(F.coalesce(F.sum("seen"), F.lit(0)).alias("n"),
-                     F.count("*").alias("v"), F.count_if(F.col("seen") == 1).alias("once"),
-                     F.count_if(F.col("seen") == 2).alias("twice")).first()
-    tokens, kinds = size["n"], size["v"]
-    top = words.orderBy(F.desc("seen"), "hash").limit(KINDS - 1).toArrow()
-    frequent = np.sort(top["hash"].to_numpy().view(np.uint64))
-    contexts = spark.sparkContext.broadcast(np.log10(sample_contexts(
-        count_pairs(docs.where(training), text, frequent))))
-
-    # The restaurant of the rarer words.
-    rare_tokens, rare_kinds = tokens - sum(top["seen"].to_pylist()), kinds - len(frequent)
-    discount = discount_of(size["once"], size["twice"])
-
-    def seated(tables: float) -> DataFrame:
-        """Every word's mean number of tables, given how many there are in all."""
-        weight = (STRENGTH + discount * tables) / (rare_kinds + 1)
-
-        def run(batches):
-            random = np.random.default_rng(1)
-            for batch in batches:
-                seen = batch.column(1).to_numpy()
-                rare = places(frequent, batch.column(0).to_numpy().view(np.uint64)) == len(frequent)
-                new = np.full(len(seen), weight)
-                taken = sum(seat(seen * rare, new, discount, random) for _ in range(KEPT_SWEEPS))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), batch.column(1), pa.array(taken / KEPT_SWEEPS)],
-                    ["hash", "seen", "tables"])
-
-        return words.select("hash", "seen").mapInArrow(run, "hash long, seen long, tables double")
-
-    tables = float(rare_kinds)
-    for _ in range(SWEEPS - KEPT_SWEEPS):
-        tables = seated(tables).agg(F.coalesce(F.sum("tables"), F.lit(0.0))).first()[0]
-    rare = seated(tables)
-    fresh = (STRENGTH + discount * tables) / (STRENGTH + rare_tokens) / (rare_kinds + 1)
+    words, pairs, fresh = fit(docs.where(training), text)
+    # Every token of a text is once the word after another and once the word before.
+    words = _stored(words.select("hash", "seen", F.log10(F.col("parent") * F.col("spare"))
+                                 .alias("own")))
+    pairs = _stored(_hashed(pairs))
+    tokens, kinds = words.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count("*")).first()
     unseen = 0.1 / (tokens + 0.1 * (kinds + 1))
 
-    held = rare.orderBy(F.desc("seen"), "hash").limit(HELD_WORDS).toArrow()
-    order = np.argsort(held["hash"].to_numpy().view(np.uint64))
-    hashes, seen, seats = (held[c].to_numpy()[order] for c in ("hash", "seen", "tables"))
-    hashes = hashes.view(np.uint64)
-    kind = places(frequent, hashes)
-    own = np.log10((seen - discount * seats) / (STRENGTH + rare_tokens) + fresh)
-    # Per held word, and last for all others: its kind, what tells it from its kind, its base.
+    def held(rows: DataFrame, value: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        most = most_seen(rows)
+        hashes = most["hash"].to_numpy().view(np.uint64)
+        order = np.argsort(hashes)
+        return hashes[order], most["seen"].to_numpy()[order], most[value].to_numpy()[order]
+
+    hashes, seen, own = held(words, "own")
+    neighbours, _, gains = held(pairs, "gain")
+    # Per held word, and last for all others: its share of the score, and of the base.
     table = spark.sparkContext.broadcast((
-        hashes, np.append(kind, len(frequent)),
-        np.append(np.where(kind < len(frequent), 0, own), np.log10(fresh)),
-        np.log10(np.append((seen + 0.1) / (tokens + 0.1 * (kinds + 1)), unseen))))
+        hashes, np.append(own, np.log10(fresh)),
+        np.log10(np.append((seen + 0.1) / (tokens + 0.1 * (kinds + 1)), unseen)),
+        neighbours, np.append(gains, 0.0)))
 
     def read(batches):
-        """Scores as if words that are not held were unknown, and a list of those words."""
+        """Scores as if what is not held were unknown, and lists of those words and pairs."""
         for batch in batches:
             for start, end in slices(batch.column(2)):
                 yield _read(batch.slice(start, end - start))
 
     def _read(batch):
-        hashes, kind_of, own, base = table.value
+        hashes, own, base, neighbours, gains = table.value
         found, doc = tokens_of(batch.column(2))
-        at = places(hashes, found)
-        kind = kind_of[at]
+        pair = pair_hashes(np.roll(found, 1), found)
+        at, pair_at = places(hashes, found), places(neighbours, pair)
         n = batch.num_rows
-        known = at < len(hashes)
+        known, known_pair = at < len(hashes), pair_at < len(neighbours)
         counts, n_known, plain, scores = (np.bincount(doc, v, minlength=n) for v in (
-            None, known, base[at], contexts.value[np.roll(kind, 1), kind] + own[at]))
-        others, back = np.unique(found[~known], return_inverse=True)
-        pairs, times = np.unique(doc[~known] * max(len(others), 1) + back, return_counts=True)
-        owner, which = np.divmod(pairs, max(len(others), 1))
-        ends = np.searchsorted(owner, np.arange(n + 1))
-        rest = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
-            [pa.array(others[which].view(np.int64)), pa.array(times.astype(np.int32))],
-            ["hash", "times"]))
+            None, known, base[at], own[at] + gains[pair_at]))
         return pa.RecordBatch.from_arrays(
             [batch.column(0), batch.column(1), pa.array(counts),
-             pa.array(n_known.astype(np.int64)), pa.array(plain), pa.array(scores), rest],
-            ["row", key, "n_tokens", "n_known", "base_score", "score", "rest"])
+             pa.array(n_known.astype(np.int64)), pa.array(plain), pa.array(scores),
+             _lists(doc[~known], found[~known], n), _lists(doc[~known_pair], pair[~known_pair], n)],
+            ["row", key, "n_tokens", "n_known", "base_score", "score", "rest", "pairs"])
 
     kind_of_key = docs.schema[key].dataType.simpleString()
     scored = _stored(docs.select(
         F.monotonically_increasing_id().alias("row"), key, text).mapInArrow(
         read, f"row long, `{key}` {kind_of_key}, n_tokens long, n_known long, "
-              "base_score double, score double, rest array<struct<hash: long, times: int>>"))
-    # Rare words that training has seen after all.
-    own_share = (F.col("seen") - discount * F.col("tables")) / (STRENGTH + rare_tokens)
-    rest = (scored.select("row", F.inline("rest")).join(rare, "hash").groupBy("row").agg(
+              "base_score double, score double, rest array<struct<hash: long, times: int>>, "
+              "pairs array<struct<hash: long, times: int>>"))
+    # Rare words and pairs that training has seen after all.
+    rest = (scored.select("row", F.inline("rest")).join(words, "hash").groupBy("row").agg(
         F.sum("times").alias("more_known"),
         F.sum(F.col("times") * F.log10((F.col("seen") + 0.1) / 0.1)).alias("more_base"),
-        F.sum(F.col("times") * F.log10(1 + own_share / fresh)).alias("more_score")))
+        F.sum(F.col("times") * (F.col("own") - float(np.log10(fresh)))).alias("more_score")))
+    gained = (scored.select("row", F.inline("pairs")).join(pairs, "hash").groupBy("row")
+              .agg(F.sum(F.col("times") * F.col("gain")).alias("gained")))
 
-    def plus(column: str, more: str) -> Column:
-        return (F.col(column) + F.coalesce(more, F.lit(0))).alias(column)
+    def plus(column: str, *more: str) -> Column:
+        return sum((F.coalesce(m, F.lit(0)) for m in more), F.col(column)).alias(column)
 
-    whole = scored.drop("rest").join(rest, "row", "left").select(
+    whole = scored.drop("rest", "pairs").join(rest, "row", "left").join(
+        gained, "row", "left").select(
         key, "n_tokens", plus("n_known", "more_known"),
         F.lit(tokens).cast("long").alias("train_tokens"), plus("base_score", "more_base"),
-        plus("score", "more_score"))
+        plus("score", "more_score", "gained"))
     return whole.withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))

@@ -167,13 +167,33 @@ def test_language_model_beats_single_words_on_text_it_has_not_seen(spark):
     assert own > 0.5 * base
 
 
-def test_language_model_contexts_are_distributions():
-    import numpy as np
+def test_language_model_learns_what_follows_a_rare_word(spark, monkeypatch):
+    from pyspark.sql import functions as F
 
-    pairs = np.random.default_rng(1).poisson(0.7, (40, 40)) * np.arange(40)
-    pairs[3] = 0
-    chances = language_model.sample_contexts(pairs)
-    assert (chances > 0).all() and np.allclose(chances.sum(axis=1), 1)
+    # Made up for the test: 6,000 equally rare words, each always followed by the same one.
+    df = spark.createDataFrame(
+        [(i, " ".join(f"w{(i * 37 + k) % 6000}" for k in range(60))) for i in range(800)],
+        "doc_id long, text string")
+    sums = []
+    for held in (language_model.HELD, 100):
+        monkeypatch.setattr(language_model, "HELD", held)
+        held_out = language_model.score(df, F.col("doc_id") % 4 != 0).where("doc_id % 4 = 0")
+        sums.append(held_out.agg(F.sum("score"), F.sum("base_score"), F.sum("n_known")).first())
+        assert sums[-1][0] > 0.3 * sums[-1][1]
+    assert sums[0][1:] == pytest.approx(sums[1][1:]) and sums[0][0] == pytest.approx(
+        sums[1][0], rel=0.01)
+
+
+def test_language_model_contexts_are_distributions(spark, docs):
+    words, pairs, fresh = language_model.fit(docs, "text")
+    words = {r["hash"]: r for r in words.collect()}
+    gains = {(r["before"], r["after"]): 10 ** r["gain"] for r in pairs.collect()}
+    assert len(words) > 40 and fresh > 0
+    for before, context in words.items():
+        chances = [context["spare"] * w["parent"] * gains.get((before, after), 1)
+                   for after, w in words.items()]
+        assert min(chances) > 0
+        assert sum(chances) + context["spare"] * fresh == pytest.approx(1)
 
 
 def test_language_model_without_texts(spark, docs, empty):
