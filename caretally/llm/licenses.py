@@ -5,7 +5,8 @@ in overlapping windows of words.  A window's MinHash values retrieve the notices
 that have one of them: with one value per band and ``BANDS`` bands, a notice that
 fills a quarter of its window or more is retrieved with a probability above
 0.9999.  A retrieved notice counts if the window holds enough of its shingles,
-compared exactly.
+compared exactly.  A notice shorter than a shingle, such as a rights reservation, is
+one shingle of its own length and is looked for at every word.
 
 Letter case, punctuation and line breaks do not matter.  Null and empty texts have
 no notices.  Repeated rows are scanned separately.
@@ -55,13 +56,34 @@ NOTICES = {
         "under the terms of the GNU General Public License as published by the Free Software"
         " Foundation, either version 3 of the License",
     ],
+    "LGPL-2.1": [
+        "licensed under the GNU Lesser General Public License, version 2.1",
+        "under the terms of the GNU Lesser General Public License as published by the Free"
+        " Software Foundation; either version 2.1 of the License",
+    ],
+    "LGPL-3.0": [
+        "licensed under the GNU Lesser General Public License, version 3",
+        "under the terms of the GNU Lesser General Public License as published by the Free"
+        " Software Foundation, either version 3 of the License",
+    ],
+    "AGPL-3.0": [
+        "licensed under the GNU Affero General Public License, version 3",
+        "under the terms of the GNU Affero General Public License as published by the Free"
+        " Software Foundation, either version 3 of the License",
+    ],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     ],
     "CC-BY-4.0": ["Licensed under CC BY 4.0"],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0"],
+    "CC0-1.0": [
+        "Licensed under CC0 1.0",
+        "CC0 1.0 Universal",
+        "has waived all copyright and related or neighboring rights to",
+    ],
     "Unlicense": ["This is free and unencumbered software released into the public domain"],
+    "All rights reserved": ["All rights reserved"],
 }
 
 
@@ -72,8 +94,13 @@ class Templates:
         self.words, self.least = words, min_containment
         self.seeds = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
         self.by_window: dict[int, list[tuple[str, np.ndarray]]] = {}
+        # Notices shorter than a shingle, by their number of words.
+        self.short: dict[int, list[tuple[str, np.uint64]]] = {}
         for name, texts in notices.items():
-            for found in _each(texts, words):
+            for size, found in _each(texts, words):
+                if size < words:
+                    self.short.setdefault(size, []).append((name, found[0]))
+                    continue
                 window = max(4, 2 ** int(np.ceil(np.log2(2 * len(found)))))
                 self.by_window.setdefault(window, []).append((name, np.unique(found)))
 
@@ -94,6 +121,9 @@ class Templates:
                 if share >= self.least:
                     match = share, -(low + int(np.argmax(here)) - int(found.offsets[text]))
                     best[text, name] = max(best.get((text, name), match), match)
+        for text, name, first in self._short_matches(found):
+            match = 1.0, -first
+            best[text, name] = max(best.get((text, name), match), match)
         # Of notices that begin at the same word, such as two versions, the fuller match counts.
         fullest: dict[tuple[int, int], float] = {}
         for (text, _), (share, first) in best.items():
@@ -101,6 +131,20 @@ class Templates:
         return [(text, name, share, -first) for (text, name), (share, first) in
                 sorted(best.items()) if share == fullest[text, first]]
 
+    def _short_matches(self, found: Words) -> list[tuple[int, str, int]]:
+        """``(text, license, first word)`` where a text first has a short notice."""
+        out = []
+        for size, notices in self.short.items():
+            grams = _grams(found.hashes, size)
+            for name, wanted in notices:
+                at = np.flatnonzero(grams == wanted)
+                text = np.searchsorted(found.offsets, at, "right") - 1
+                whole = at + size <= found.offsets[text + 1]
+                texts, first = np.unique(text[whole], return_index=True)
+                starts = at[whole][first] - found.offsets[texts]
+                out += [(t, name, w) for t, w in zip(texts.tolist(), starts.tolist(), strict=True)]
+        return out
+
     def _candidates(self, grams: np.ndarray) -> set[tuple[int, int, int]]:
         """Window size, window and notice wherever the two agree in a band."""
         out: set[tuple[int, int, int]] = set()
@@ -132,12 +176,15 @@ def _grams(hashes: np.ndarray, words: int) -> np.ndarray:
     return mix(total)
 
 
-def _each(texts: list[str], words: int) -> list[np.ndarray]:
+def _each(texts: list[str], words: int) -> list[tuple[int, np.ndarray]]:
+    """Each notice's shingle size and shingles."""
     found = Words(pa.array(texts), lower=True, plain=True)
-    out = [_grams(found.hashes[a:b], words)
-           for a, b in zip(found.offsets[:-1], found.offsets[1:], strict=True)]
-    if not all(map(len, out)):
-        raise ValueError(f"a notice needs {words} words at least")
+    out = []
+    for start, end in zip(found.offsets[:-1], found.offsets[1:], strict=True):
+        size = min(words, int(end - start))
+        if not size:
+            raise ValueError("a notice needs a word at least")
+        out.append((size, _grams(found.hashes[start:end], size)))
     return out
 
 

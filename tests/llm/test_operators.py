@@ -245,6 +245,20 @@ def test_license_notices_are_found_in_running_text():
     assert found[0][3] == 500
 
 
+def test_short_license_notices_are_found_within_one_text():
+    # Made-up texts around the notices.
+    scan = licenses.Templates(licenses.NOTICES, 5, 0.8).scan
+    found = scan(pa.array([
+        "", "Some town. All Rights\nReserved. All rights reserved.", "all rights", "reserved now",
+        "All rights reserved", "under CC0 1.0 Universal terms",
+        "It is licensed under the GNU Lesser General Public License, version 2.1.",
+        "You can use it under the terms of the GNU Affero General Public License as published by"
+        " the Free Software Foundation, either version 3 of the License."]))
+    assert [(text, name, first) for text, name, _, first in found] == [
+        (1, "All rights reserved", 2), (4, "All rights reserved", 0), (5, "CC0-1.0", 1),
+        (6, "LGPL-2.1", 2), (7, "AGPL-3.0", 4)]
+
+
 def test_every_pipeline_stage_takes_an_empty_table(spark, empty, data_root):
     import corpus_pipeline
 
