@@ -179,15 +179,16 @@ LATE_SCHEMA = T.StructType([T.StructField("submission_id", T.LongType()),
 
 
 def on_time_covid_by_state_week(deliveries: DataFrame, lookup: DataFrame, home: StreamHome,
-                                bound_state: bool = True) -> DataFrame:
+                                bound_state: bool = False) -> DataFrame:
     """Weekly adult COVID totals per known state from deliveries within 21 days of the week.
 
     Late deliveries are dropped and recorded (once per delivery id) in
-    ``late_deliveries``.  With ``bound_state``, the winner state of a week is
-    dropped once its 21-day window has closed: the watermark trails the
-    newest window end seen by 21 days, which no on-time delivery of a live
-    feed (arriving in time order) can fall behind.  A replay of history in
-    arbitrary order needs ``bound_state=False`` to stay exact.
+    ``late_deliveries``.  The winner of every key stays in the state, so totals
+    are exact in whatever order deliveries come.  With ``bound_state``, the
+    winner state of a week is dropped once its 21-day window has closed: the
+    watermark trails the newest window end seen by 21 days.  That suits only a
+    live feed that arrives in time order; a backfill of old weeks, or one week
+    far in the future, would lose on-time deliveries.
     """
     week = casts.week_date(S.COLLECTION_WEEK)
     deadline = F.timestamp_seconds((F.unix_date(week).cast("long") + ON_TIME_WINDOW_DAYS) * 86400)

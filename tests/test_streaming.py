@@ -95,6 +95,26 @@ def test_on_time_totals_in_any_order(spark, sf001, resub_feed, scratch_dir):
     assert_same_rows(spark_rows(out), sql_rows(sf001, ON_TIME_SQL), "on time")
 
 
+def test_on_time_totals_keep_old_weeks_after_a_far_future_week(spark, sf001, scratch_dir):
+    import datetime
+    import time
+
+    # Made up for the test: a delivery for a week in 2030 lands before a backfill of 2021.
+    one = tables.report_resubmissions(spark, sf001).limit(1)
+    folder = os.path.join(scratch_dir, "future_first")
+    for number, year in enumerate((2030, 2021, 2020)):
+        (one.withColumns({"submission_id": F.lit(number).cast("long"), "state": F.lit("AL"),
+                          "collection_week": F.lit(f"{year}/01/01"),
+                          "received_at": F.lit(f"{year}-01-05 00:00:00").cast("timestamp")})
+         .select(one.columns).coalesce(1).write.mode("append").parquet(folder))
+        time.sleep(0.05)
+    out = J.on_time_covid_by_state_week(
+        parquet_feed(spark, folder, one.schema, max_files_per_trigger=1),
+        common.lookup(spark, sf001), _home(spark, scratch_dir, "ff"))
+    assert {r["week"]: r["reports"] for r in out.collect()} == {
+        datetime.date(year, 1, 1): 1 for year in (2020, 2021, 2030)}
+
+
 def test_on_time_totals_with_bounded_state_in_arrival_order(spark, sf001, scratch_dir):
     import time
 
