@@ -34,7 +34,6 @@ from caretally.operators.filters import reported
 from caretally.plans import common
 from caretally.sources.store import TableStore
 
-DEFAULT_TARGETS = [S.ADULT_COVID_AVG, S.ICU_BEDS_USED, S.INPATIENT_BEDS_USED, S.FLU_PATIENTS]
 HOLDOUT_BUCKETS = 5
 REG_PARAM = 0.01
 
@@ -86,19 +85,20 @@ class _MissingFlags:
 
 def metric_imputation_model(raw: DataFrame, targets: list[str] | None = None,
                             store: TableStore | None = None) -> DataFrame:
-    """Fit one pipeline per target; one row of hold-out accuracy per target.
+    """Fit one pipeline per target (every kept metric by default); one row of accuracy each.
 
     The flags and feature medians are fitted once, on the training split,
     and shared by every target's regression.
 
     Columns: column_name, features, train_rows, test_rows, rmse_model,
     rmse_median, mae_model, mae_median, imputable_rows (rows whose target
-    is missing or suppressed, which the model can fill) and model_path
-    (where the fitted pipeline was saved, when a store is given).
+    is missing or suppressed, which the model can fill), and, when a store is
+    given, model_path and predictions_path (the fitted pipeline, and its value
+    for each of the imputable rows).
     """
     spark = raw.sparkSession
     values, usable, medians = model_inputs(raw)
-    targets = [t for t in (targets or DEFAULT_TARGETS) if t in usable]
+    targets = [t for t in (targets or usable) if t in usable]
     prep = preparation(usable).fit(values.where(~_holdout()))
     # Every target fits on the same prepared values: prepare them once for the loop.
     prepared = prep.transform(values).persist(StorageLevel.MEMORY_AND_DISK)
@@ -111,10 +111,15 @@ def metric_imputation_model(raw: DataFrame, targets: list[str] | None = None,
         labelled = prepared.where(F.col(target).isNotNull())
         fitted = regression(target, features).fit(labelled.where(~_holdout()))
         model = PipelineModel(stages=prep.stages + fitted.stages)
-        model_path = None
+        model_path = predictions_path = None
         if store is not None:
             model_path = store.path(f"models/{target}/{uuid.uuid4().hex}")
             model.write().save(model_path)
+            folder = f"predictions/{target}/{uuid.uuid4().hex}"
+            predictions_path = store.path(folder)
+            store.write(fitted.transform(prepared.where(F.col(target).isNull())).select(
+                S.HOSPITAL_PK, S.COLLECTION_WEEK, F.lit(target).alias("column_name"),
+                F.greatest("prediction", F.lit(0.0)).alias("predicted")), folder)
         baseline = float(medians.get(target) or 0.0)
         scored = fitted.transform(labelled.where(_holdout())).select(
             F.col(target).alias("y"), F.col("prediction").alias("p"))
@@ -126,12 +131,12 @@ def metric_imputation_model(raw: DataFrame, targets: list[str] | None = None,
             F.avg(F.abs(F.lit(baseline) - F.col("y"))).alias("mae_median")).first()
         rows.append((target, len(features), int(counts[f"train__{target}"]), int(m["n"]),
                      m["rmse_model"], m["rmse_median"], m["mae_model"], m["mae_median"],
-                     int(counts[f"missing__{target}"]), model_path))
+                     int(counts[f"missing__{target}"]), model_path, predictions_path))
     prepared.unpersist()
     return spark.createDataFrame(rows, "column_name string, features int, train_rows bigint, "
                                        "test_rows bigint, rmse_model double, rmse_median double, "
                                        "mae_model double, mae_median double, imputable_rows bigint, "
-                                       "model_path string")
+                                       "model_path string, predictions_path string")
 
 
 def impute_with_model(typed: DataFrame, target: str, features: list[str],
@@ -150,5 +155,14 @@ def impute_with_model(typed: DataFrame, target: str, features: list[str],
 
 
 def run_metric_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A predicted value for every suppressed or missing metric, beside the model's errors."""
     store = TableStore.default(spark, "imputation")
-    return metric_imputation_model(common.raw_reports(spark, data_dir), store=store)
+    raw = common.raw_reports(spark, data_dir)
+    errors = metric_imputation_model(raw, store=store)
+    paths = [r["predictions_path"] for r in errors.select("predictions_path").collect()]
+    schema = (f"{S.HOSPITAL_PK} string, {S.COLLECTION_WEEK} string, column_name string, "
+              "predicted double")
+    values = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame(
+        [], schema)
+    return values.join(F.broadcast(errors.select(
+        "column_name", "rmse_model", "rmse_median", "mae_model", "mae_median")), "column_name")

@@ -30,3 +30,11 @@ def test_model_beats_median_on_held_out_rows(spark, sf001):
                         | F.col(S.ADULT_COVID_AVG).isNull()).count() == 0
     kept = typed.where(F.col(S.ADULT_COVID_AVG) != S.SENTINEL).select(S.ADULT_COVID_AVG)
     assert kept.exceptAll(filled.select(S.ADULT_COVID_AVG)).count() == 0
+
+
+def test_every_missing_value_of_every_kept_metric_is_predicted(spark, sf0001):
+    values, usable, _ = MD.model_inputs(common.raw_reports(spark, sf0001))
+    missing = values.agg(*[F.count_if(F.col(m).isNull()).alias(m) for m in usable]).first()
+    out = MD.run_metric_imputation_model(spark, sf0001).where("predicted >= 0")
+    found = {r["column_name"]: r["count"] for r in out.groupBy("column_name").count().collect()}
+    assert found == {m: missing[m] for m in usable if missing[m]}
