@@ -7,8 +7,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretally.llm import (archives, byte_pairs, language_model, licenses, ngram_join, packing,
-                            quality, sharding, toxicity, vectors)
+from caretally.llm import (alignment, archives, byte_pairs, importance, language_model, licenses,
+                            ngram_join, packing, quality, sentence_pieces, sharding, toxicity,
+                            vectors)
 from caretally.sources.store import checkpoint_root
 from caretally.sources.tables import read_table
 
@@ -85,3 +86,19 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """License notices found in the documents."""
     return licenses.scan(read_table(spark, data_dir, "documents"))
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers align in every document."""
+    return alignment.align(read_table(spark, data_dir, "documents"))
+
+
+def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text they decode to."""
+    return sentence_pieces.round_trip(read_table(spark, data_dir, "documents"))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, resampled towards the word use of the benchmark texts."""
+    return importance.resample(read_table(spark, data_dir, "documents"),
+                               read_table(spark, data_dir, "benchmark"))
