@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretally import schema as S
-from caretally.operators.cleaning import APPROX, clean_reports
+from caretally.operators.cleaning import EXACT, clean_reports
 from caretally.plans import common
 from caretally.plans import summaries as Q
 from caretally.sources import extracts, tables
@@ -80,11 +80,11 @@ def input_fingerprint(*frames: DataFrame, rule: str = "") -> str:
 
 
 def refresh(spark: SparkSession, raw: DataFrame, lookup: DataFrame, store: TableStore,
-            resume: bool = False, median: str = APPROX,
+            resume: bool = False, median: str = EXACT, summaries: list[str] | None = None,
             on_table: Callable[[str], None] | None = None) -> DataFrame:
     """Rebuild the cleaned table and the nine summaries; one (table_name, row_count) per table.
 
-    Any failing step raises and stops the run.  ``on_table`` is called after
+    ``summaries`` limits the run to those named.  Any failing step raises and stops the run.  ``on_table`` is called after
     each table is committed (progress reporting).  With ``resume``, tables
     already committed by a run over the same inputs are kept, as long as the
     cleaned table they were built from is still current.
@@ -106,7 +106,7 @@ def refresh(spark: SparkSession, raw: DataFrame, lookup: DataFrame, store: Table
 
     stored_cleaned = cleaned_table.read()
     builders = Q.build_summaries(raw, stored_cleaned, lookup)
-    for name in Q.SUMMARY_NAMES:
+    for name in summaries or Q.SUMMARY_NAMES:
         table = VersionedTable(store, name)
         tag = run if name in Q.RAW_READERS else cleaned_version
         done = table.latest() if resume else None

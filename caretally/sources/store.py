@@ -8,6 +8,9 @@ the write itself (no second scan).  Nothing is ever overwritten or deleted:
 a table that changes gets a new version folder and a commit record
 (:class:`VersionedTable`, :class:`PartitionedTable`).
 
+A store with a ``database`` also gives each versioned table a name in SQL: every
+commit points the view ``database.table`` at the version just committed.
+
 The default store lives under the session's warehouse folder
 (``spark.sql.warehouse.dir``) unless ``spark.caretally.warehouse`` names
 another shared folder.  Checkpoints go to the folder the cluster names in
@@ -59,14 +62,21 @@ class TableStore:
 
     spark: SparkSession
     root: str
+    database: str | None = None
 
     @classmethod
-    def default(cls, spark: SparkSession, namespace: str | None = None) -> "TableStore":
+    def default(cls, spark: SparkSession, namespace: str | None = None,
+                database: str | None = None) -> "TableStore":
         root = warehouse_root(spark)
-        return cls(spark, f"{root}/{namespace}" if namespace else root)
+        return cls(spark, f"{root}/{namespace}" if namespace else root, database)
 
     def child(self, namespace: str) -> "TableStore":
-        return TableStore(self.spark, f"{self.root}/{namespace}")
+        return TableStore(self.spark, f"{self.root}/{namespace}", self.database)
+
+    def name_tables(self, names: list[str]) -> None:
+        """Name stored tables in SQL again, for a session whose catalog does not know them."""
+        for name in names:
+            self.table(name).name_in_sql()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -113,9 +123,15 @@ COMMIT_LOG_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("rows", T.LongType()),
     T.StructField("tag", T.StringType()),
+    T.StructField("text_keys", T.StringType()),
     T.StructField("committed_at", T.TimestampType()),
 ])
 
+# A folder name cannot tell an empty text from NULL.  Tables partitioned by a text column
+# keep it under this prefix, with a mark in front of every value that is not NULL.
+_TEXT_KEY = "text_"
+_MARK = "="
+
 
 def _read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     """A commit log, or None before the first commit; any other failure to read it is raised."""
@@ -169,8 +185,12 @@ class VersionedTable:
         """
         version = time.time_ns()
         folder = f"{self.name}/v{version}-{uuid.uuid4().hex[:8]}"
-        rows = self.store.write(df, folder, partition_by=partition_by)
-        self._record(version, self.store.path(folder), rows, tag)
+        keys = [c for c in partition_by or [] if isinstance(df.schema[c].dataType, T.StringType)]
+        for c in keys:
+            df = df.withColumn(c, F.concat(F.lit(_MARK), c)).withColumnRenamed(c, _TEXT_KEY + c)
+        rows = self.store.write(df, folder, partition_by=[
+            _TEXT_KEY + c if c in keys else c for c in partition_by or []])
+        self._record(version, self.store.path(folder), rows, tag, keys)
         return rows
 
     def adopt(self, path: str, tag: str | None = None) -> int:
@@ -179,15 +199,33 @@ class VersionedTable:
         self._record(time.time_ns(), path, rows, tag)
         return rows
 
-    def _record(self, version: int, path: str, rows: int, tag: str | None) -> None:
+    def _record(self, version: int, path: str, rows: int, tag: str | None,
+                text_keys: list[str] | None = None) -> None:
         """Make the data in ``path`` (one folder to a line) the current version."""
         spark = self.store.spark
+        keys = ",".join(text_keys or []) or None
         record = spark.createDataFrame(
-            [(version, path, rows, tag)],
-            "version long, path string, rows long, tag string"
+            [(version, path, rows, tag, keys)],
+            "version long, path string, rows long, tag string, text_keys string"
         ).withColumn("committed_at", F.current_timestamp())
         record.coalesce(1).write.mode("append").parquet(self.log_path)
-        self._committed = {"version": version, "path": path, "rows": rows, "tag": tag}
+        self._committed = {"version": version, "path": path, "rows": rows, "tag": tag,
+                           "text_keys": keys}
+        if self.store.database:
+            self.name_in_sql()
+
+    def name_in_sql(self) -> None:
+        """Point the view ``database.name`` at the current version, in one step."""
+        spark, last = self.store.spark, self._current()
+        keys = last["text_keys"].split(",") if last["text_keys"] else []
+        columns = [c.removeprefix(_TEXT_KEY) if c.removeprefix(_TEXT_KEY) in keys else c
+                   for c in spark.read.parquet(*last["path"].split("\n")).columns]
+        listed = ", ".join(f"substring(`{_TEXT_KEY}{c}`, {len(_MARK) + 1}) AS `{c}`"
+                           if c in keys else f"`{c}`" for c in columns)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.store.database}`")
+        spark.sql(f"CREATE OR REPLACE VIEW `{self.store.database}`.`{self.name}` AS "
+                  + " UNION ALL ".join(f"SELECT {listed} FROM parquet.`{path}`"
+                                       for path in last["path"].split("\n")))
 
     def append(self, df: DataFrame) -> int:
         """Commit a version that adds ``df``'s rows in a folder of its own; returns rows added.
@@ -198,6 +236,8 @@ class VersionedTable:
         last = self._committed or self.latest()
         if last is None:
             return self.commit(df, tag="append")
+        if last["text_keys"]:
+            raise ValueError(f"table {self.name} is partitioned; commit it as a whole")
         version = time.time_ns()
         folder = f"{self.name}/v{version}-{uuid.uuid4().hex[:8]}"
         rows = self.store.write(df, folder)
@@ -205,14 +245,25 @@ class VersionedTable:
                      "append")
         return rows
 
-    def read(self, schema: T.StructType | None = None) -> DataFrame:
+    def _current(self):
         last = self._committed or self.latest()
         if last is None:
             raise FileNotFoundError(f"table {self.name} has no committed version")
+        return last
+
+    def read(self, schema: T.StructType | None = None) -> DataFrame:
+        """The current version; with ``schema``, its columns in that order."""
+        last = self._current()
+        keys = last["text_keys"].split(",") if last["text_keys"] else []
         reader = self.store.spark.read
         if schema is not None:
-            reader = reader.schema(schema)
+            reader = reader.schema(T.StructType([
+                T.StructField(_TEXT_KEY + f.name, f.dataType) if f.name in keys else f
+                for f in schema.fields]))
         df = reader.parquet(*last["path"].split("\n"))
+        # An expression of the partition column alone, so a filter on it still picks folders.
+        df = df.withColumns({_TEXT_KEY + c: F.substring(_TEXT_KEY + c, len(_MARK) + 1, 1 << 30)
+                             for c in keys}).withColumnsRenamed({_TEXT_KEY + c: c for c in keys})
         if schema is not None:
             df = df.select(*[F.col(f.name) for f in schema.fields])
         return df

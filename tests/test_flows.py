@@ -187,7 +187,21 @@ def test_year_partitions_keep_year_type_and_position(spark, sf001):
     assert_same_rows([p for p in parts if p[0] == "hospital_subtypes"], expected, "partitions")
     one_year = store.table("hospital_subtypes").read(schema=subtypes.schema).where("year = '2021'")
     plan = one_year._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(year" in plan
+    assert "year" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_an_empty_year_and_a_missing_one_come_back_as_stored(spark, scratch_dir):
+    # Made-up years, some of them empty or missing.
+    df = spark.createDataFrame([("", 1), (None, 2), ("2021", 3), ("=a/b", 4), ("2021", 5)],
+                               "year string, n int").select("n", "year")
+    parts = flows.store_year_partitioned(TableStore(spark, scratch_dir, "years_case"),
+                                         {"reports_by_state": df})
+    assert_same_rows(spark_rows(parts), [("reports_by_state", y, n) for y, n in
+                                         [("", 1), (None, 1), ("2021", 2), ("=a/b", 1)]], "parts")
+    table = TableStore(spark, scratch_dir).table("reports_by_state")
+    assert_same_rows(spark_rows(table.read(df.schema)), spark_rows(df), "read back")
+    assert_same_rows(spark_rows(spark.sql("SELECT n, year FROM years_case.reports_by_state")),
+                     spark_rows(df), "in SQL")
 
 
 def test_landed_files_read_back_as_numbered_lines(spark, odd, scratch_dir):
