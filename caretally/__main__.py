@@ -19,6 +19,7 @@ MODULES = [
     "caretally.plans.cleaning", "caretally.plans.summaries", "caretally.plans.audits",
     "caretally.plans.capacity", "caretally.plans.covid_trends", "caretally.plans.reporting",
     "caretally.plans.resubmissions", "caretally.plans.flows", "caretally.plans.models",
+    "caretally.plans.dashboard", "caretally.plans.hospitals",
     "caretally.streaming.jobs",
 ]
 

@@ -22,10 +22,13 @@ from caretally.operators.filters import reported, reported_value
 from caretally.operators.series import exponential_smoothing, value_days_before
 from caretally.plans import common
 from caretally.plans.cleaning import CLEANED_REPORTS_EXACT_CTE
+from caretally.sources.store import checkpoint_root
 
 SMOOTHING_ALPHA = 0.3
 TOP_HOSPITALS = 10
 FORECAST_WEEKS = 4
+MAX_LAG_WEEKS = 8
+MIN_LAG_PAIRS = 52
 
 
 def weekly_covid(cleaned: DataFrame) -> DataFrame:
@@ -133,6 +136,47 @@ def exponential_smoothing_by_state(weekly: DataFrame, alpha: float = SMOOTHING_A
                                                     "smoothed")
 
 
+def state_wave_lags(weekly: DataFrame, reach: int = MAX_LAG_WEEKS,
+                    least_weeks: int = MIN_LAG_PAIRS) -> DataFrame:
+    """By how many weeks one state's series runs ahead of another's, for each pair of states.
+
+    Every lag of at most ``reach`` weeks pairs the totals of both states; the lag with
+    the highest Pearson correlation wins, of equals the one nearest 0, then the negative
+    one.  A positive lag means that ``state_b`` follows ``state_a``.  Lags with fewer
+    than ``least_weeks`` pairs or a constant side don't count.
+
+    The correlation comes from sums that tasks add up.  Totals are first set against
+    their state's mean and spread, so the sums stay exact enough at any scale.
+    """
+    state = Window.partitionBy(S.STATE)
+    mean, spread = F.avg("weekly").over(state), F.stddev_pop("weekly").over(state)
+    level = F.when(spread > 0, (F.col("weekly") - mean) / spread).otherwise(0.0)
+    series = weekly.select(S.STATE, F.col(S.COLLECTION_WEEK).alias("week"), level.alias("level"),
+                           "weekly").checkpoint()
+    lags = F.explode(F.sequence(F.lit(-reach), F.lit(reach)))
+    a = (series.select(F.col(S.STATE).alias("state_a"), "week", F.col("level").alias("x"),
+                       F.col("weekly").alias("raw_x"), lags.alias("lag_weeks"))
+         .withColumn("week", F.date_add("week", F.col("lag_weeks") * 7)))
+    b = series.select(F.col(S.STATE).alias("state_b"), "week", F.col("level").alias("y"),
+                      F.col("weekly").alias("raw_y"))
+    x, y, n = F.col("x"), F.col("y"), F.count(F.lit(1))
+    sums = (a.join(b, "week").where("state_a < state_b").groupBy("state_a", "state_b", "lag_weeks")
+            .agg(n.alias("weeks"), (F.sum(x * y) - F.sum(x) * F.sum(y) / n).alias("xy"),
+                 (F.sum(x * x) - F.sum(x) * F.sum(x) / n).alias("xx"),
+                 (F.sum(y * y) - F.sum(y) * F.sum(y) / n).alias("yy"),
+                 ((F.min("raw_x") < F.max("raw_x")) & (F.min("raw_y") < F.max("raw_y")))
+                 .alias("varies")))
+    found = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("xy") / F.sqrt(
+        F.col("xx") * F.col("yy"))))
+    counted = (sums.where((F.col("weeks") >= least_weeks) & F.col("varies"))
+               .withColumn("correlation", found))
+    # Equal correlations differ in their last digits; they are compared without those.
+    order = F.struct(F.round("correlation", 12), -F.abs("lag_weeks"), -F.col("lag_weeks"))
+    return (counted.groupBy("state_a", "state_b")
+            .agg(F.max_by(F.struct("lag_weeks", "correlation", "weeks"), order).alias("best"))
+            .select("state_a", "state_b", "best.*"))
+
+
 FORECAST_SCHEMA = T.StructType([
     T.StructField("state", T.StringType()),
     T.StructField("last_week", T.DateType()),
@@ -208,6 +252,11 @@ def _weekly(spark, data_dir):
                                              known_state=True))
 
 
+def run_state_wave_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    return state_wave_lags(_weekly(spark, data_dir))
+
+
 def run_national_weekly_covid_inpatients(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = common.cleaned_dated(spark, data_dir,
                                    [S.HOSPITAL_PK, S.ADULT_COVID_AVG, S.INPATIENT_BEDS_COVID])
@@ -387,3 +436,18 @@ SELECT year, month, vaccinated_doses, reports, hospitals,
          AS cumulative_doses
 FROM m
 """
+
+STATE_WAVE_LAGS_SQL = WEEKLY_COVID_CTE + """
+, lagged AS (
+  SELECT a.state AS state_a, b.state AS state_b, CAST(g.lag AS INTEGER) AS lag_weeks,
+         corr(a.weekly, b.weekly) AS correlation, count(*) AS weeks
+  FROM weekly a, range(-8, 9) g(lag), weekly b
+  WHERE a.state < b.state AND b.collection_week = a.collection_week + CAST(7 * g.lag AS INTEGER)
+  GROUP BY 1, 2, 3
+  HAVING count(*) >= 52 AND min(a.weekly) < max(a.weekly) AND min(b.weekly) < max(b.weekly)
+)
+SELECT state_a, state_b, lag_weeks, correlation, weeks
+FROM (SELECT *, row_number() OVER (PARTITION BY state_a, state_b ORDER BY
+               round(correlation, 12) DESC, abs(lag_weeks), lag_weeks) AS place FROM lagged)
+WHERE place = 1
+"""

@@ -3,6 +3,8 @@
 * :func:`ingest_extract_to_lake` parses landed CSV lines into typed report
   rows and stores them as the lake copy (replacing the previous copy), and
   records the over-long lines it rejected.
+* :func:`load_csv_folder` does the same for a folder of CSV files, splitting
+  large files among tasks.
 * :func:`load_raw_reports` appends the lake copy to the raw report table.
   Appending adds files to the table's current version; existing rows are
   never rewritten.
@@ -31,7 +33,7 @@ from caretally.operators.cleaning import EXACT, clean_reports
 from caretally.plans import common
 from caretally.plans import summaries as Q
 from caretally.sources import extracts, tables
-from caretally.sources.store import TableStore, VersionedTable
+from caretally.sources.store import TableStore, VersionedTable, checkpoint_root
 
 LAKE_EXTRACT = "lake_extract"
 REJECTED_LINES = "rejected_extract_lines"
@@ -53,6 +55,21 @@ def ingest_extract_to_lake(spark: SparkSession, lines: DataFrame, store: TableSt
     return store.table(LAKE_EXTRACT).read(schema=parsed.schema)
 
 
+def load_csv_folder(spark: SparkSession, path: str, store: TableStore) -> DataFrame:
+    """Store the lake copy of a folder of CSV extracts; return it with each row's ``source_file``.
+
+    The copy replaces the previous one.  Lines with more fields than their file's
+    header are left out and stored by file and line number.
+    """
+    checkpoint_root(spark)
+    folder = extracts.ExtractFolder(spark, path)
+    headers = folder.headers()
+    store.table(REJECTED_LINES).commit(folder.long_lines(headers))
+    reports = folder.reports(headers)
+    store.table(LAKE_EXTRACT).commit(reports)
+    return store.table(LAKE_EXTRACT).read(schema=reports.schema)
+
+
 def load_raw_reports(store: TableStore, lake: DataFrame) -> DataFrame:
     """Append the lake copy to the raw table (no de-duplication); return the raw table."""
     store.table(RAW_REPORTS).append(lake.select(*S.REPORT_COLUMNS))

@@ -11,7 +11,7 @@ order their columns differently.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,6 +52,14 @@ def file_headers(lines: DataFrame) -> DataFrame:
                     field_count(F.col("line")).alias("header_fields")))
 
 
+def _reason(line: Column, header: Column, fields: Column, header_fields: Column) -> Column:
+    """Why a line after the header is no proper report row; NULL if it is one."""
+    return (F.when(line == "", F.lit(EMPTY))
+            .when(line == header, F.lit(REPEATED_HEADER))
+            .when(fields < header_fields, F.lit(TOO_FEW_FIELDS))
+            .when(fields > header_fields, F.lit(TOO_MANY_FIELDS)))
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Attach each file's header and a rejection reason to every later line.
 
@@ -62,10 +70,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
             .join(broadcast_if_bounded(file_headers(lines)), "file_name", "inner"))
     fields = field_count(F.col("line"))
     header_fields = F.col("header_fields")
-    reason = (F.when(F.col("line") == "", F.lit(EMPTY))
-              .when(F.col("line") == F.col("header"), F.lit(REPEATED_HEADER))
-              .when(fields < header_fields, F.lit(TOO_FEW_FIELDS))
-              .when(fields > header_fields, F.lit(TOO_MANY_FIELDS)))
+    reason = _reason(F.col("line"), F.col("header"), fields, header_fields)
     return body.select("file_name", "line_no", "line", "header",
                        fields.alias("fields"), "header_fields", reason.alias("reason"))
 
@@ -91,20 +96,23 @@ def parse_report_lines(spark: SparkSession, lines: DataFrame,
     county code and the metrics become doubles (text that is no number is
     NULL); ``collection_week`` and the other descriptors stay text.
     """
-    columns = columns or S.REPORT_COLUMNS
-    headers = file_headers(lines)
+    return _typed_rows(classify_lines(lines), file_headers(lines), columns or S.REPORT_COLUMNS)
+
+
+def _typed_rows(classified: DataFrame, headers: DataFrame, columns: list[str],
+                file: str | None = None) -> DataFrame:
+    """Report rows of the proper and the short lines, after the file's name as ``file``."""
     # Header width decides how many fields to parse; headers are one row per file.
     widest = headers.agg(F.max("header_fields")).first()[0] or len(columns)
     width = max(int(widest), len(columns))
     names = broadcast_if_bounded(headers.select(
         "file_name", _fields(F.col("header"), width).alias("_names")))
-    kept = classify_lines(lines).where(F.col("reason").isNull() |
-                                       (F.col("reason") == TOO_FEW_FIELDS))
+    kept = classified.where(F.col("reason").isNull() | (F.col("reason") == TOO_FEW_FIELDS))
     parsed = (kept.join(names, "file_name")
-              .select(_fields(F.col("line"), width).alias("_fields"), "_names"))
+              .select("file_name", _fields(F.col("line"), width).alias("_fields"), "_names"))
     numeric = {f.name for f in S.RAW_REPORT_SCHEMA.fields
                if isinstance(f.dataType, T.DoubleType)}
-    out = []
+    out = [F.col("file_name").alias(file)] if file else []
     for c in columns:
         v = _field_value(F.col("_fields"), F.col("_names"), c)
         out.append((number_field(v) if c in numeric else v).alias(c))
@@ -130,3 +138,66 @@ def read_extract_files(spark: SparkSession, path: str) -> DataFrame:
                          F.posexplode(F.split(F.regexp_replace("value", r"\r?\n\z", ""),
                                               r"\r?\n")).alias("pos", "line"))
             .select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line"))
+
+
+class ExtractFolder:
+    """Landed CSV files in a folder, read in batch by as many tasks as their bytes ask for.
+
+    Spark splits a large file into blocks, whose readers know neither the header nor
+    their line numbers.  The header is the first line of the block at byte 0.  A data
+    line needs no more than that, since line 1 itself equals the header and is left out
+    as a copy of it.  Only the lines that are reported get numbers, from the number of
+    lines in the blocks before theirs.
+
+    Lines end at a line feed, with or without a carriage return before it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.lines = spark.read.option("lineSep", "\n").text(path).select(
+            F.col("_metadata.file_path").alias("path"),
+            # The name as it is, not as part of a URL, where a plus sign stands for itself.
+            F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+            .alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            # Ids rise by one from line to line of a block.
+            F.monotonically_increasing_id().alias("id"),
+            F.regexp_replace("value", r"\r\z", "").alias("line"))
+
+    def headers(self) -> DataFrame:
+        """One row per file with lines: its name, header line and number of header fields."""
+        first = (self.lines.where("block = 0").groupBy("path", "file_name")
+                 .agg(F.min_by("line", "id").alias("header")))
+        return first.withColumn("header_fields", field_count(F.col("header"))).checkpoint()
+
+    def classified(self, headers: DataFrame) -> DataFrame:
+        """Every line with its file's header and, unless it is a proper row, the reason."""
+        fields = field_count(F.col("line"))
+        return (self.lines.join(broadcast_if_bounded(headers.drop("file_name")), "path")
+                .withColumn("reason", _reason(F.col("line"), F.col("header"), fields,
+                                              F.col("header_fields"))))
+
+    def reports(self, headers: DataFrame, columns: list[str] | None = None) -> DataFrame:
+        """``source_file`` and the typed report columns of every data line."""
+        by_path = headers.drop("file_name").withColumnRenamed("path", "file_name")
+        lines = self.classified(headers).drop("file_name").withColumnRenamed("path", "file_name")
+        rows = _typed_rows(lines, by_path, columns or S.REPORT_COLUMNS, "path")
+        names = broadcast_if_bounded(headers.select("path", F.col("file_name").alias("source_file")))
+        return rows.join(names, "path").select("source_file", *(columns or S.REPORT_COLUMNS))
+
+    def long_lines(self, headers: DataFrame) -> DataFrame:
+        """``file_name`` and ``line_no`` of the lines with more fields than the header.
+
+        One job counts each block's lines and lists its long ones, so both see the same
+        blocks; the lines before a block are a running sum over its file's blocks.
+        """
+        long = F.when(F.col("reason") == TOO_MANY_FIELDS, F.col("id"))
+        blocks = (self.classified(headers).groupBy("path", "file_name", "block")
+                  .agg(F.count(F.lit(1)).alias("lines"), F.min("id").alias("first"),
+                       F.collect_list(long).alias("long")))
+        before = (Window.partitionBy("path").orderBy("block")
+                  .rowsBetween(Window.unboundedPreceding, -1))
+        return (blocks.withColumn("before", F.coalesce(F.sum("lines").over(before), F.lit(0)))
+                .select("file_name", "before", "first", F.explode("long").alias("id"))
+                .select("file_name", (F.col("before") + F.col("id") - F.col("first") + 1)
+                        .alias("line_no")))
