@@ -12,9 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A decimal number as identifiers are written: optional sign, digits, and an
-# optional fraction.  Exponents, letters and inner dashes (ZIP+4) do not match.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# A decimal number as identifiers are written: an optional sign and digits with at most
+# one point before, among or after them, maybe in white space.  Exponents, letters and
+# inner dashes (ZIP+4) do not match.  The group is the integer part, empty if the point
+# comes first.
+DECIMAL_TEXT = r"^\s*(?:([+-]?[0-9]+)\.?[0-9]*|[+-]?\.[0-9]+)\s*$"
 # A week as the publisher writes it: yyyy/MM/dd with two-digit month and day.
 WEEK_TEXT = r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$"
 WEEK_FORMAT = "yyyy/MM/dd"
@@ -57,7 +59,7 @@ def metro_flag(c: Column | str, source_type: T.DataType | None = None) -> Column
 
 
 def is_decimal_text(c: Column | str) -> Column:
-    """True when the text is an optional sign, digits and an optional fraction."""
+    """True when the text is a decimal number, such as ``12``, ``12.``, ``-.5`` or `` 1.5 ``."""
     return _col(c).rlike(DECIMAL_TEXT)
 
 
@@ -74,15 +76,20 @@ def integer_identifier(c: Column | str, source_type: T.DataType | None = None) -
         d = c.cast("double")
         return F.when((d >= _INT_MIN) & (d < _INT_MAX_EXCLUSIVE), d.try_cast("int"))
     text = c.cast("string")
-    return F.when(is_decimal_text(text),
-                  F.substring_index(text, ".", 1).try_cast("int"))
+    return F.when(is_decimal_text(text), _integer_part(text))
+
+
+def _integer_part(text: Column) -> Column:
+    """The integer part of a decimal number; NULL outside the int range."""
+    digits = F.regexp_extract(text, DECIMAL_TEXT, 1)
+    return F.when(digits == "", F.lit(0)).otherwise(digits.try_cast("int"))
 
 
 def identifier_fails(c: Column | str) -> Column:
     """True for non-NULL identifier text that :func:`integer_identifier` turns into NULL."""
     c = _col(c)
     return c.isNotNull() & (~is_decimal_text(c) |
-                            F.substring_index(c, ".", 1).try_cast("int").isNull())
+                            _integer_part(c).isNull())
 
 
 def metric_float(c: Column | str, source_type: T.DataType | None = None) -> Column:

@@ -17,8 +17,8 @@ Metric roles are fixed from the column order before anything is dropped.
 
 All statistics for a table (NULL counts of every column and the median
 sketches of every metric) come from a single aggregation pass; the exact
-median adds one pass over the values near the median.  Only one row of
-statistics per pass reaches the Spark driver, and the cleaned table is a single
+median adds one pass that counts the values of every metric.  Only one row of
+statistics per metric reaches the Spark driver, and the cleaned table is a single
 projection of literals over the typed scan, so Catalyst still prunes columns
 and pushes filters of a downstream summary into the Parquet scan.
 """
@@ -102,8 +102,6 @@ def cleaning_statistics(typed: DataFrame, metrics: list[str], columns: list[str]
     aggs += [F.count(F.col(c)).alias(f"nn__{c}") for c in columns]
     if median == APPROX:
         aggs += M.approx_median_exprs(values)
-    else:
-        aggs += M.bracket_exprs(values)
     row = typed.agg(*aggs).first()
     stats = CleaningStats(int(row["__rows"]), {c: int(row[f"nn__{c}"]) for c in columns},
                           wanted_metrics)
@@ -114,9 +112,7 @@ def cleaning_statistics(typed: DataFrame, metrics: list[str], columns: list[str]
     if median == APPROX:
         stats.medians = {m: row[f"median__{m}"] for m in kept_metrics}
     else:
-        brackets = M.brackets_from_row(row, kept_metrics)
-        kept_values = {m: values[m] for m in kept_metrics}
-        stats.medians = M.lower_medians_from_brackets(typed, kept_values, brackets)
+        stats.medians = M.lower_medians(typed, {m: values[m] for m in kept_metrics})
     return stats
 
 

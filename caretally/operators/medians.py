@@ -1,260 +1,53 @@
-"""Column medians for sentinel imputation, approximate and exact.
+"""Medians of columns and groups, approximate and exact.
 
-The *lower median* of ``n`` values is the value of rank ``k = ceil(n / 2)``
-in ascending order: the smallest ``v`` with at least half the values ``<= v``.
+The *lower median* of ``n`` values is the value of rank ``ceil(n / 2)`` in
+ascending order: the smallest ``v`` with at least half the values ``<= v``.
 It is always an existing value, never an interpolation.
 
-* :func:`approx_medians` is one aggregation pass of Spark's
-  ``percentile_approx`` sketch for all columns at once (rank error at most
-  ``n / accuracy``).  Sketches merge map-side, so the pass costs a scan and a
-  tiny final merge.
+* :func:`approx_median_exprs` are aggregates of Spark's ``percentile_approx`` sketch
+  (rank error at most ``n / accuracy``), for one pass over all columns.
 
-* :func:`lower_medians` is exact without holding a column in memory.  A first
-  pass (shared with other statistics) sketches a narrow bracket ``[lo, hi]``
-  around rank ``k``.  A second pass keeps only values inside the bracket,
-  counts each distinct value (map-side combined) and one per-column running
-  count over those few candidates, seeded with the number of values below
-  ``lo``, finds the value where the running count reaches ``k``.  If the
-  sketch ever missed, the same step runs unbracketed over the column's
-  distinct values.  Only one row per column reaches the Spark driver.
+* :func:`grouped_lower_median` and :func:`lower_medians` are exact, and take the same
+  steps whatever the number of values or their distribution.  Equal values are counted
+  together, in each task first, so a frequent value is one row.  The counts are cut
+  into slices of the values' order and summed up along it, so no task holds a whole
+  group; the median is the first value whose sum reaches half.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretally.operators.sizing import broadcast_if_bounded
+from caretally.operators.running import running_total
 
 # Sketch accuracy of the project's approximate median: rank error <= n / 10,000.
 APPROX_ACCURACY = 10_000
-# Bracket sketch used by the exact median; its half-width in rank fraction.
-BRACKET_ACCURACY = 10_000
-BRACKET_HALF_WIDTH = 4.0 / BRACKET_ACCURACY
 
 
 def approx_median_exprs(values: dict[str, Column], accuracy: int = APPROX_ACCURACY) -> list[Column]:
-    """Aggregate expressions ``median__<name>`` for :func:`approx_medians`."""
+    """Aggregate expressions ``median__<name>``, the approximate lower medians."""
     return [F.percentile_approx(v, 0.5, accuracy).alias(f"median__{n}")
             for n, v in values.items()]
 
 
-def approx_medians(df: DataFrame, values: dict[str, Column],
-                   accuracy: int = APPROX_ACCURACY) -> dict[str, float | None]:
-    """Approximate lower median of each expression, in one pass."""
-    if not values:
-        return {}
-    row = df.agg(*approx_median_exprs(values, accuracy)).first()
-    return {n: row[f"median__{n}"] for n in values}
-
-
-@dataclass
-class Bracket:
-    n: int
-    lo: float | None
-    hi: float | None
-    settled: bool = False
-
-
-def bracket_exprs(values: dict[str, Column]) -> list[Column]:
-    """Aggregate expressions for the first pass of :func:`lower_medians`."""
-    qs = [max(0.0, 0.5 - BRACKET_HALF_WIDTH), min(1.0, 0.5 + BRACKET_HALF_WIDTH)]
-    out = []
-    for n, v in values.items():
-        out.append(F.count(v).alias(f"n__{n}"))
-        out.append(F.percentile_approx(v, qs, BRACKET_ACCURACY).alias(f"br__{n}"))
-    return out
-
-
-def brackets_from_row(row, names) -> dict[str, Bracket]:
-    out = {}
-    for n in names:
-        br = row[f"br__{n}"]
-        out[n] = Bracket(int(row[f"n__{n}"]), br[0] if br else None, br[1] if br else None)
-    return out
-
-
-def _select_ranked(df: DataFrame, values: dict[str, Column],
-                   brackets: dict[str, Bracket], bounded: bool) -> dict[str, float | None]:
-    """Value of rank ceil(n/2) per column, counting only inside the bracket."""
-    cells = []
-    for name, v in values.items():
-        b = brackets[name]
-        if b.n == 0:
-            continue
-        if bounded:
-            below = v < F.lit(b.lo)
-            inside = (v >= F.lit(b.lo)) & (v <= F.lit(b.hi))
-            # Values below the bracket collapse to one NULL-valued cell.
-            cell = F.when(below, F.struct(F.lit(name).alias("c"), F.lit(None).cast("double").alias("v"))) \
-                    .when(inside, F.struct(F.lit(name).alias("c"), v.cast("double").alias("v")))
-        else:
-            cell = F.when(v.isNotNull(), F.struct(F.lit(name).alias("c"), v.cast("double").alias("v")))
-        cells.append(cell)
-    if not cells:
-        return {n: None for n in values}
-    freq = (df.select(F.explode(F.array(*cells)).alias("cell"))
-            .where(F.col("cell").isNotNull())
-            .groupBy(F.col("cell.c").alias("c"), F.col("cell.v").alias("v"))
-            .agg(F.count(F.lit(1)).alias("cnt")))
-    target = F.create_map(*[x for n in values if brackets[n].n > 0
-                            for x in (F.lit(n), F.lit((brackets[n].n + 1) // 2))])
-    w = (Window.partitionBy("c").orderBy(F.col("v").asc_nulls_first())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    reached = (freq.withColumn("running", F.sum("cnt").over(w))
-               .withColumn("k", target[F.col("c")])
-               .where(F.col("running") >= F.col("k"))
-               .groupBy("c")
-               .agg(F.min_by(F.struct(F.col("v").isNull().alias("below"), F.col("v")),
-                             F.col("running")).alias("hit")))
-    found = {r["c"]: r["hit"] for r in reached.collect()}
-    out = {}
-    for n in values:
-        if brackets[n].n == 0:
-            out[n] = None
-            continue
-        hit = found.get(n)
-        out[n] = None if hit is None or hit["below"] else hit["v"]
-    return out
-
-
-# Candidates per column the final selection may sort; wider brackets are
-# narrowed by re-sketching the values inside them first.
-MAX_CANDIDATES = 5_000_000
-MAX_NARROWING_ROUNDS = 6
-
-
-def _narrow(df: DataFrame, values: dict[str, Column], brackets: dict[str, Bracket],
-            max_candidates: int) -> dict[str, Bracket]:
-    """Shrink brackets until each holds at most ``max_candidates`` values.
-
-    One pass counts the values below and inside each wide bracket; a second
-    sketches only the inside values around the rank the median has among
-    them.  Each round cuts the candidates by about the sketch's accuracy
-    factor, so a trillion-row column needs two rounds.
-    """
-    brackets = dict(brackets)
-    for _ in range(MAX_NARROWING_ROUNDS):
-        wide = [n for n, b in brackets.items()
-                if b.n > 0 and b.lo is not None and 2 * BRACKET_HALF_WIDTH * b.n > max_candidates
-                and not b.settled]
-        if not wide:
-            break
-        counts = df.agg(*[x for n in wide for x in (
-            F.count_if(values[n] < F.lit(brackets[n].lo)).alias(f"below__{n}"),
-            F.count_if((values[n] >= F.lit(brackets[n].lo)) & (values[n] <= F.lit(brackets[n].hi)))
-            .alias(f"inside__{n}"))]).first()
-        sketches = []
-        for n in wide:
-            b = brackets[n]
-            below, inside = counts[f"below__{n}"], counts[f"inside__{n}"]
-            k = (b.n + 1) // 2
-            if inside <= max_candidates or not (below < k <= below + inside):
-                b.settled = True
-                continue
-            q = (k - below) / inside
-            qs = [max(0.0, q - BRACKET_HALF_WIDTH), min(1.0, q + BRACKET_HALF_WIDTH)]
-            inner = F.when((values[n] >= F.lit(b.lo)) & (values[n] <= F.lit(b.hi)), values[n])
-            sketches.append((n, F.percentile_approx(inner, qs, BRACKET_ACCURACY).alias(f"br__{n}"),
-                             inside))
-        if not sketches:
-            break
-        row = df.agg(*[e for _, e, _ in sketches]).first()
-        for n, _, inside in sketches:
-            lo, hi = row[f"br__{n}"]
-            old = brackets[n]
-            nb = Bracket(old.n, lo, hi)
-            # Keep the estimate of candidates in step with the narrower bracket.
-            if 2 * BRACKET_HALF_WIDTH * inside <= max_candidates:
-                nb.settled = True
-            brackets[n] = nb
-    return brackets
-
-
-def lower_medians_from_brackets(df: DataFrame, values: dict[str, Column],
-                                brackets: dict[str, Bracket],
-                                max_candidates: int = MAX_CANDIDATES) -> dict[str, float | None]:
-    """Selection pass of the exact median, given first-pass brackets.
-
-    Brackets whose population could exceed ``max_candidates`` are narrowed
-    first; a bracket that misses the median (a sketch outside its error
-    bound) falls back to an unbracketed count over the column's values.
-    """
-    brackets = _narrow(df, values, brackets, max_candidates)
-    result = _select_ranked(df, values, brackets, bounded=True)
-    missed = {n: v for n, v in values.items() if brackets[n].n > 0 and result[n] is None}
-    if missed:
-        result.update(_select_ranked(df, missed, brackets, bounded=False))
-    return result
+def grouped_lower_median(df: DataFrame, keys: list[str], value: Column | str,
+                         output: str = "median") -> DataFrame:
+    """Exact lower median of ``value`` per group of ``keys`` (NULL values skipped)."""
+    v = F.col(value) if isinstance(value, str) else value
+    counted = (df.select(*keys, v.alias("_value")).where(F.col("_value").isNotNull())
+               .groupBy(*keys, "_value").agg(F.count(F.lit(1)).alias("_count")))
+    ranked = running_total(counted, keys, ["_value"], "_count", "_reached", total="_all")
+    return (ranked.where(F.col("_reached") * 2 >= F.col("_all"))
+            .groupBy(*keys).agg(F.min("_value").alias(output)))
 
 
 def lower_medians(df: DataFrame, values: dict[str, Column]) -> dict[str, float | None]:
-    """Exact lower median of each expression (NULLs skipped); two passes."""
+    """Exact lower median of each expression (NULLs skipped; None without values)."""
     if not values:
         return {}
-    row = df.agg(*bracket_exprs(values)).first()
-    return lower_medians_from_brackets(df, values, brackets_from_row(row, values))
-
-
-def _grouped_full(base: DataFrame, keys: list[str], output: str) -> DataFrame:
-    """Exact grouped lower median by a running count over each group's distinct values."""
-    freq = base.groupBy(*keys, "__v").agg(F.count(F.lit(1)).alias("__c"))
-    group = Window.partitionBy(*keys)
-    running = group.orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (freq.withColumn("__run", F.sum("__c").over(running))
-              .withColumn("__n", F.sum("__c").over(group)))
-    return (ranked.where(F.col("__run") * 2 >= F.col("__n"))
-            .groupBy(*keys).agg(F.min("__v").alias(output)))
-
-
-# Groups with at most this many values are ranked directly; larger (hot)
-# groups are bracketed by a sketch first.
-GROUP_FULL_LIMIT = 1_000_000
-
-
-def grouped_lower_median(df: DataFrame, keys: list[str], value: Column | str,
-                         output: str = "median",
-                         full_limit: int = GROUP_FULL_LIMIT) -> DataFrame:
-    """Exact lower median of ``value`` per group of ``keys`` (NULLs skipped).
-
-    Groups of at most ``full_limit`` values are ranked directly: their
-    values are counted per distinct value (combined map-side) and a running
-    count picks rank ceil(n/2).  A larger group (say one hospital id holding
-    a third of all rows) is first bracketed by a sketch around that rank;
-    it then counts its values below the bracket and ranks only the distinct
-    values inside it, so it never sorts more than a sliver in one task.  A
-    hot group whose bracket missed is finished by the direct method.  The
-    per-group tables are broadcast only when their size is proven small.
-    """
-    v = F.col(value) if isinstance(value, str) else value
-    base = df.select(*keys, v.alias("__v")).where(F.col("__v").isNotNull())
-    sizes = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    hot = sizes.where(F.col("__n") > full_limit)
-    if hot.limit(1).count() == 0:
-        return _grouped_full(base, keys, output)
-    hot = broadcast_if_bounded(hot)
-    plain = _grouped_full(base.join(hot.select(*keys), keys, "left_anti"), keys, output)
-    hot_rows = base.join(hot.select(*keys), keys, "left_semi")
-    qs = [max(0.0, 0.5 - BRACKET_HALF_WIDTH), min(1.0, 0.5 + BRACKET_HALF_WIDTH)]
-    stats = hot_rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("__n"),
-        F.percentile_approx("__v", qs, BRACKET_ACCURACY).alias("__br"))
-    stats = broadcast_if_bounded(stats.select(
-        *keys, "__n", F.col("__br")[0].alias("__lo"), F.col("__br")[1].alias("__hi")))
-    joined = hot_rows.join(stats, keys)
-    below = F.col("__v") < F.col("__lo")
-    inside = (F.col("__v") >= F.col("__lo")) & (F.col("__v") <= F.col("__hi"))
-    cells = (joined.where(below | inside)
-             .select(*keys, "__n", F.when(inside, F.col("__v")).alias("__v")))
-    freq = cells.groupBy(*keys, "__n", "__v").agg(F.count(F.lit(1)).alias("__c"))
-    running = (Window.partitionBy(*keys).orderBy(F.col("__v").asc_nulls_first())
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = freq.withColumn("__run", F.sum("__c").over(running))
-    hit = (ranked.where(F.col("__run") * 2 >= F.col("__n"))
-           .groupBy(*keys).agg(F.min_by("__v", "__run").alias(output)))
-    found = hit.where(F.col(output).isNotNull())
-    missed = stats.select(*keys).join(found.select(*keys), keys, "left_anti")
-    rest = _grouped_full(hot_rows.join(missed, keys, "left_semi"), keys, output)
-    return plain.unionByName(found).unionByName(rest)
+    cells = F.explode(F.array(*[F.struct(F.lit(n).alias("name"), v.cast("double").alias("value"))
+                                for n, v in values.items()]))
+    rows = grouped_lower_median(df.select(cells.alias("cell")).select("cell.*"), ["name"], "value")
+    found = dict(rows.collect())
+    return {n: found.get(n) for n in values}

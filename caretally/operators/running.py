@@ -9,9 +9,10 @@ as a two-level prefix sum:
    contiguous, similarly sized slices of the global order and tag each row
    with its slice;
 2. take the running sum inside each (partition key, slice) piece;
-3. total each piece (a tiny table, at most slices + partition keys rows),
-   and prefix-sum those totals per partition key to get each piece's offset;
-4. add the broadcast offsets back.
+3. total each piece, and prefix-sum those totals per partition key to get each
+   piece's offset;
+4. add the offsets back where a key spans several slices.  A slice border cuts one
+   key at most, so these are at most two rows per slice, and are broadcast.
 
 The sliced rows are checkpointed once (to the cluster's checkpoint folder),
 so steps 2-4 see one fixed slice assignment.
@@ -28,7 +29,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caretally.operators.sizing import broadcast_if_bounded
 from caretally.sources.store import checkpoint_root
 
 
@@ -37,12 +37,13 @@ def _sort_keys(cols: list[str]) -> list[Column]:
 
 
 def running_total(df: DataFrame, partition_by: list[str], order_by: list[str], value: str,
-                  output: str, slices: int | None = None) -> DataFrame:
+                  output: str, slices: int | None = None, total: str | None = None) -> DataFrame:
     """``df`` with ``output`` = sum of ``value`` over the rows up to this one.
 
     Order is ascending with NULLs first on ``order_by`` within each
-    ``partition_by`` group (NULL keys form a group).  ``slices`` defaults to
-    the session's shuffle partition count.
+    ``partition_by`` group (NULL keys form a group).  ``total`` names a further
+    column with the group's whole sum.  ``slices`` defaults to the session's
+    shuffle partition count.
     """
     spark = df.sparkSession
     if slices is None:
@@ -50,27 +51,37 @@ def running_total(df: DataFrame, partition_by: list[str], order_by: list[str], v
     keys = partition_by + order_by
     sliced = (df.repartitionByRange(slices, *_sort_keys(keys))
               .withColumn("__slice", F.spark_partition_id()))
-    local_w = (Window.partitionBy(*partition_by, "__slice").orderBy(*_sort_keys(order_by))
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    piece = Window.partitionBy(*partition_by, "__slice").orderBy(*_sort_keys(order_by))
+    upto = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # Slice ids come from one range partitioning; checkpointing the sliced rows
     # fixes them for both uses below (and for any recomputation after a lost
     # executor), instead of sampling the range boundaries twice.
     checkpoint_root(spark)
-    local = sliced.withColumn("__local", F.sum(value).over(local_w)).checkpoint()
-    totals = local.groupBy(*partition_by, "__slice").agg(F.sum(value).alias("__piece"))
-    offset_w = (Window.partitionBy(*partition_by).orderBy("__slice")
-                .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.withColumn("__offset", F.coalesce(F.sum("__piece").over(offset_w),
-                                                       F.lit(0).cast(totals.schema["__piece"].dataType)))
-    offsets = broadcast_if_bounded(offsets.select(
+    local = sliced.withColumn("__local", F.sum(value).over(upto))
+    if total:
+        local = local.withColumn("__whole", F.sum(value).over(whole))
+    local = local.checkpoint()
+    group = Window.partitionBy(*partition_by)
+    before = group.orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    split = (local.groupBy(*partition_by, "__slice").agg(F.sum(value).alias("__piece"))
+             .withColumns({"__offset": F.sum("__piece").over(before),
+                           "__sum": F.sum("__piece").over(group),
+                           "__pieces": F.count(F.lit(1)).over(group)})
+             .where("__pieces > 1"))
+    split = F.broadcast(split.select(
         *[F.col(c).alias(f"__o_{c}") for c in partition_by], F.col("__slice").alias("__o_slice"),
-        "__offset"))
+        "__offset", "__sum"))
     cond = reduce(lambda a, b: a & b,
-                  [local[c].eqNullSafe(offsets[f"__o_{c}"]) for c in partition_by],
-                  local["__slice"] == offsets["__o_slice"])
-    joined = local.join(offsets, cond, "inner")
-    return joined.select(*[local[c] for c in df.columns],
-                         (F.col("__local") + F.col("__offset")).alias(output))
+                  [local[c].eqNullSafe(split[f"__o_{c}"]) for c in partition_by],
+                  local["__slice"] == split["__o_slice"])
+    joined = local.join(split, cond, "left")
+    # Without an earlier piece, the local sum stands, NULL where no value came yet.
+    columns = [F.when(F.col("__offset").isNull(), F.col("__local")).otherwise(
+        F.col("__offset") + F.coalesce("__local", F.lit(0))).alias(output)]
+    if total:
+        columns.append(F.coalesce("__sum", "__whole").alias(total))
+    return joined.select(*[local[c] for c in df.columns], *columns)
 
 
 def running_total_window(df: DataFrame, partition_by: list[str], order_by: list[str],

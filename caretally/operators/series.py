@@ -7,12 +7,8 @@ whatever the size of the raw table.
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def value_days_before(df: DataFrame, keys: list[str], date: str, value: str, days: int,
@@ -38,46 +34,25 @@ def run_id(keys: list[str], date: str, step_days: int = 7) -> Column:
     return F.date_sub(F.col(date), (F.row_number().over(w) * step_days).cast("int"))
 
 
-# Largest power of ten the closed form may reach before falling back.
-_MAX_EXPONENT = 250
-
-
-def _smooth_groups(keys: list[str], order: str, value: str, alpha: float, output: str):
-    def smooth(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order).reset_index(drop=True)
-        out, prev = [], None
-        for v in pdf[value].astype(float):
-            prev = v if prev is None else alpha * v + (1 - alpha) * prev
-            out.append(prev)
-        pdf[output] = out
-        return pdf
-    return smooth
-
-
 def exponential_smoothing(df: DataFrame, keys: list[str], order: str, value: str, alpha: float,
                           output: str) -> DataFrame:
     """Simple exponential smoothing per series: s1 = v1, st = a*vt + (1-a)*s(t-1).
 
-    Uses the closed form st = (1-a)^t * sum_i c_i (1-a)^-i v_i (c_1 = 1, later
-    c_i = a) as one running-sum window per series, so no Python runs.  When
-    the longest series is long enough for (1-a)^-t to leave floating-point
-    range, the recursion runs per series in pandas instead (the input is one
-    row per series step, so a series is small).  Missing weeks are skipped:
+    Each series is one sorted array (it holds a row per step of history, not the
+    reports behind it), along which the recursion runs.  Missing weeks are skipped:
     each row is the next step.
     """
-    decay = 1.0 - alpha
-    if decay <= 0.0:
-        return df.withColumn(output, F.col(value).cast("double"))
-    longest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    if longest * -math.log10(decay) > _MAX_EXPONENT:
-        schema = T.StructType(df.schema.fields + [T.StructField(output, T.DoubleType())])
-        return df.groupBy(*keys).applyInPandas(
-            _smooth_groups(keys, order, value, alpha, output), schema)
-    w_rank = Window.partitionBy(*keys).orderBy(order)
-    w_run = w_rank.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    t = F.row_number().over(w_rank)
-    ranked = df.withColumn("__t", t.cast("double"))
-    coeff = F.when(F.col("__t") == 1, F.lit(1.0)).otherwise(F.lit(alpha))
-    term = coeff * F.pow(F.lit(decay), -F.col("__t")) * F.col(value)
-    return (ranked.withColumn(output, F.pow(F.lit(decay), F.col("__t")) * F.sum(term).over(w_run))
-            .drop("__t"))
+    names = [c for c in df.columns if c not in (*keys, order)]
+    series = df.groupBy(*keys).agg(F.array_sort(F.collect_list(
+        F.struct(order, *names))).alias("_steps"))
+    values = F.transform("_steps", lambda step: step[value].cast("double"))
+
+    def step(done: Column, v: Column) -> Column:
+        last = F.element_at(done, -1)
+        return F.concat(done, F.array(alpha * v + (1 - alpha) * last))
+
+    smoothed = F.aggregate(F.slice(values, 2, F.size(values)), F.slice(values, 1, 1), step)
+    rows = (series.withColumn("_smoothed", smoothed)
+            .select(*keys, F.posexplode("_steps").alias("_at", "_step"), "_smoothed"))
+    return rows.select(*[F.col(c) if c in keys else F.col(f"_step.{c}") for c in df.columns],
+                       F.get("_smoothed", F.col("_at")).alias(output))

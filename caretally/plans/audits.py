@@ -24,6 +24,7 @@ from caretally.functions.text import name_key
 from caretally.operators import states
 from caretally.operators.filters import reported
 from caretally.plans import common
+from caretally.plans.cleaning import integer_sql
 from caretally.sources.store import TableStore
 
 BAD_WEEK = "bad_week"
@@ -239,8 +240,7 @@ WITH cells AS (
 SELECT column_name, raw_value, count(*) AS row_count
 FROM cells
 WHERE raw_value IS NOT NULL
-  AND (NOT regexp_full_match(raw_value, '[+-]?[0-9]+(\\.[0-9]+)?')
-       OR TRY_CAST(split_part(raw_value, '.', 1) AS INTEGER) IS NULL)
+  AND """ + integer_sql("raw_value") + """ IS NULL
 GROUP BY 1, 2
 """
 

@@ -65,24 +65,20 @@ def metric_medians(raw: DataFrame) -> DataFrame:
 def exact_metric_medians(raw: DataFrame) -> DataFrame:
     """Exact lower median of each kept metric, with and without the sentinels.
 
-    Both medians of every column share one bracket pass (which also yields
-    the NULL fractions) and one selection pass.
+    One pass counts the NULLs, another finds both medians of every kept column.
     """
     spark = raw.sparkSession
     typed = C.type_reports(raw)
     metrics = S.metric_columns(raw)
+    row = typed.agg(F.count(F.lit(1)).alias("rows"),
+                    *[F.count(F.col(m)).alias(f"nn{i}") for i, m in enumerate(metrics)]).first()
+    kept = [i for i, m in enumerate(metrics) if row["rows"] == 0
+            or (row["rows"] - row[f"nn{i}"]) / row["rows"] <= C.DEFAULT_THRESHOLD]
     values = {}
-    for i, m in enumerate(metrics):
-        values[f"w{i}"] = F.col(m)
-        values[f"x{i}"] = F.when(F.col(m) != F.lit(S.SENTINEL), F.col(m))
-    row = typed.agg(F.count(F.lit(1)).alias("__rows"),
-                    *[F.count(F.col(m)).alias(f"nn{i}") for i, m in enumerate(metrics)],
-                    *M.bracket_exprs(values)).first()
-    n = row["__rows"]
-    kept = [i for i, m in enumerate(metrics)
-            if n == 0 or (n - row[f"nn{i}"]) / n <= C.DEFAULT_THRESHOLD]
-    wanted = {k: v for k, v in values.items() if int(k[1:]) in kept}
-    medians = M.lower_medians_from_brackets(typed, wanted, M.brackets_from_row(row, wanted))
+    for i in kept:
+        values[f"w{i}"] = F.col(metrics[i])
+        values[f"x{i}"] = F.when(F.col(metrics[i]) != F.lit(S.SENTINEL), F.col(metrics[i]))
+    medians = M.lower_medians(typed, values)
     rows = [(metrics[i], medians[f"w{i}"], medians[f"x{i}"]) for i in kept]
     schema = T.StructType([T.StructField("column_name", T.StringType()),
                            T.StructField("median_with_sentinels", T.DoubleType()),
@@ -107,6 +103,12 @@ def run_exact_metric_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 # column (sentinels included).  Summaries append their SELECT to it.
 # --------------------------------------------------------------------------
 
+def integer_sql(text: str) -> str:
+    """The integer part of a text that is a decimal number, else NULL."""
+    return (f"CASE WHEN regexp_full_match({text}, '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)\\s*')"
+            f" THEN TRY_CAST(trunc(TRY_CAST(trim({text}) AS DOUBLE)) AS INTEGER) END")
+
+
 _CLEANED_METRICS_SQL = [
     "total_beds_7_day_avg", "inpatient_beds_used_7_day_avg", "inpatient_beds_covid_7_day_avg",
     "adult_covid_patients_7_day_avg", "adult_covid_patients_7_day_sum",
@@ -118,8 +120,7 @@ _CLEANED_METRICS_SQL = [
 
 CLEANED_REPORTS_EXACT_CTE = (
     "WITH typed AS (\n  SELECT\n"
-    "    CASE WHEN regexp_full_match(hospital_pk, '[+-]?[0-9]+(\\.[0-9]+)?')\n"
-    "         THEN TRY_CAST(split_part(hospital_pk, '.', 1) AS INTEGER) END AS hospital_pk,\n"
+    f"    {integer_sql('hospital_pk')} AS hospital_pk,\n"
     "    CASE WHEN regexp_full_match(collection_week, '[0-9]{4}/[0-9]{2}/[0-9]{2}')\n"
     "         THEN CAST(try_strptime(collection_week, '%Y/%m/%d') AS DATE) END AS collection_week,\n"
     "    state, hospital_name, hospital_subtype,\n"
@@ -136,13 +137,11 @@ CLEANED_REPORTS_EXACT_CTE = (
 
 _TYPED_REPORTS_SQL = (
     "SELECT\n"
-    "    CASE WHEN regexp_full_match(hospital_pk, '[+-]?[0-9]+(\\.[0-9]+)?')\n"
-    "         THEN TRY_CAST(split_part(hospital_pk, '.', 1) AS INTEGER) END AS hospital_pk,\n"
+    f"    {integer_sql('hospital_pk')} AS hospital_pk,\n"
     "    CASE WHEN regexp_full_match(collection_week, '[0-9]{4}/[0-9]{2}/[0-9]{2}')\n"
     "         THEN CAST(try_strptime(collection_week, '%Y/%m/%d') AS DATE) END AS collection_week,\n"
     "    state, ccn, hospital_name, address, city,\n"
-    "    CASE WHEN regexp_full_match(zip, '[+-]?[0-9]+(\\.[0-9]+)?')\n"
-    "         THEN TRY_CAST(split_part(zip, '.', 1) AS INTEGER) END AS zip,\n"
+    f"    {integer_sql('zip')} AS zip,\n"
     "    hospital_subtype,\n"
     "    CASE WHEN fips_code >= -2147483648 AND fips_code < 2147483648\n"
     "         THEN CAST(trunc(fips_code) AS INTEGER) END AS fips_code,\n"

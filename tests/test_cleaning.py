@@ -112,14 +112,6 @@ def test_approx_medians_within_rank_error(spark, sf001):
         assert med in set(vals[lo - 1:hi]), c
 
 
-def test_bracketed_exact_median_falls_back_when_sketch_misses(spark):
-    df = spark.range(0, 1001).select(F.col("id").cast("double").alias("x"))
-    values = {"x": F.col("x")}
-    wrong = {"x": M.Bracket(1001, 900.0, 950.0)}
-    assert M.lower_medians_from_brackets(df, values, wrong) == {"x": 500.0}
-    assert M.lower_medians(df, values) == {"x": 500.0}
-
-
 def test_cleaned_table_matches_exact_reference(spark, sf001):
     cleaned = CL.run_clean_reports_exact(spark, sf001)
     assert cleaned.count() == common.raw_reports(spark, sf001).count()
@@ -139,23 +131,40 @@ def test_cleaned_keeps_row_count_and_order_of_columns(spark, odd, exclude):
     assert cleaned.columns == [c for c in raw.columns if c not in stats.dropped]
 
 
-def test_exact_median_narrows_wide_brackets(spark):
-    df = spark.range(0, 200_001).select(((F.col("id") * 7919) % 200_001).cast("double").alias("x"))
-    values = {"x": F.col("x")}
-    row = df.agg(*M.bracket_exprs(values)).first()
-    brackets = M.brackets_from_row(row, values)
-    # A tiny candidate limit forces narrowing rounds; the answer stays exact.
-    assert M.lower_medians_from_brackets(df, values, brackets, max_candidates=20) == {"x": 100_000.0}
-    narrowed = M._narrow(df, values, brackets, 20)
-    assert narrowed["x"].hi - narrowed["x"].lo < brackets["x"].hi - brackets["x"].lo
-
-
-def test_grouped_median_matches_full_count_with_a_hot_group(spark):
-    # Made-up groups: one hot group of 30,000 values and many small ones, with ties.
-    hot = spark.range(0, 30_000).select(F.lit("hot").alias("g"), ((F.col("id") * 37) % 1000).cast("double").alias("x"))
-    small = spark.range(0, 3_000).select((F.col("id") % 300).cast("string").alias("g"),
-                                         (F.col("id") % 7).cast("double").alias("x"))
+def _jobs(spark, work) -> int:
+    """How many Spark jobs ``work`` starts."""
+    group = f"count-{work}"
+    spark.sparkContext.setJobGroup(group, group)
+    work()
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return jobs
+
+
+def test_exact_medians_take_the_same_steps_for_any_distribution(spark):
+    # Made-up columns: all values distinct, one value dominating, few values, none.
+    df = spark.range(0, 20_001).select(
+        ((F.col("id") * 7919) % 20_001).cast("double").alias("distinct"),
+        F.when(F.col("id") % 10 < 9, -999999.0).otherwise(F.col("id")).alias("dominated"),
+        F.when(F.col("id") % 2 == 0, F.col("id") % 3).cast("double").alias("few"),
+        F.lit(None).cast("double").alias("none"))
+    found = {}
+    jobs = {c: _jobs(spark, lambda c=c: found.update(M.lower_medians(df, {c: F.col(c)})))
+            for c in df.columns}
+    assert found == {"distinct": 10_000.0, "dominated": -999999.0, "few": 1.0, "none": None}
+    assert jobs["distinct"] == jobs["dominated"] == jobs["few"]
+
+
+def test_grouped_median_with_a_hot_group(spark):
+    # Made-up groups: one hot group of 30,000 values, many small ones with ties, a NULL group.
+    hot = spark.range(0, 30_000).select(F.lit("hot").alias("g"),
+                                        ((F.col("id") * 37) % 29_989).cast("double").alias("x"))
+    small = spark.range(0, 3_000).select(
+        F.when(F.col("id") % 300 > 0, (F.col("id") % 300).cast("string")).alias("g"),
+        (F.col("id") % 7).cast("double").alias("x"))
     df = hot.unionByName(small)
-    got = dict(M.grouped_lower_median(df, ["g"], "x", "m", full_limit=1000).collect())
-    want = dict(M._grouped_full(df.select("g", F.col("x").alias("__v")), ["g"], "m").collect())
-    assert got == want and len(got) == 301
+    values = {}
+    for g, x in df.collect():
+        values.setdefault(g, []).append(x)
+    want = {g: sorted(v)[(len(v) + 1) // 2 - 1] for g, v in values.items()}
+    assert dict(M.grouped_lower_median(df, ["g"], "x", "m").collect()) == want

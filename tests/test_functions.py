@@ -31,11 +31,15 @@ def test_week_validation(spark):
 def test_identifier_failures(spark):
     # Made-up identifiers, malformed on purpose.
     df = spark.createDataFrame([("00501",), ("123.7",), ("12F34567",), ("12345-6789",), (None,),
-                                ("99999999999",), ("-4",)], "v string")
+                                ("99999999999",), ("-4",), ("12.",), (".5",), ("\t12 ",),
+                                ("-.5",), (".",), ("",), ("1.2.3",), ("1 2",), ("2147483647.9",),
+                                ("+7",)], "v string")
     got = [tuple(r) for r in df.select(casts.identifier_fails("v"),
                                        casts.integer_identifier("v")).collect()]
     assert got == [(False, 501), (False, 123), (True, None), (True, None), (False, None),
-                   (True, None), (False, -4)]
+                   (True, None), (False, -4), (False, 12), (False, 0), (False, 12), (False, 0),
+                   (True, None), (True, None), (True, None), (True, None), (False, 2147483647),
+                   (False, 7)]
 
 
 def test_name_key_ignores_case_and_spacing_but_not_accents(spark):
@@ -57,10 +61,10 @@ def test_metric_filters(spark):
     assert filters.having_complete(agg, ["s", "t"]).count() == 0
 
 
-def test_smoothing_closed_form_and_long_series_agree(spark):
+def test_smoothing_of_short_and_long_series(spark):
     from caretally.operators.series import exponential_smoothing
 
-    # Made-up series: one short and one long enough to need the grouped recursion.
+    # Made-up series: one short and one long.
     rows = [("a", i, float(i % 5)) for i in range(30)] + [("b", i, float(i % 3)) for i in range(400)]
     df = spark.createDataFrame(rows, "k string, t int, v double")
 

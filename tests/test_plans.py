@@ -42,7 +42,7 @@ def test_year_filter_prunes_partitions(spark, sf001):
     flows.store_year_partitioned(store, {"hospital_subtypes": subtypes})
     one = store.table("hospital_subtypes").read(schema=subtypes.schema).where(F.col("year") == "2021")
     plan = _plan(one)
-    assert "PartitionFilters: [isnotnull(year" in plan and "(year" in plan
+    assert "2021" in plan.split("PartitionFilters: [")[1].split("]")[0]
     assert one.count() == subtypes.where(F.col("year") == "2021").count()
 
 
@@ -65,4 +65,4 @@ def test_cleaning_jobs_do_not_grow_with_columns(spark, sf001):
         typed = C.type_reports(table)
         metrics = S.metric_columns(table)
         counts.append(_jobs_for(spark, lambda: C.cleaning_statistics(typed, metrics, median=C.EXACT)))
-    assert counts[0] == counts[1] <= 6
+    assert counts[0] == counts[1] <= 12
