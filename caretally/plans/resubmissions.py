@@ -8,14 +8,14 @@ arrival wins, ties going to the larger delivery id.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caretally import schema as S
 from caretally.functions import casts
 from caretally.operators import states
 from caretally.operators.cleaning import EXACT, clean_reports
-from caretally.operators.filters import reported_value
+from caretally.operators.filters import reported, reported_value
 from caretally.operators.versions import latest_per_key, upsert
 from caretally.plans import common
 from caretally.plans.cleaning import CLEANED_REPORTS_EXACT_CTE
@@ -113,20 +113,76 @@ def revision_impact_by_state(raw: DataFrame, resubmissions: DataFrame,
         *group, F.col("before").cast("double"), F.col("after").cast("double"))
 
 
+def covid_totals_as_known(raw: DataFrame, resubmissions: DataFrame,
+                          lookup: DataFrame) -> DataFrame:
+    """Weekly COVID totals of known states as they stood at the start of each month.
+
+    Months begin after the first delivery and end with the first one after the last.
+    Every version of a report counts from the first month after its arrival (a raw
+    report: after its week) until a later version of the same report has arrived.
+    Only these two changes are added up per state and week, in decimal numbers, so no
+    past table is rebuilt and no change leaves a remainder.
+    """
+    def month(day: Column) -> Column:
+        """Number of the first month that begins after the day."""
+        return F.year(day) * 12 + F.month(day)
+
+    columns = [*S.REPORT_KEY, S.STATE, S.ADULT_COVID_AVG]
+    arrivals = resubmissions.select("submission_id", "received_at", *columns).dropDuplicates(
+        ["submission_id"])
+    later = Window.partitionBy(*S.REPORT_KEY).orderBy(*DELIVERY_ORDER)
+    known = month(utc_date(F.col("received_at")))
+    delivered = arrivals.select(*columns, known.alias("begins"), F.lead(known).over(later)
+                                .alias("ends"))
+    first = arrivals.groupBy(*S.REPORT_KEY).agg(F.min(known).alias("ends"))
+    versions = (raw.select(*columns).join(first, S.REPORT_KEY, "left")
+                .select(*columns, F.lit(0).alias("begins"), "ends").unionByName(delivered))
+    week = casts.week_date(S.COLLECTION_WEEK)
+    span = resubmissions.agg(F.min(known).alias("low"), F.max(known).alias("high")).first()
+    low, high = [F.lit(span[name]).cast("int") for name in ("low", "high")]
+    value = F.col(S.ADULT_COVID_AVG).cast(EXACT_NUMBER)
+    counted = (states.known_states(versions.where(reported(S.ADULT_COVID_AVG)), lookup)
+               .select(S.STATE, week.alias("week"), value.alias("value"), "begins", "ends")
+               .where("week is not null")
+               .withColumn("begins", F.greatest("begins", month(F.col("week")), low))
+               .where((F.col("begins") <= high) & F.expr("ends is null or begins < ends")))
+    change = F.explode(F.array(
+        F.struct(F.col("begins").alias("at"), F.col("value").alias("value"), F.lit(1).alias("n")),
+        F.struct(F.col("ends").alias("at"), (-F.col("value")).alias("value"),
+                 F.lit(-1).alias("n"))))
+    changes = (counted.select(S.STATE, "week", change.alias("c"))
+               .where(F.col("c.at") <= high).groupBy(S.STATE, "week", "c.at")
+               .agg(F.sum("c.value").alias("value"), F.sum("c.n").alias("n")))
+    upto = Window.partitionBy(S.STATE, "week").orderBy("at")
+    levels = changes.select(
+        S.STATE, "week", F.sum("value").over(upto).alias("value"), F.sum("n").over(upto).alias("n"),
+        "at", F.coalesce(F.lead("at").over(upto) - 1, high).alias("last")).where("n > 0")
+    months = levels.withColumn("at", F.explode(F.sequence("at", "last")))
+    return months.select(
+        F.make_date((F.col("at") / 12).cast("int"), F.col("at") % 12 + 1, F.lit(1)).alias("as_of"),
+        S.STATE, "week", F.col("value").cast("double").alias("adult_covid"))
+
+
 # --------------------------------------------------------------------------
 # Jobs
 # --------------------------------------------------------------------------
 
+def run_covid_totals_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    return covid_totals_as_known(common.raw_reports(spark, data_dir),
+                                 tables.report_resubmissions(spark, data_dir),
+                                 common.lookup(spark, data_dir))
+
+
 def run_upsert_resubmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge resubmissions into the stored raw table and return the stored result.
 
-    The raw table is first stored from ``hospital_reports``; the merge writes
-    a new version of it, which readers see only once complete.  Running the
+    The raw table starts as ``hospital_reports``, left where it is; the merge writes
+    a new version, which readers see only once complete.  Running the
     merge again with the same deliveries leaves the same rows.
     """
     store = TableStore.default(spark, "resubmissions")
     raw_table = VersionedTable(store, "raw_reports")
-    raw_table.commit(common.raw_reports(spark, data_dir))
+    raw_table.adopt(tables.table_path(data_dir, tables.HOSPITAL_REPORTS), tag="seed")
     resub = tables.report_resubmissions(spark, data_dir)
     raw_table.commit(upsert_resubmissions(raw_table.read(), resub))
     return raw_table.read()
@@ -226,3 +282,37 @@ FROM b FULL JOIN a ON a.state IS NOT DISTINCT FROM b.state
 WHERE coalesce(b.state, a.state) IN (SELECT state_abbreviation FROM state_lookup)
   AND a.v IS DISTINCT FROM b.v
 """
+
+COVID_TOTALS_AS_KNOWN_SQL = """
+WITH d AS (SELECT DISTINCT * FROM report_resubmissions),
+months AS (
+  SELECT CAST(unnest(generate_series(
+           date_trunc('month', min(received_at)) + INTERVAL 1 MONTH,
+           date_trunc('month', max(received_at)) + INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS DATE)
+         AS as_of FROM d
+),
+winners AS (
+  SELECT * FROM (
+    SELECT m.as_of, d.*, row_number() OVER (PARTITION BY m.as_of, hospital_pk, collection_week
+                                            ORDER BY received_at DESC, submission_id DESC) AS place
+    FROM months m JOIN d ON d.received_at < m.as_of)
+  WHERE place = 1
+),
+known AS (
+  SELECT m.as_of, h.state, h.collection_week, h.adult_covid_patients_7_day_avg AS v
+  FROM months m CROSS JOIN hospital_reports h
+  WHERE NOT EXISTS (SELECT 1 FROM winners w WHERE w.as_of = m.as_of
+                    AND w.hospital_pk = h.hospital_pk AND w.collection_week = h.collection_week)
+  UNION ALL
+  SELECT as_of, state, collection_week, adult_covid_patients_7_day_avg FROM winners
+),
+dated AS (
+  SELECT *, CASE WHEN regexp_full_match(collection_week, '[0-9]{4}/[0-9]{2}/[0-9]{2}')
+                 THEN CAST(try_strptime(collection_week, '%Y/%m/%d') AS DATE) END AS week
+  FROM known
+)
+SELECT as_of, state, week, sum(v) AS adult_covid FROM dated
+WHERE week < as_of AND v IS NOT NULL AND v <> -999999
+  AND state IN (SELECT state_abbreviation FROM state_lookup)
+GROUP BY 1, 2, 3
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from caretally import schema as S
 from caretally.operators.nearest import nearest
-from caretally.plans import common, covid_trends, hospitals
+from caretally.plans import common, covid_trends, hospitals, resubmissions
 
 from support import assert_same_rows, spark_rows, sql_rows
 
@@ -17,6 +17,9 @@ from support import assert_same_rows, spark_rows, sql_rows
 @pytest.mark.parametrize("job, sql", [
     (hospitals.run_icu_transfer_options, hospitals.ICU_TRANSFER_OPTIONS_SQL),
     (hospitals.run_hospital_dimension_history, hospitals.HOSPITAL_DIMENSION_HISTORY_SQL),
+    (hospitals.run_gap_filled_hospital_weeks, hospitals.GAP_FILLED_HOSPITAL_WEEKS_SQL),
+    (hospitals.run_hospital_peer_benchmark, hospitals.HOSPITAL_PEER_BENCHMARK_SQL),
+    (resubmissions.run_covid_totals_as_known, resubmissions.COVID_TOTALS_AS_KNOWN_SQL),
     (covid_trends.run_state_wave_lags, covid_trends.STATE_WAVE_LAGS_SQL)])
 @pytest.mark.parametrize("folder", ["odd", "sf001"])
 def test_jobs_equal_reference_sql(spark, request, job, sql, folder):
@@ -96,3 +99,9 @@ def test_lags_find_shifted_waves_at_any_scale(spark):
                                .otherwise(F.col("weekly")))
     assert_same_rows(spark_rows(covid_trends.state_wave_lags(scaled)),
                      [(*k, *v) for k, v in found.items()], "scaled")
+
+
+def test_peers_across_blocks(spark, sf001):
+    raw = common.raw_reports(spark, sf001)
+    assert_same_rows(spark_rows(hospitals.hospital_peer_benchmark(raw, peers=3, block=7)),
+                     spark_rows(hospitals.hospital_peer_benchmark(raw, peers=3)), "blocks")
