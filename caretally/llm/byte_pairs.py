@@ -38,6 +38,8 @@ _WIDE_SPACE = "[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
 # Distinct words of the corpus table that every task holds.
 TABLE_WORDS = 1 << 19
+# Bytes of text whose words are counted at once; counting takes about 25 times as much.
+COUNTED_BYTES = 4_000_000
 # Distinct words that a task remembers besides.
 TASK_WORDS = 1 << 20
 
@@ -196,7 +198,7 @@ def word_table(docs: DataFrame, text: str = "text", tokenizer: str | None = None
     def count(batches):
         for batch in batches:
             texts = batch.column(0)
-            for start, end in slices(texts, 16_000_000):
+            for start, end in slices(texts, COUNTED_BYTES):
                 bounds, raw = buffer_of(texts[start:end])
                 starts = cut(bounds, raw)
                 hashes, first, seen = np.unique(hash_runs(raw, starts), return_index=True,

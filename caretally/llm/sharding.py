@@ -30,10 +30,13 @@ VIRTUAL_NODES = 64
 
 
 def ring(spark, shards: int, virtual_nodes: int = VIRTUAL_NODES) -> list[tuple[int, int]]:
-    """Virtual nodes as ``(arc, shard)``, clockwise."""
+    """Virtual nodes as ``(arc, shard)``, clockwise.
+
+    A further shard adds nodes of its own and leaves the others' where they are.
+    """
     nodes = spark.range(shards * virtual_nodes).select(
         F.shiftrightunsigned(F.xxhash64(F.lit("node"), "id"), 64 - ARC_BITS).alias("arc"),
-        F.xxhash64("id").alias("tie"), (F.col("id") % shards).alias("shard"))
+        F.xxhash64("id").alias("tie"), F.floor(F.col("id") / virtual_nodes).alias("shard"))
     return [(r["arc"], r["shard"]) for r in nodes.orderBy("arc", "tie").collect()]
 
 

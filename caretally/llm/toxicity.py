@@ -36,6 +36,8 @@ MAX_PER_LABEL = 20_000
 CONTEXT = 4
 DISCOUNT = 0.75
 THRESHOLD = 0.3
+# Log odds of a toxic document before any label is seen.
+PRIOR = -3.0
 
 
 @dataclass
@@ -169,12 +171,17 @@ def _count(sample: DataFrame) -> Model:
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.01) -> np.ndarray:
-    """Weights of a ridge logistic regression, by Newton's method."""
-    weights = np.zeros(x.shape[1])
+    """Weights of a ridge logistic regression, by Newton's method.
+
+    They are drawn to a rare toxic class, and stay there when nothing is labelled.
+    """
+    prior = np.zeros(x.shape[1])
+    prior[0] = PRIOR
+    weights = prior.copy()
     penalty = ridge * np.eye(x.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -50, 50)))
-        slope = x.T @ (p - y) + penalty @ weights
+        slope = x.T @ (p - y) + penalty @ (weights - prior)
         curve = (x.T * (p * (1 - p) + 1e-9)) @ x + penalty
         step = np.linalg.solve(curve, slope)
         weights -= step * min(1.0, 5 / max(np.abs(step).max(), 1e-9))
