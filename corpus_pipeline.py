@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caretally.llm import ngram_join, packing, quality, queries, toxicity
@@ -31,13 +31,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, that with the smallest id.
+    """One document of each group of near duplicates.
 
-    Documents without an id or without words have no duplicates.
+    Documents are told apart by id and text together, so rows that share an id but no
+    text don't fall with each other.  Of rows equal in both, one stays.  Documents
+    without words have no duplicates.
     """
-    others = (ngram_join.groups(docs).where("component_id != doc_id").select("doc_id")
-              .distinct())
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    checkpoint_root(spark)
+    name = "_near_duplicate_key"
+    key = F.xxhash64("doc_id", "text")
+    found = ngram_join.groups(docs.select(key.alias("doc_id"), "text")).checkpoint()
+    copies = found.where("component_id != doc_id")
+    repeated = (found.where("component_id = doc_id and n_shingles > 0")
+                .groupBy("doc_id").count().where("count > 1"))
+    keyed = docs.withColumn(name, key)
+    marked = copies.select(F.col("doc_id").alias(name)).unionByName(
+        repeated.select(F.col("doc_id").alias(name))).distinct()
+    single = keyed.join(marked, name, "left_anti")
+    # The limit to one row is applied in each task before rows move.
+    order = F.row_number().over(Window.partitionBy(name, "doc_id", "text").orderBy(name))
+    first = (keyed.join(repeated.select(F.col("doc_id").alias(name)), name, "left_semi")
+             .withColumn("_place", order).where("_place = 1"))
+    return single.select(docs.columns).unionByName(first.select(docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
