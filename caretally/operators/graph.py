@@ -10,9 +10,14 @@ with pointer jumping:
 2. each id then takes the label of its label (jumping along the chain);
 
 until no label changes.  Every label is an id of the same component and never
-grows, so at the fixed point each component carries its smallest id.  The
-label table is checkpointed to the cluster's checkpoint folder each round,
-so lineage stays short and a lost executor recomputes one round, not all.
+grows, so at the fixed point each component carries its smallest id.
+
+After the first round, only ids whose label has just changed tell their neighbours,
+and only labels that have a smaller label themselves are looked up.  Once a component
+has mostly settled, its hub and its smallest id are in neither, so the rows that
+share them are not brought together in one task.  Each round's labels are written
+to the cluster's checkpoint folder, so lineage stays short and a lost executor
+recomputes one round, not all.
 """
 
 from __future__ import annotations
@@ -22,7 +27,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretally.sources.store import checkpoint_root
+from caretally.sources.store import stored
 
 
 def star_links(nodes_attrs: DataFrame, node: str, attr: Column) -> DataFrame:
@@ -39,29 +44,28 @@ def connected_components(nodes: DataFrame, links: list[DataFrame]) -> DataFrame:
 
     ``nodes`` has one column ``node``; each link frame has ``src, dst``.
     """
-    checkpoint_root(nodes.sparkSession)
     edges = reduce(DataFrame.unionByName, links) if links else None
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct()
     if edges is None:
         return labels
-    both = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-            .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-            .distinct().checkpoint())
-    labels = labels.checkpoint()
+    both = stored(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
+                  .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
+                  .distinct())
+    # At first every id is its own label, so the smallest neighbour needs no lookup.
+    offers = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("offer"))
     while True:
-        # 1. smallest label among neighbours
-        offered = (both.join(labels.withColumnRenamed("node", "b"), "b")
-                   .groupBy("a").agg(F.min("label").alias("offer"))
-                   .withColumnRenamed("a", "node"))
-        step = (labels.join(offered, "node", "left")
-                .select("node", F.least("label", F.coalesce("offer", "label")).alias("label")))
-        # 2. pointer jumping: adopt the label of the label
-        hop = step.select(F.col("node").alias("label"), F.col("label").alias("hop"))
-        jumped = (step.join(hop, "label", "left")
-                  .select("node", F.least("label", F.coalesce("hop", "label")).alias("label"))
-                  .checkpoint())
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+        step = stored(labels.join(offers, "node", "left").select(
+            "node", F.col("label").alias("old"),
+            F.least("label", F.coalesce("offer", "label")).alias("label")))
+        held = step.select(F.col("label").alias("node")).distinct()
+        smaller = (step.where(F.col("label") < F.col("node")).join(held, "node", "left_semi")
+                   .select(F.col("node").alias("label"), F.col("label").alias("hop")))
+        jumped = stored(step.join(smaller, "label", "left").select(
+            "node", "old", F.coalesce("hop", "label").alias("label")))
+        labels = jumped.select("node", "label")
+        changed = jumped.where(F.col("label") != F.col("old")).select(
+            F.col("node").alias("b"), "label")
+        if changed.isEmpty():
             return labels
+        offers = (both.join(changed, "b")
+                  .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("offer")))

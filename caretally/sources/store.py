@@ -56,6 +56,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the checkpoint folder and read back.
+
+    Unlike a checkpoint, a file has a size that the planner knows.  A checkpoint keeps
+    the estimate of the plan behind it, which explodes when a loop joins its own results.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/step-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 @dataclass
 class TableStore:
     """A folder of named Parquet tables."""
