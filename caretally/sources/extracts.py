@@ -11,6 +11,8 @@ order their columns differently.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -140,8 +142,13 @@ def read_extract_files(spark: SparkSession, path: str) -> DataFrame:
             .select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line"))
 
 
+def exact_path(path: str) -> str:
+    """A path for Spark's readers that names this file alone, whatever signs are in its name."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class ExtractFolder:
-    """Landed CSV files in a folder, read in batch by as many tasks as their bytes ask for.
+    """Landed CSV files, given as a folder or as their paths, read in batch by as many tasks as their bytes ask for.
 
     Spark splits a large file into blocks, whose readers know neither the header nor
     their line numbers.  The header is the first line of the block at byte 0.  A data
@@ -152,7 +159,7 @@ class ExtractFolder:
     Lines end at a line feed, with or without a carriage return before it.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str | list[str]):
         self.spark = spark
         self.lines = spark.read.option("lineSep", "\n").text(path).select(
             F.col("_metadata.file_path").alias("path"),

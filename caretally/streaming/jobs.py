@@ -9,8 +9,7 @@ neither lose nor double-count.  Stored tables are partitioned by week or
 day and only the partitions a batch touches are rewritten.
 
 All results are independent of how the input is split into batches and of
-the order in which files arrive, unless a job is explicitly asked to bound
-its state with a watermark (see :func:`on_time_covid_by_state_week`).
+the order in which files arrive.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ from caretally.operators import states
 from caretally.operators.filters import reported_value
 from caretally.plans.resubmissions import DELIVERY_ORDER, utc_date
 from caretally.sources import extracts, tables
-from caretally.sources.store import PartitionedTable, VersionedTable
+from caretally.sources.store import PartitionedTable, VersionedTable, checkpoint_root
 from caretally.streaming.feeds import StreamHome, run_available, table_feed
 
 ON_TIME_WINDOW_DAYS = 21
@@ -145,19 +144,36 @@ def upsert_raw_table_stream(raw: DataFrame, deliveries: DataFrame, home: StreamH
     suits tables up to a few terabytes a month, :data:`WEEK_AND_BUCKET`
     keeps each rewritten slice small for much larger ones.  It must be a
     function of the key columns.
+
+    Each merged row keeps the arrival and id of its delivery, so a batch is
+    compared with the stored winners and the stream itself remembers no rows.
     """
     schema = raw.schema
+    order = [deliveries.schema[c] for c in DELIVERY_ORDER]
+    delivered = T.StructField("_delivered", T.BooleanType())
+    stored = T.StructType([*schema.fields, *order, delivered])
     table = PartitionedTable(home.store, "raw_reports", partition_sql)
     if not table.current():
-        table.commit(raw, tag="seed")
-    payload = [c for c in raw.columns if c not in S.REPORT_KEY]
-    winners = deliveries.groupBy(*S.REPORT_KEY).agg(_winner_struct(payload + DELIVERY_ORDER))
+        table.commit(raw.withColumns({f.name: F.lit(None).cast(f.dataType) for f in order}
+                                     | {delivered.name: F.lit(False)}), tag="seed")
+    payload = [c for c in raw.columns if c not in S.REPORT_KEY] + DELIVERY_ORDER
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        _replace_keys(table, schema, _flatten(batch, S.REPORT_KEY, payload), S.REPORT_KEY,
-                      f"epoch={epoch}")
-
-    run_available(winners.writeStream.outputMode("update").foreachBatch(merge), home.checkpoint)
+        latest = batch.groupBy(*S.REPORT_KEY).agg(_winner_struct(payload))
+        latest = _flatten(latest, S.REPORT_KEY, payload).withColumn(
+            delivered.name, F.lit(True)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            winners = table.read(stored, parts=table.parts_of(latest)).where(delivered.name).select(
+                *[F.col(c).alias(f"__{c}") for c in S.REPORT_KEY + DELIVERY_ORDER])
+            beaten = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in S.REPORT_KEY] + [
+                F.struct(*[F.col(f"__{c}").alias(c) for c in DELIVERY_ORDER])
+                > F.struct(*DELIVERY_ORDER)]
+            _replace_keys(table, stored, latest.join(winners, beaten, "left_anti"), S.REPORT_KEY,
+                          f"epoch={epoch}")
+        finally:
+            latest.unpersist()
+
+    run_available(deliveries.writeStream.foreachBatch(merge), home.checkpoint)
     return table.read(schema)
 
 
@@ -178,17 +194,13 @@ LATE_SCHEMA = T.StructType([T.StructField("submission_id", T.LongType()),
                             T.StructField("arrival_date", T.DateType())])
 
 
-def on_time_covid_by_state_week(deliveries: DataFrame, lookup: DataFrame, home: StreamHome,
-                                bound_state: bool = False) -> DataFrame:
+def on_time_covid_by_state_week(deliveries: DataFrame, lookup: DataFrame, home: StreamHome
+                                ) -> DataFrame:
     """Weekly adult COVID totals per known state from deliveries within 21 days of the week.
 
     Late deliveries are dropped and recorded (once per delivery id) in
     ``late_deliveries``.  The winner of every key stays in the state, so totals
-    are exact in whatever order deliveries come.  With ``bound_state``, the
-    winner state of a week is dropped once its 21-day window has closed: the
-    watermark trails the newest window end seen by 21 days.  That suits only a
-    live feed that arrives in time order; a backfill of old weeks, or one week
-    far in the future, would lose on-time deliveries.
+    are exact in whatever order deliveries come.
     """
     week = casts.week_date(S.COLLECTION_WEEK)
     deadline = F.timestamp_seconds((F.unix_date(week).cast("long") + ON_TIME_WINDOW_DAYS) * 86400)
@@ -196,8 +208,6 @@ def on_time_covid_by_state_week(deliveries: DataFrame, lookup: DataFrame, home:
     on_time = F.coalesce(F.col("received_at") <= F.col("deadline"), F.lit(False))
     kept = d.where(on_time)
     keys = S.REPORT_KEY + ["deadline"]
-    if bound_state:
-        kept = kept.withWatermark("deadline", f"{ON_TIME_WINDOW_DAYS} days")
     payload = [S.STATE, "week", S.ADULT_COVID_AVG]
     winners = kept.groupBy(*keys).agg(_winner_struct(payload + DELIVERY_ORDER))
     late_seen = PartitionedTable(home.store, "late_deliveries", "date_format(arrival_date, 'yyyy-MM')")
@@ -311,33 +321,34 @@ def resubmissions_by_state_day_stream(deliveries: DataFrame, home: StreamHome) -
 # --------------------------------------------------------------------------
 
 def ingest_landed_files(spark: SparkSession, landing: str, home: StreamHome,
-                        name_pattern: str = r"([^/]+)$",
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Append the parsed rows of every CSV file landing in ``landing``; returns the rows.
 
-    Files are read whole (one row per file, as bytes decoded from UTF-8) by
-    the file stream source, which remembers in its checkpoint which files it
-    has taken, so each file is parsed once across restarts.  Each batch's rows
-    go to the batch's own folder of the raw table, replaced if the batch is
-    re-run, so a retried batch never appends twice.  ``name_pattern``
-    extracts the file's name from its path (first group).
+    The file stream source remembers in its checkpoint which files it has
+    taken, so each file is parsed once across restarts.  It passes on the
+    files' names alone; a batch then reads its files in blocks, a large one by
+    many tasks.  Each batch's rows go to the batch's own folder of the raw
+    table, replaced if the batch is re-run, so a retried batch never appends
+    twice.
     """
     reader = spark.readStream.format("binaryFile").schema(
         "path string, modificationTime timestamp, length long, content binary")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(landing).select("path", F.decode("content", "UTF-8").alias("value"))
     table = PartitionedTable(home.store, "raw_reports", "batch")
+    checkpoint_root(spark)
 
     def parse(batch: DataFrame, epoch: int) -> None:
-        lines = (batch.select(F.regexp_extract("path", name_pattern, 1).alias("file_name"),
-                              F.posexplode(F.split(F.regexp_replace("value", r"\r?\n\z", ""),
-                                                   r"\r?\n")).alias("pos", "line"))
-                 .select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line"))
-        rows = extracts.parse_report_lines(spark, lines).withColumn("batch", F.lit(epoch))
-        table.commit(rows, tag=f"epoch={epoch}")
-
-    run_available(files.writeStream.foreachBatch(parse), home.checkpoint)
+        # As many names as a batch may have files; the source lists them in one place, too.
+        names = [r["path"] for r in batch.collect()]
+        if names:
+            files = extracts.ExtractFolder(spark, [extracts.exact_path(n) for n in names])
+            rows = files.reports(files.headers(), S.RAW_REPORT_SCHEMA.fieldNames())
+            table.commit(rows.drop("source_file").withColumn("batch", F.lit(epoch)),
+                         tag=f"epoch={epoch}")
+
+    run_available(reader.load(landing).select("path").writeStream.foreachBatch(parse),
+                  home.checkpoint)
     schema = T.StructType(list(S.RAW_REPORT_SCHEMA.fields) + [T.StructField("batch", T.IntegerType())])
     return table.read(schema).drop("batch")
 
@@ -366,7 +377,7 @@ def run_stream_latest_report_per_key(spark: SparkSession, data_dir: str) -> Data
 
 def run_stream_upsert_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
     feed, source = table_feed(spark, data_dir, tables.REPORT_RESUBMISSIONS)
-    home = StreamHome.for_job(spark, "upsert_raw_table", source)
+    home = StreamHome.for_job(spark, "merged_raw_table", source)
     out = upsert_raw_table_stream(tables.hospital_reports(spark, data_dir), feed, home)
     return out.select(S.HOSPITAL_PK, S.COLLECTION_WEEK, S.STATE, S.HOSPITAL_NAME,
                       S.ADULT_COVID_AVG, S.TOTAL_BEDS)

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from caretally import schema as S
@@ -91,7 +92,7 @@ GROUP BY 1, 2
 def test_on_time_totals_in_any_order(spark, sf001, resub_feed, scratch_dir):
     feed, resub = resub_feed
     out = J.on_time_covid_by_state_week(feed, common.lookup(spark, sf001),
-                                        _home(spark, scratch_dir, "ot"), bound_state=False)
+                                        _home(spark, scratch_dir, "ot"))
     assert_same_rows(spark_rows(out), sql_rows(sf001, ON_TIME_SQL), "on time")
 
 
@@ -115,11 +116,9 @@ def test_on_time_totals_keep_old_weeks_after_a_far_future_week(spark, sf001, scr
         datetime.date(year, 1, 1): 1 for year in (2020, 2021, 2030)}
 
 
-def test_on_time_totals_with_bounded_state_in_arrival_order(spark, sf001, scratch_dir):
+def test_on_time_totals_and_late_deliveries_in_arrival_order(spark, sf001, scratch_dir):
     import time
 
-    from pyspark.sql import Window
-
     resub = tables.report_resubmissions(spark, sf001)
     folder = os.path.join(scratch_dir, "ordered")
     # Files land in arrival order: the file source takes older files first.
@@ -130,8 +129,8 @@ def test_on_time_totals_with_bounded_state_in_arrival_order(spark, sf001, scratc
     home = _home(spark, scratch_dir, "otb")
     out = J.on_time_covid_by_state_week(parquet_feed(spark, folder, resub.schema,
                                                      max_files_per_trigger=1),
-                                        common.lookup(spark, sf001), home, bound_state=True)
-    assert_same_rows(spark_rows(out), sql_rows(sf001, ON_TIME_SQL), "on time, bounded")
+                                        common.lookup(spark, sf001), home)
+    assert_same_rows(spark_rows(out), sql_rows(sf001, ON_TIME_SQL), "on time, ordered")
     late = sql_rows(sf001, """
         SELECT count(DISTINCT submission_id) FROM report_resubmissions
         WHERE NOT coalesce(epoch(received_at) <= epoch(CAST(try_strptime(collection_week, '%Y/%m/%d') AS DATE))
@@ -173,9 +172,8 @@ def test_landed_files_are_ingested_once(spark, odd, scratch_dir):
     (lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
      .select("file_name", "line").write.partitionBy("file_name").text(landing))
     home = _home(spark, scratch_dir, "landed")
-    out = J.ingest_landed_files(spark, landing, home, name_pattern=r"file_name=([^/]+)/",
-                                max_files_per_trigger=2)
-    again = J.ingest_landed_files(spark, landing, home, name_pattern=r"file_name=([^/]+)/")
+    out = J.ingest_landed_files(spark, landing, home, max_files_per_trigger=2)
+    again = J.ingest_landed_files(spark, landing, home)
     expected = ingest_extract_to_lake(spark, lines, TableStore(spark, os.path.join(scratch_dir, "lake")))
     assert_same_rows(spark_rows(out), spark_rows(expected), "landed")
     assert again.count() == out.count()
@@ -201,3 +199,42 @@ def test_partition_commit_can_empty_a_partition(spark, scratch_dir):
     table.commit(spark.createDataFrame([("a", 1), ("b", 2)], schema))
     table.commit(spark.createDataFrame([("b", 3)], schema), parts=["a", "b"])
     assert sorted(tuple(r) for r in table.read(schema).collect()) == [("b", 3)]
+
+
+def test_one_landed_file_is_read_in_blocks(spark, sf0001, scratch_dir):
+    from caretally.plans.flows import ingest_extract_to_lake
+
+    lines = tables.extract_csv_lines(spark, sf0001)
+    name = lines.groupBy("file_name").count().orderBy(F.desc("count"), "file_name").first()[0]
+    lines = lines.where(F.col("file_name") == name)
+    # The file's name, made up for the test, has signs that readers take for patterns.
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    with open(os.path.join(landing, "week [1] {a}+b *.csv"), "w", encoding="utf-8") as file:
+        file.writelines(r["line"] + "\n" for r in lines.orderBy("line_no").collect())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        out = spark_rows(J.ingest_landed_files(spark, landing, _home(spark, scratch_dir, "blocks")))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    expected = ingest_extract_to_lake(spark, lines, TableStore(spark, os.path.join(scratch_dir, "lake")))
+    assert_same_rows(out, spark_rows(expected), "blocks")
+
+
+def test_an_older_delivery_never_replaces_a_merged_one(spark, sf0001, scratch_dir):
+    import time
+
+    raw = common.raw_reports(spark, sf0001)
+    resub = tables.report_resubmissions(spark, sf0001)
+    folder = os.path.join(scratch_dir, "newest_first")
+    latest = resub.withColumn("newest", F.max("received_at").over(
+        Window.partitionBy(*S.REPORT_KEY)) == F.col("received_at"))
+    for newest in (True, False):
+        latest.where(F.col("newest") == newest).drop("newest").coalesce(1).write.mode(
+            "append").parquet(folder)
+        time.sleep(0.05)
+    out = J.upsert_raw_table_stream(raw, parquet_feed(spark, folder, resub.schema,
+                                                      max_files_per_trigger=1),
+                                    _home(spark, scratch_dir, "older"))
+    assert_same_rows(spark_rows(out), spark_rows(RS.upsert_resubmissions(raw, resub)), "older")
