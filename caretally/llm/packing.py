@@ -3,12 +3,15 @@
 Shortest-pack-first over the histogram of lengths: every document is cut into
 pieces of at most the sequence length, and only the number of pieces of each
 length is gathered.  Lengths are placed longest first; a batch of equal pieces
-goes into the packs that have the least space left but enough for it, so packs
-that share a filling are handled as one pattern with a count.  The patterns are
-then joined back to the pieces by each piece's rank among those of its length.
+goes into the shortest packs, those with the most space left, or into new ones
+where even these are too full.  Packs that share a filling are handled as one
+pattern with a count.  The patterns are then joined back to the pieces by each
+piece's rank among those of its length.
 
 The histogram has at most one entry per length whatever the corpus holds, and
 the ranks come from counts per task, so no key is ever gathered in one place.
+
+Repeated rows are packed once each.
 """
 
 from __future__ import annotations
@@ -59,14 +62,14 @@ def patterns(histogram: dict[int, int], capacity: int) -> list[tuple[int, tuple[
     """Packing patterns as ``(how many packs, lengths in a pack)``.
 
     ``histogram`` maps a length to its number of pieces.  Longest lengths go
-    first, each into the packs with the least space that still fits.
+    first, each into the packs with the most space left.
     """
     by_space: dict[int, list[tuple[int, tuple[int, ...]]]] = {capacity: []}
     for length in sorted(histogram, reverse=True):
         left = histogram[length]
         while left:
-            space = min((s for s, held in by_space.items() if s >= length and held), default=None)
-            if space is None:
+            space = max((s for s, held in by_space.items() if held), default=0)
+            if space < length:
                 each = capacity // length
                 for count, packs in ((each, left // each), (left % each, 1)):
                     if count and packs:
