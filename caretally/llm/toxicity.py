@@ -5,8 +5,9 @@ word from the letters before it.  Both fall back on shared Kneser-Ney counts, so
 a rare expression that neither class prefers says nothing, while the words and
 word stems that toxic documents favour stand out, inflected or compounded forms
 included.  A document is described by two differences between the models'
-log-likelihoods: of its most toxic word, and the mean over all words, so length
-alone does not change a score.  A logistic curve, fitted on documents the models
+log-likelihoods, both averaged over its words: the mean of the differences, and the
+logarithm of the mean likelihood ratio, in which a few toxic words weigh more.  A text
+repeated any number of times keeps its score.  A logistic curve, fitted on documents the models
 have not seen, turns them into a score from 0 to 1.
 
 The models are learned from a bounded sample of labelled documents
@@ -51,7 +52,7 @@ class Model:
     weights: np.ndarray
 
     def features(self, texts: pa.Array) -> np.ndarray:
-        """Per text: 1, the largest and the mean difference of its words."""
+        """Per text: 1, the log of the mean ratio, and the mean difference of its words."""
         out = np.zeros((len(texts), 3))
         out[:, 0] = 1
         for start, end in slices(texts):
@@ -64,7 +65,9 @@ class Model:
             counts = np.diff(words.offsets)
             full = np.flatnonzero(counts)
             begins = words.offsets[:-1][full]
-            out[start + full, 1] = np.maximum.reduceat(gain, begins)
+            most = np.maximum.reduceat(gain, begins)
+            ratio = np.exp(gain - np.repeat(most, counts[full]))
+            out[start + full, 1] = most + np.log(np.add.reduceat(ratio, begins) / counts[full])
             out[start + full, 2] = np.add.reduceat(gain, begins) / counts[full]
         return out
 
@@ -112,10 +115,10 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x) for x in shared.features(batch.column(0)).T]
-                + [batch.column(1)], ["one", "most", "mean", "toxic"])
+                + [batch.column(1)], ["one", "ratio", "mean", "toxic"])
 
     rows = sample.where(curve).select(text, F.col("__toxic").cast("double")).mapInArrow(
-        describe, "one double, most double, mean double, toxic double").toArrow()
+        describe, "one double, ratio double, mean double, toxic double").toArrow()
     table = np.stack([c.to_numpy() for c in rows.columns], 1)
     model.weights = _logistic(table[:, :3], table[:, 3])
     return model
