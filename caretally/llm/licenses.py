@@ -35,8 +35,8 @@ NOTICES = {
         "Released under the MIT License",
         "Licensed under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
-        " software and associated documentation files, to deal in the Software without"
-        " restriction",
+        " software and associated documentation files (the \"Software\"), to deal in the Software"
+        " without restriction",
     ],
     "BSD": [
         "Redistribution and use in source and binary forms, with or without modification, are"
@@ -74,9 +74,18 @@ NOTICES = {
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     ],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0"],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0"],
+    "CC-BY-4.0": [
+        "Licensed under CC BY 4.0",
+        "Creative Commons Attribution 4.0 International",
+    ],
+    "CC-BY-SA-4.0": [
+        "Licensed under CC BY-SA 4.0",
+        "Creative Commons Attribution-ShareAlike 4.0 International",
+    ],
+    "CC-BY-NC-4.0": [
+        "Licensed under CC BY-NC 4.0",
+        "Creative Commons Attribution-NonCommercial 4.0 International",
+    ],
     "CC0-1.0": [
         "Licensed under CC0 1.0",
         "CC0 1.0 Universal",
@@ -85,6 +94,10 @@ NOTICES = {
     "Unlicense": ["This is free and unencumbered software released into the public domain"],
     "All rights reserved": ["All rights reserved"],
 }
+# Licenses that source files name by an identifier of their own; versions of BSD have several.
+for _name in NOTICES.keys() - {"All rights reserved", "BSD"}:
+    NOTICES[_name].append(f"SPDX-License-Identifier: {_name}")
+NOTICES["BSD"] += [f"SPDX-License-Identifier: BSD-{n}-Clause" for n in (2, 3)]
 
 
 class Templates:
