@@ -2,6 +2,7 @@
 
 import pytest
 
+from caretally.operators import versions
 from caretally.plans import common
 from caretally.plans import resubmissions as RS
 from caretally.sources import tables
@@ -56,3 +57,23 @@ def test_a_small_change_of_a_large_total_is_reported(spark):
     found = {r["state"]: (r["before"], r["after"])
              for r in RS.revision_impact_by_state(raw, again, lookup).collect()}
     assert found == {"CA": (1e13 + 0.1, 1e13 + 0.2), "TX": (None, 0.0)}
+
+
+@pytest.mark.parametrize("marks", [versions.KEY_MARKS, 4])
+def test_a_merge_moves_only_rows_that_it_may_replace(spark, monkeypatch, marks):
+    """Made-up rows; with 16 marks for all keys, most rows have the mark of another's key."""
+    monkeypatch.setattr(versions, "KEY_MARKS", marks)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        base = spark.range(400).selectExpr("nullif(id % 100, 7) AS k", "string(id) AS w", "0 AS v")
+        new = spark.createDataFrame([(3, "103", 1), (99, "99", 1), (500, "x", 1)],
+                                    "k long, w string, v int")
+        merged = versions.upsert(base, new, ["k", "w"])
+        plan = merged._jdf.queryExecution().optimizedPlan().toString()
+        rows = merged.collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "getbit" in plan.split("LeftAnti")[1].split("Range")[0]
+    assert len(rows) == 401 and sum(r["k"] is None for r in rows) == 4
+    assert {r["w"] for r in rows if r["v"]} == {"103", "99", "x"}
+    assert [r["v"] for r in rows if r["w"] in ("103", "99")] == [1, 1]
