@@ -23,6 +23,7 @@ from caretally import schema as S
 from caretally.functions import casts, periods
 from caretally.operators import states
 from caretally.operators.filters import reported_value
+from caretally.operators.versions import without_keys
 from caretally.plans.resubmissions import DELIVERY_ORDER, utc_date
 from caretally.sources import extracts, tables
 from caretally.sources.store import PartitionedTable, VersionedTable, checkpoint_root
@@ -56,9 +57,7 @@ def _replace_keys(table: PartitionedTable, schema: T.StructType, updates: DataFr
     updates = updates.select(*schema.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         current = table.read(schema, parts=table.parts_of(updates))
-        named = updates.select(*[F.col(k).alias(f"__{k}") for k in keys])
-        same = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys]
-        kept = current.join(named, same, "left_anti")
+        kept = without_keys(current, updates, keys, null_safe=True)
         table.commit(kept.unionByName(updates), tag=tag)
     finally:
         updates.unpersist()

@@ -238,3 +238,23 @@ def test_an_older_delivery_never_replaces_a_merged_one(spark, sf0001, scratch_di
                                                       max_files_per_trigger=1),
                                     _home(spark, scratch_dir, "older"))
     assert_same_rows(spark_rows(out), spark_rows(RS.upsert_resubmissions(raw, resub)), "older")
+
+
+def test_a_batch_moves_only_stored_rows_that_it_may_replace(spark):
+    """Made-up rows; a NULL key replaces a NULL key."""
+    class Table:
+        def parts_of(self, rows):
+            return []
+
+        def read(self, schema, parts):
+            return spark.range(50).selectExpr("nullif(id, 7) AS k", "0L AS v")
+
+        def commit(self, rows, tag):
+            self.plan = rows._jdf.queryExecution().optimizedPlan().toString()
+            self.rows = sorted(rows.collect(), key=str)
+
+    table, new = Table(), spark.createDataFrame([(None, 1), (3, 1)], "k long, v long")
+    J._replace_keys(table, new.schema, new, ["k"], "tag")
+    assert "getbit" in table.plan.split("LeftAnti")[1].split("Range")[0]
+    assert len(table.rows) == 50 and sorted(str(r["k"]) for r in table.rows if r["v"]) == [
+        "3", "None"]
