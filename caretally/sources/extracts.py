@@ -38,10 +38,15 @@ def field_count(line: Column) -> Column:
 
 
 def _fields(line: Column, width: int) -> Column:
-    """The first ``width`` fields of a line as an array of text."""
+    """The first ``width`` fields of a line as an array of text.
+
+    The parsed line is the variable of a lambda; named once per field, it would be
+    parsed again for each.
+    """
     ddl = ", ".join(f"f{i} string" for i in range(width))
     parsed = F.from_csv(line, ddl, {"quote": '"', "escape": '"', "mode": "PERMISSIVE"})
-    return F.array(*[parsed[f"f{i}"] for i in range(width)])
+    return F.get(F.transform(F.array(parsed), lambda row: F.array(
+        *[row[f"f{i}"] for i in range(width)])), 0)
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -83,8 +88,8 @@ def line_errors(lines: DataFrame) -> DataFrame:
             .select("file_name", "line_no", "reason"))
 
 
-def _field_value(fields: Column, names: Column, column: str) -> Column:
-    raw = F.get(fields, F.array_position(names, F.lit(column)).cast("int") - 1)
+def _field_value(fields: Column, place: Column) -> Column:
+    raw = F.get(fields, place)
     return F.when(~raw.isin(*NULL_TOKENS), raw)
 
 
@@ -107,16 +112,19 @@ def _typed_rows(classified: DataFrame, headers: DataFrame, columns: list[str],
     # Header width decides how many fields to parse; headers are one row per file.
     widest = headers.agg(F.max("header_fields")).first()[0] or len(columns)
     width = max(int(widest), len(columns))
-    names = broadcast_if_bounded(headers.select(
-        "file_name", _fields(F.col("header"), width).alias("_names")))
+    # Where a file has each column is looked up once per file, not once per line.
+    names = _fields(F.col("header"), width)
+    places = broadcast_if_bounded(headers.select("file_name", F.transform(
+        F.array(*map(F.lit, columns)), lambda c: F.array_position(names, c).cast("int") - 1)
+        .alias("_places")))
     kept = classified.where(F.col("reason").isNull() | (F.col("reason") == TOO_FEW_FIELDS))
-    parsed = (kept.join(names, "file_name")
-              .select("file_name", _fields(F.col("line"), width).alias("_fields"), "_names"))
+    parsed = (kept.join(places, "file_name")
+              .select("file_name", _fields(F.col("line"), width).alias("_fields"), "_places"))
     numeric = {f.name for f in S.RAW_REPORT_SCHEMA.fields
                if isinstance(f.dataType, T.DoubleType)}
     out = [F.col("file_name").alias(file)] if file else []
-    for c in columns:
-        v = _field_value(F.col("_fields"), F.col("_names"), c)
+    for i, c in enumerate(columns):
+        v = _field_value(F.col("_fields"), F.get("_places", F.lit(i)))
         out.append((number_field(v) if c in numeric else v).alias(c))
     return parsed.select(*out)
 

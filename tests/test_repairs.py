@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from caretally.functions import casts
 from caretally.operators.series import run_id
-from caretally.sources.extracts import field_count
+from caretally.sources.extracts import field_count, parse_report_lines
 from caretally.sources.store import TableStore
 from caretally.streaming.feeds import StreamHome, table_feed
 
@@ -68,3 +68,15 @@ def test_a_feed_reads_its_own_table_only(spark, scratch_dir):
     feed.writeStream.format("memory").queryName("feed_rows").trigger(
         availableNow=True).start().awaitTermination()
     assert spark.table("feed_rows").count() == 3
+
+
+def test_an_extract_line_is_parsed_once_for_all_columns(spark):
+    """Made-up lines; the second file has its columns in another order."""
+    lines = spark.createDataFrame(
+        [("a", 1, "hospital_pk,state,zip"), ("a", 2, 'h1,"C,A",NA'), ("b", 1, "state,hospital_pk"),
+         ("b", 2, "NY,h2"), ("b", 3, "TX")], "file_name string, line_no long, line string")
+    rows = parse_report_lines(spark, lines, ["hospital_pk", "state", "zip"])
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_csv") == 2 and plan.count("array_position") == 1
+    assert sorted(map(tuple, rows.collect()), key=str) == [
+        ("h1", "C,A", None), ("h2", "NY", None), (None, "TX", None)]
