@@ -88,14 +88,20 @@ def shared_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     sets.extend(shingles(found.hashes[a:b], words) for a, b in zip(
                         found.offsets[:-1], found.offsets[1:], strict=True))
                 sizes = np.array([len(s) for s in sets])
+                digests = np.array([_digest(s) for s in sets], np.uint64)
                 tokens = np.concatenate(sets)
-                part = ((tokens >> np.uint64(40)) * np.uint64(parts) >> np.uint64(24)).astype(
-                    np.uint32)
-                owner = np.repeat(np.arange(len(sets)), sizes)
+                # The block's hashes fill most of the task's memory: no more copies than needed.
+                del sets, found
+                part = tokens >> np.uint64(40)
+                part *= np.uint64(parts)
+                part >>= np.uint64(24)
+                part = part.astype(np.uint32)
                 order = np.argsort(part, kind="stable")
                 edges = np.searchsorted(part[order], np.arange(parts + 1))
-                tokens, owner = tokens[order], owner[order].astype(np.uint16)
-                digests = np.array([_digest(s) for s in sets], np.uint64)
+                del part
+                tokens = tokens[order]
+                owner = np.repeat(np.arange(len(sizes), dtype=np.uint16), sizes)[order]
+                del order
                 known = ids.is_valid().to_numpy(zero_copy_only=False)
                 rows = [(-1 - block % parts - (block >> 32) % parts, block, np.concatenate([
                     ids.fill_null(0).to_numpy(), known, sizes, digests.view(np.int64)])

@@ -114,8 +114,11 @@ def pack(cut_pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> DataF
                           offsets))
             seen[length] += packs * len(offsets)
         first_pack += packs
-    plan = spark.createDataFrame(
-        slots, "length long, low long, high long, first_pack long, offsets array<long>")
+    # From an Arrow table, no executor starts Python workers for these rows.
+    plan = spark.createDataFrame(pa.table(
+        [pa.array([slot[i] for slot in slots], kind) for i, kind in enumerate(
+            [pa.int64()] * 4 + [pa.list_(pa.int64())])],
+        ["length", "low", "high", "first_pack", "offsets"]))
 
     before = Window.partitionBy("length").orderBy("__task").rowsBetween(
         Window.unboundedPreceding, -1)

@@ -1,9 +1,10 @@
 """Rows that share ids, missing labels, and shards that are added. All rows are made up."""
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from caretally.llm import sharding, toxicity
+from caretally.llm import packing, sharding, toxicity
 
 FIRST = "the cat sat on the mat and it was a day for all of us to be in the sun by the sea"
 OTHER = "with as many birds as this town had seen from the hill at noon they went back home again"
@@ -43,3 +44,13 @@ def test_a_further_shard_moves_few_documents(spark):
     before, after = owners(16), owners(17)
     moved = sum(before[k] != after[k] for k in before)
     assert 1 / 17 <= moved / len(before) < 0.1
+
+
+def test_packing_needs_no_further_python_workers_for_its_plan(spark, monkeypatch):
+    def refuse(*_, **__):
+        raise AssertionError("rows of Python objects are parsed by further Python workers")
+    pieces = spark.range(9).select("id", (F.col("id") % 3 + 2).alias("length"))
+    monkeypatch.setattr(SparkContext, "parallelize", refuse)
+    rows = packing.pack(pieces, 8).collect()
+    assert len(rows) == 9 and sum(r["length"] for r in rows) == 27
+    assert len({(r["sequence_id"], r["offset"]) for r in rows}) == 9
