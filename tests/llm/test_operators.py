@@ -196,6 +196,25 @@ def test_language_model_contexts_are_distributions(spark, docs):
         assert sum(chances) + context["spare"] * fresh == pytest.approx(1)
 
 
+def test_language_model_leaves_only_scores_on_disk(spark):
+    import random
+    from pathlib import Path
+
+    from pyspark.sql import functions as F
+
+    # Made up for the test: words in random order, so that nearly all pairs are different.
+    choose = random.Random(5)
+    df = spark.createDataFrame(
+        [(i, " ".join(f"w{choose.randrange(5000)}" for _ in range(400))) for i in range(200)],
+        "doc_id long, text string")
+    folder = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(folder.rglob("*.parquet"))
+    scores = language_model.score(df, F.col("doc_id") % 4 != 0)
+    left = set(folder.rglob("*.parquet")) - before
+    assert scores.count() == 200
+    assert sum(f.stat().st_size for f in left if f.is_file()) < 50_000
+
+
 def test_language_model_without_texts(spark, docs, empty):
     from pyspark.sql import functions as F
 
