@@ -21,6 +21,8 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -291,6 +293,28 @@ PARTITION_LOG_SCHEMA = T.StructType([
 ])
 
 
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+# Partitions that a task writes side by side: ten years of months.
+MAX_OPEN_PARTITIONS = 120
+
+
+@contextmanager
+def _file_per_partition(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Lets the tasks of a write keep one file open for each of a few partitions.
+
+    Otherwise a task first sorts its rows by partition and holds, or spills, all of them.
+    An open file holds encoded columns.  Rows of many partitions are still sorted.
+    """
+    before = spark.conf.get(OPEN_FILES)
+    if partitions <= MAX_OPEN_PARTITIONS:
+        # Spark starts to sort as soon as this number is reached.
+        spark.conf.set(OPEN_FILES, partitions + 1)
+    try:
+        yield
+    finally:
+        spark.conf.set(OPEN_FILES, before)
+
+
 @dataclass
 class PartitionedTable:
     """A table whose partitions are replaced atomically and independently.
@@ -358,7 +382,8 @@ class PartitionedTable:
         spark = self.store.spark
         records = []
         if present:
-            tagged.write.mode("errorifexists").partitionBy("__part").parquet(folder)
+            with _file_per_partition(tagged.sparkSession, len(present)):
+                tagged.write.mode("errorifexists").partitionBy("__part").parquet(folder)
             per_part = {r[0]: r[1] for r in spark.read.parquet(folder)
                         .groupBy("__part").count().collect()}
             records += [(version, k, f"{folder}/__part={h}", int(per_part.get(h, 0)), tag)

@@ -201,6 +201,29 @@ def test_partition_commit_can_empty_a_partition(spark, scratch_dir):
     assert sorted(tuple(r) for r in table.read(schema).collect()) == [("b", 3)]
 
 
+@pytest.mark.parametrize("months, beside", [(5, True), (130, False)])
+def test_a_commit_sorts_rows_of_many_partitions_only(spark, scratch_dir, monkeypatch, months,
+                                                     beside):
+    from pyspark.sql import DataFrameWriter
+
+    from caretally.sources.store import OPEN_FILES, PartitionedTable
+
+    before, write, seen = spark.conf.get(OPEN_FILES), DataFrameWriter.parquet, []
+
+    def parquet(writer, *args, **kwargs):
+        seen.append(int(spark.conf.get(OPEN_FILES)))
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    # Made-up rows; one partition holds the rows without a month.
+    rows = spark.range(1000).selectExpr(f"nullif(id % {months}, 3) AS m", "id AS v")
+    table = PartitionedTable(TableStore(spark, scratch_dir), "t", "m")
+    table.commit(rows)
+    assert (seen[0] > months) == beside and spark.conf.get(OPEN_FILES) == before
+    assert_same_rows(spark_rows(table.read(rows.schema)), spark_rows(rows), "partitions")
+    assert table.row_count() == 1000 and len(table.current()) == months
+
+
 def test_one_landed_file_is_read_in_blocks(spark, sf0001, scratch_dir):
     from caretally.plans.flows import ingest_extract_to_lake
 
