Count resubmissions per state and day once per batch

Symptom: stream_resubmissions_by_state_day spent most of its CPU time after the counts were already known.
Evidence: each batch of counts is kept in memory, but Spark did not recognise it where one plan reads it several times, because the batch was known to be partitioned by its keys. Six further stages restored and saved the stream's state again. The counts were then stored as one small file per task and month.
Fix: the counts reach the batch in a single column, so every use finds the kept rows, and each month's rows are brought together before they are stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1002 -> 397 s, shuffle 0.07 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.03 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 135 -> 101 MB; at 6 GB of input CPU 1091 -> 452 s, shuffle 0.31 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.17 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 135 -> 101 MB; with hot keys, at 1 GB of input CPU 940 -> 371 s, shuffle 0.07 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.03 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 135 -> 101 MB.

@@ -309,9 +309,14 @@ def resubmissions_by_state_day_stream(deliveries: DataFrame, home: StreamHome) -
                    F.count_if(late).alias("late")))
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        _replace_keys(table, BY_DAY_SCHEMA, batch, [S.STATE, "arrival_date"], f"epoch={epoch}")
-
-    run_available(counts.writeStream.outputMode("update").foreachBatch(merge), home.checkpoint)
+        # Counts are few: with each month's rows in one place, a month gets one file.
+        rows = batch.select("row.*").repartition(table.key())
+        _replace_keys(table, BY_DAY_SCHEMA, rows, [S.STATE, "arrival_date"], f"epoch={epoch}")
+
+    # A batch that is known to be partitioned by its keys is found in the cache only once per
+    # plan; every further use would update the state again.  Inside one column, keys are not seen.
+    changed = counts.select(F.struct(*BY_DAY_SCHEMA.fieldNames()).alias("row"))
+    run_available(changed.writeStream.outputMode("update").foreachBatch(merge), home.checkpoint)
     return table.read(BY_DAY_SCHEMA)
 
 

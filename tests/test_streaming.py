@@ -163,6 +163,35 @@ def test_resubmissions_by_state_day(spark, sf001, resub_feed, scratch_dir):
     assert_same_rows(spark_rows(out), expected, "by state day")
 
 
+def test_a_batch_of_day_counts_is_computed_once(spark, sf0001, scratch_dir, monkeypatch):
+    import glob
+
+    from caretally.sources.store import PartitionedTable
+
+    # Made up for the test: some deliveries have no state or no arrival time.
+    resub = tables.report_resubmissions(spark, sf0001).withColumns({
+        "state": F.expr("if(submission_id % 7 = 0, NULL, state)"),
+        "received_at": F.expr("if(submission_id % 11 = 0, NULL, received_at)")})
+    folder = _split(resub, os.path.join(scratch_dir, "feed"), 2)
+    commit, plans = PartitionedTable.commit, []
+
+    def planned(table, rows, **kwargs):
+        plans.append(rows._jdf.queryExecution().withCachedData().toString())
+        return commit(table, rows, **kwargs)
+
+    monkeypatch.setattr(PartitionedTable, "commit", planned)
+    out = J.resubmissions_by_state_day_stream(
+        parquet_feed(spark, folder, resub.schema, max_files_per_trigger=1),
+        _home(spark, scratch_dir, "once"))
+    # The first batch meets an empty table; later ones read stored files and the kept batch only.
+    assert len(plans) == 2 and "InMemoryRelation" in plans[1] and "LogicalRDD" not in plans[1]
+    months = glob.glob(f"{scratch_dir}/tables/by_state_day/v*/__part=*")
+    assert months and all(len(glob.glob(f"{m}/*.parquet")) <= 2 for m in months)
+    expected = resub.groupBy("state", F.to_date("received_at").alias("day")).agg(
+        F.countDistinct("submission_id"))
+    assert_same_rows(spark_rows(out.drop("late")), spark_rows(expected), "counts")
+
+
 def test_landed_files_are_ingested_once(spark, odd, scratch_dir):
     from caretally.plans.flows import ingest_extract_to_lake
 
