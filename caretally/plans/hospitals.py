Compute hospital sizes once before ranking them for peers

Symptom: hospital_peer_benchmark moves more data through shuffles than it reads from its table, and reads part of it twice.
Evidence: ranking first samples its rows and then reads them, so the join of sizes and history behind them ran twice, each time from the shuffled weeks of all hospitals. On 9.6 million reports the two runs took 366 and 406 of 926 CPU seconds.
Fix: the joined sizes, one row per hospital, are stored before they are ranked. Weeks are grouped by date instead of by text, which makes the shuffled rows smaller.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1293 -> 638 s, shuffle 1.49 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 45 -> 12 s, peak JVM execution memory of a task 303 -> 303 MB; at 6 GB of input CPU 5810 -> 2278 s, shuffle 11.33 -> 11.28 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.22 GB, longest task 34 -> 21 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1072 -> 596 s, shuffle 1.48 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 34 -> 14 s, peak JVM execution memory of a task 303 -> 303 MB.

@@ -19,6 +19,7 @@ from caretally.operators.filters import reported_value
 from caretally.operators.nearest import nearest
 from caretally.operators.running import running_total
 from caretally.plans import common
+from caretally.sources.store import stored
 
 TRANSFER_OPTIONS = 3
 ATTRIBUTES = [S.HOSPITAL_NAME, S.STATE, S.HOSPITAL_SUBTYPE]
@@ -143,8 +144,8 @@ def hospital_peer_benchmark(raw: DataFrame, peers: int = PEERS, block: int = PEE
     Subtypes are few and grow with the data, so each is cut into blocks of that order;
     hospitals near a border stand in both blocks.
     """
-    weeks = (raw.where(week_date(S.COLLECTION_WEEK).isNotNull())
-             .groupBy(S.HOSPITAL_PK, S.COLLECTION_WEEK)
+    weeks = (raw.withColumn("week", week_date(S.COLLECTION_WEEK)).where("week is not null")
+             .groupBy(S.HOSPITAL_PK, "week")
              .agg(F.max(reported_value(S.TOTAL_BEDS)).alias("total"),
                   F.max(reported_value(S.INPATIENT_BEDS_USED)).alias("used"))
              .where("total > 0 and used is not null"))
@@ -153,9 +154,10 @@ def hospital_peer_benchmark(raw: DataFrame, peers: int = PEERS, block: int = PEE
         (F.sum("used") / F.sum("total")).alias("occupancy"))
     current = hospital_dimension_history(raw).where(
         F.col("valid_to").isNull() & F.col(S.HOSPITAL_SUBTYPE).isNotNull())
-    ranked = running_total(
-        sizes.join(current.select(S.HOSPITAL_PK, S.HOSPITAL_SUBTYPE), S.HOSPITAL_PK)
-        .withColumn("one", F.lit(1)), [S.HOSPITAL_SUBTYPE], ["beds", S.HOSPITAL_PK], "one", "place")
+    # Ranking reads its rows twice; stored, one row per hospital, they are computed once.
+    sized = stored(sizes.join(current.select(S.HOSPITAL_PK, S.HOSPITAL_SUBTYPE), S.HOSPITAL_PK))
+    ranked = running_total(sized.withColumn("one", F.lit(1)), [S.HOSPITAL_SUBTYPE],
+                           ["beds", S.HOSPITAL_PK], "one", "place")
     home = F.floor(F.col("place") / block)
     blocks = F.explode(F.array_distinct(F.array(
         home, F.floor((F.col("place") - peers) / block), F.floor((F.col("place") + peers) / block))))

@@ -105,3 +105,25 @@ def test_peers_across_blocks(spark, sf001):
     raw = common.raw_reports(spark, sf001)
     assert_same_rows(spark_rows(hospitals.hospital_peer_benchmark(raw, peers=3, block=7)),
                      spark_rows(hospitals.hospital_peer_benchmark(raw, peers=3)), "blocks")
+
+
+def test_peers_are_ranked_from_stored_sizes(spark, monkeypatch):
+    rank, plans = hospitals.running_total, []
+
+    def ranked(rows, *args, **kwargs):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return rank(rows, *args, **kwargs)
+
+    monkeypatch.setattr(hospitals, "running_total", ranked)
+    # Made-up reports: a repeated week, a suppressed value, a missing id and an impossible week.
+    raw = spark.createDataFrame(
+        [("a", "2021/01/01", 10.0, 5.0), ("a", "2021/01/01", 10.0, 5.0), ("a", "2021/01/08", 30.0, 3.0),
+         ("b", "2021/01/01", 20.0, None), ("b", "2021/01/01", -999999.0, 15.0),
+         ("b", "2021/02/30", 90.0, 90.0), (None, "2021/01/01", 10.0, 9.0), ("c", "2021/01/01", 0.0, 1.0)],
+        f"{S.HOSPITAL_PK} string, {S.COLLECTION_WEEK} string, {S.TOTAL_BEDS} double, "
+        f"{S.INPATIENT_BEDS_USED} double").withColumns({
+            S.HOSPITAL_NAME: F.lit("A"), S.STATE: F.lit("NY"), S.HOSPITAL_SUBTYPE: F.lit("Short Term")})
+    assert_same_rows(spark_rows(hospitals.hospital_peer_benchmark(raw)),
+                     [("a", "Short Term", 10.0, 0.2, 1, 0.75), ("b", "Short Term", 20.0, 0.75, 1, 0.2)],
+                     "peers")
+    assert len(plans) == 1 and "Join" not in plans[0] and "Aggregate" not in plans[0]
