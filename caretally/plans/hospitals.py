Fill gaps in hospital history without reading each hospital's weeks anew

Symptom: after its shuffles, hospital_peer_benchmark spent most of its CPU time on the hospitals' history.
Evidence: a week without a value looked through all later weeks of its hospital, which Spark does again for every week, so the work grew with the square of the weeks. On 9.6 million reports that stage took 367 of 582 CPU seconds.
Fix: the later value counts only where no earlier week has one, and there it is the first value of all weeks, which is found once per hospital.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1293 -> 638 s, shuffle 1.49 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 45 -> 12 s, peak JVM execution memory of a task 303 -> 303 MB; at 6 GB of input CPU 5810 -> 2278 s, shuffle 11.33 -> 11.28 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.22 GB, longest task 34 -> 21 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1072 -> 596 s, shuffle 1.48 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 34 -> 14 s, peak JVM execution memory of a task 303 -> 303 MB.

@@ -73,10 +73,11 @@ def hospital_dimension_history(raw: DataFrame) -> DataFrame:
              .groupBy(S.HOSPITAL_PK, "week").agg(*[F.max(a).alias(a) for a in ATTRIBUTES]))
     ordered = Window.partitionBy(S.HOSPITAL_PK).orderBy("week")
     earlier = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    later = ordered.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # Where no earlier week has a value, the nearest later one is the first of all weeks.
+    always = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     filled = weeks.select(S.HOSPITAL_PK, "week", *[
         F.coalesce(F.last(a, ignorenulls=True).over(earlier),
-                   F.first(a, ignorenulls=True).over(later)).alias(a) for a in ATTRIBUTES])
+                   F.first(a, ignorenulls=True).over(always)).alias(a) for a in ATTRIBUTES])
     values = F.struct(*ATTRIBUTES)
     starts = (filled.withColumn("_before", F.lag(values).over(ordered))
               .withColumn("_first", F.row_number().over(ordered) == 1)

@@ -127,3 +127,18 @@ def test_peers_are_ranked_from_stored_sizes(spark, monkeypatch):
                      [("a", "Short Term", 10.0, 0.2, 1, 0.75), ("b", "Short Term", 20.0, 0.75, 1, 0.2)],
                      "peers")
     assert len(plans) == 1 and "Join" not in plans[0] and "Aggregate" not in plans[0]
+
+
+def test_history_looks_ahead_once_per_hospital(spark):
+    # Made-up reports of one hospital, whose name is known from the third week on.
+    raw = spark.createDataFrame(
+        [("1", f"2021/01/{7 * i + 1:02d}", name) for i, name in enumerate([None, None, "A", None, "B"])],
+        f"{S.HOSPITAL_PK} string, {S.COLLECTION_WEEK} string, {S.HOSPITAL_NAME} string").withColumns({
+            S.STATE: F.lit("NY"), S.HOSPITAL_SUBTYPE: F.lit(None).cast("string")})
+    history = hospitals.hospital_dimension_history(raw)
+    day = dt.date
+    assert sorted(spark_rows(history)) == [("1", day(2021, 1, 1), day(2021, 1, 28), "A", "NY", None),
+                                           ("1", day(2021, 1, 29), None, "B", "NY", None)]
+    # A frame from each row to the end is read anew for each row.
+    plan = history._jdf.queryExecution().optimizedPlan().toString()
+    assert "currentrow$(), unboundedfollowing$()" not in plan and "unboundedfollowing$()" in plan
